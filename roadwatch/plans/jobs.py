@@ -7,7 +7,9 @@ id. A task with a missing parameter fails before anything is written.
 
 Run a stored task from the command line::
 
-    spark-submit -m roadwatch.plans.jobs --tables /data/tables --results /data/results --task-id 1017
+    python -m roadwatch.plans.jobs --tables /data/tables --results /data/results --task-id 1017
+
+(on a cluster, ship the package with ``spark-submit --py-files`` and call ``main``).
 """
 
 from __future__ import annotations
