@@ -12,24 +12,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadwatch.functions.text import blank_to_null, pad_left
+from roadwatch.functions.text import blank_to_null
 
 # Reasons a record is rejected, in the order they are tested; the first failing one is kept.
 REJECT_REASONS = ("empty_record", "bad_field_count", "bad_date", "bad_time", "bad_speed")
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 SPEED_PATTERN = r"^[0-9]+$"
+# The feed's time layout, read with an explicit UTC offset appended so the
+# result does not depend on the session time zone. Hour 24, second 60 and
+# impossible days do not parse.
+TIME_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
+FIELD_COUNT = 8
 
 
-def feed_fields(value: Column) -> Column:
-    """The record's fields, each trimmed, empty ones as null."""
-    return F.transform(F.split(value, "\t", -1), blank_to_null)
+def split_fields(value: Column) -> Column:
+    """The record's raw tab-separated fields (trailing empty fields kept)."""
+    return F.split(value, "\t", -1)
 
 
 def field(fields: Column, position: int) -> Column:
-    """1-based field access that yields null past the end."""
-    return F.try_element_at(fields, F.lit(position))
+    """1-based field, trimmed; empty or missing fields are null."""
+    return blank_to_null(F.try_element_at(fields, F.lit(position)))
 
 
 def parse_date(text: Column) -> Column:
@@ -37,14 +41,8 @@ def parse_date(text: Column) -> Column:
 
 
 def parse_time_utc(text: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` read as a UTC instant; hour 24, second 60 or a bad day give null."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIME_PATTERN, i).cast("int")
-
-    hour, minute, second = part(4), part(5), part(6)
-    valid = text.rlike(TIME_PATTERN) & (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(valid, F.try_make_timestamp(part(1), part(2), part(3), hour, minute,
-                                              second, F.lit("UTC")))
+    """``yyyy-MM-dd HH:mm:ss`` read as a UTC instant; null when it is not a valid time."""
+    return F.try_to_timestamp(F.concat(text, F.lit("+00:00")), F.lit(TIME_FORMAT))
 
 
 def parse_speed(text: Column) -> Column:
@@ -52,26 +50,11 @@ def parse_speed(text: Column) -> Column:
     return F.when(text.rlike(SPEED_PATTERN), text.try_cast("int"))
 
 
-def parsed_record(value: Column) -> Column:
-    """A struct of the typed fields plus ``reason`` (null when the record is accepted)."""
-    fs = feed_fields(value)
-    n = F.size(fs)
-    date = parse_date(field(fs, 1))
-    action_time = parse_time_utc(field(fs, 5))
-    speed = parse_speed(field(fs, 6))
-    reason = (F.when(value.isNull() | (F.trim(value) == ""), F.lit("empty_record"))
-              .when(~n.isin(7, 8), F.lit("bad_field_count"))
-              .when(date.isNull(), F.lit("bad_date"))
-              .when(action_time.isNull(), F.lit("bad_time"))
-              .when(speed.isNull(), F.lit("bad_speed")))
-    return F.struct(
-        date.alias("date"),
-        pad_left(field(fs, 2), 6).alias("monitor_id"),
-        pad_left(field(fs, 3), 5).alias("camera_id"),
-        field(fs, 4).alias("car_num"),
-        action_time.alias("action_time"),
-        speed.alias("speed"),
-        field(fs, 7).alias("road_id"),
-        F.when(n == 8, pad_left(field(fs, 8), 2)).alias("area_id"),
-        reason.alias("reason"),
-    )
+def reject_reason(value: Column, field_count: Column, date: Column, action_time: Column,
+                  speed: Column) -> Column:
+    """The first failing check, or null when the record is accepted."""
+    return (F.when(value.isNull() | (F.trim(value) == ""), F.lit("empty_record"))
+            .when(~field_count.isin(7, 8), F.lit("bad_field_count"))
+            .when(date.isNull(), F.lit("bad_date"))
+            .when(action_time.isNull(), F.lit("bad_time"))
+            .when(speed.isNull(), F.lit("bad_speed")))

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.functions.feed import parsed_record
+from roadwatch.functions import feed as parse
+from roadwatch.functions.text import pad_left
 
 FEED_KEY = ["topic", "kafka_partition", "feed_offset"]
 NORMALIZED_COLUMNS = ["feed_offset", "topic", "kafka_partition", "date", "monitor_id", "camera_id",
@@ -20,9 +21,30 @@ PARSED_FIELDS = ["date", "monitor_id", "camera_id", "car_num", "action_time", "s
 
 
 def classify_feed(feed: DataFrame) -> DataFrame:
-    """Every feed row with its parsed fields and ``reason`` (null when accepted)."""
-    return feed.withColumn("_p", parsed_record(F.col("value"))).select(
-        *feed.columns, *[F.col("_p")[c].alias(c) for c in PARSED_FIELDS])
+    """Every feed row with its parsed fields and ``reason`` (null when accepted).
+
+    The parse runs as successive projections — split once, trim each field
+    once, type each field once — so Spark evaluates every step a single time
+    per record instead of re-splitting the record for every output column.
+    """
+    keep = feed.columns
+    raw = feed.select(*keep, parse.split_fields(F.col("value")).alias("_raw"))
+    fields = raw.select(*keep, F.size("_raw").alias("_n"),
+                        *[parse.field(F.col("_raw"), i).alias(f"_f{i}")
+                          for i in range(1, parse.FIELD_COUNT + 1)])
+    typed = fields.select(
+        *keep, "_n",
+        parse.parse_date(F.col("_f1")).alias("date"),
+        pad_left(F.col("_f2"), 6).alias("monitor_id"),
+        pad_left(F.col("_f3"), 5).alias("camera_id"),
+        F.col("_f4").alias("car_num"),
+        parse.parse_time_utc(F.col("_f5")).alias("action_time"),
+        parse.parse_speed(F.col("_f6")).alias("speed"),
+        F.col("_f7").alias("road_id"),
+        F.when(F.col("_n") == 8, pad_left(F.col("_f8"), 2)).alias("area_id"))
+    reason = parse.reject_reason(F.col("value"), F.col("_n"), F.col("date"), F.col("action_time"),
+                                 F.col("speed"))
+    return typed.select(*keep, *PARSED_FIELDS[:-1], reason.alias("reason"))
 
 
 def accepted(classified: DataFrame) -> DataFrame:
