@@ -230,8 +230,8 @@ FROM c
 """
 
 
-def follow_car_pairs(passages: DataFrame, start_date, end_date, max_gap_seconds: int = 30,
-                     min_monitors: int = 3, min_times: int = 3) -> DataFrame:
+def follow_car_pairs(passages: DataFrame, start_date, end_date, max_gap_seconds: int = 60,
+                     min_monitors: int = 2, min_times: int = 2) -> DataFrame:
     """Vehicles that repeatedly pass checkpoints right behind the same other vehicle.
 
     At each monitor, passages are ordered by time; the follower of a passage

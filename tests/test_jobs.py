@@ -68,7 +68,7 @@ def brute_force_follow_pairs(rows, max_gap, min_monitors, min_times):
             if len(v) >= min_times and len(set(v)) >= min_monitors}
 
 
-@pytest.mark.parametrize("max_gap,min_monitors,min_times", [(30, 3, 3), (120, 1, 2)])
+@pytest.mark.parametrize("max_gap,min_monitors,min_times", [(60, 2, 2), (30, 3, 3), (120, 1, 2)])
 def test_follow_car_pairs_matches_brute_force(spark, sf001, max_gap, min_monitors, min_times):
     passages = Tables(spark, sf001).passages()
     got = tracks.follow_car_pairs(passages, "2024-05-02", "2024-05-27", max_gap, min_monitors, min_times)
@@ -76,4 +76,22 @@ def test_follow_car_pairs_matches_brute_force(spark, sf001, max_gap, min_monitor
                  for r in got.collect()}
     rows = tracks.plated_passages(passages, "2024-05-02", "2024-05-27") \
         .select("passage_id", "monitor_id", "car_num", "action_time").collect()
-    assert got_pairs == brute_force_follow_pairs(rows, max_gap, min_monitors, min_times)
+    want = brute_force_follow_pairs(rows, max_gap, min_monitors, min_times)
+    assert got_pairs == want
+    if max_gap >= 60:
+        assert want
+
+
+def test_health_by_task_equals_each_task_alone(spark, sf001):
+    from roadwatch.operators import health
+    from roadwatch.operators.tasks import task_parameters
+    from roadwatch.plans import reports
+    tables = Tables(spark, sf001)
+    together = {r["task_id"]: tuple(r)[1:] for r in reports.network_health_by_task(spark, sf001).collect()}
+    decoded = task_parameters(tables.tasks()).where(
+        "task_type = 'monitor_flow' AND start_date IS NOT NULL AND end_date IS NOT NULL").collect()
+    assert set(together) == {r["task_id"] for r in decoded}
+    for r in decoded:
+        alone = health.network_health(tables.passages(), tables.monitor_cameras(),
+                                      r["start_date"], r["end_date"]).collect()[0]
+        assert together[r["task_id"]] == tuple(alone), r["task_id"]
