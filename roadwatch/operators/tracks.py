@@ -141,19 +141,20 @@ FROM f GROUP BY car_num, trip_no
 """
 
 
-def route_matches(passages: DataFrame, start_date, end_date, route: list[str]) -> DataFrame:
-    """Per plate and step i: how often the route's first i monitors occur consecutively.
-
-    Overlapping occurrences count. Each passage looks ahead at most
-    ``len(route) - 1`` passages of its own plate, so only rows that start with
-    the route's first monitor carry match flags into the aggregation.
+def route_hits(kept: DataFrame, keys: list[str], route: list[str]) -> DataFrame:
+    """Per key and step i: occurrences of the route's first i monitors as consecutive passages.
+
+    ``kept`` holds passages with ``keys`` (the sequence each passage belongs
+    to), ``action_time``, ``passage_id`` and ``monitor_id``. Overlapping
+    occurrences count. Each passage looks ahead at most ``len(route) - 1``
+    passages of its own sequence, and only rows that start with the route's
+    first monitor carry match flags into the aggregation. Steps without a
+    match have no row.
     """
     steps = len(route)
     if steps == 0:
         raise ValueError("route must name at least one monitor")
-    kept = plated_passages(passages, start_date, end_date) \
-        .select("car_num", "passage_id", "action_time", "monitor_id")
-    ahead = with_following(kept, "car_num", ORDER, "monitor_id", steps - 1)
+    ahead = with_following(kept, keys, ORDER, "monitor_id", steps - 1)
     starts = ahead.where(F.col("monitor_id") == route[0])
     flags = []
     matched = F.lit(True)
@@ -161,13 +162,25 @@ def route_matches(passages: DataFrame, start_date, end_date, route: list[str]) -
         if i > 1:
             matched = matched & F.coalesce(F.col(f"next_{i - 1}") == route[i - 1], F.lit(False))
         flags.append(F.struct(F.lit(i).alias("step"), matched.cast("int").alias("hit")))
-    per_step = starts.select("car_num", F.explode(F.array(*flags)).alias("f")) \
-        .groupBy("car_num", F.col("f.step").alias("step")) \
+    per_step = starts.select(*keys, F.explode(F.array(*flags)).alias("f")) \
+        .groupBy(*keys, F.col("f.step").cast("int").alias("step")) \
         .agg(F.sum("f.hit").cast("bigint").alias("match_count"))
-    prefixes = F.array(*[F.lit(",".join(route[:i])) for i in range(1, steps + 1)])
-    return per_step.where(F.col("match_count") > 0).select(
-        "car_num", F.col("step").cast("int").alias("step"),
-        F.element_at(prefixes, F.col("step").cast("int")).alias("route_prefix"), "match_count")
+    return per_step.where(F.col("match_count") > 0)
+
+
+def route_prefixes(route: list[str]):
+    """Array column of the route's leading slices, joined by commas (index = step)."""
+    return F.array(*[F.lit(",".join(route[:i])) for i in range(1, len(route) + 1)])
+
+
+def route_matches(passages: DataFrame, start_date, end_date, route: list[str]) -> DataFrame:
+    """Per plate and step i: how often the route's first i monitors occur consecutively."""
+    kept = plated_passages(passages, start_date, end_date) \
+        .select("car_num", "passage_id", "action_time", "monitor_id")
+    hits = route_hits(kept, ["car_num"], route)
+    return hits.select("car_num", "step",
+                       F.element_at(route_prefixes(route), F.col("step")).alias("route_prefix"),
+                       "match_count")
 
 
 ROUTE_MATCHES_SQL = """
@@ -203,9 +216,8 @@ def route_conversion_from_matches(matches: DataFrame, route: list[str]) -> DataF
     totals = matches.groupBy("step").agg(F.sum("match_count").alias("total"))
     all_steps = matches.sparkSession.range(1, steps + 1).select(
         F.col("id").cast("int").alias("step"))
-    prefixes = F.array(*[F.lit(",".join(route[:i])) for i in range(1, steps + 1)])
     counted = all_steps.join(bounded_broadcast(totals), "step", "left").select(
-        "step", F.element_at(prefixes, F.col("step")).alias("route_prefix"),
+        "step", F.element_at(route_prefixes(route), F.col("step")).alias("route_prefix"),
         F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("match_count"))
     prev = F.lag("match_count").over(Window.orderBy("step"))
     return counted.withColumn(
@@ -217,6 +229,60 @@ def route_conversion(passages: DataFrame, start_date, end_date, route: list[str]
     return route_conversion_from_matches(route_matches(passages, start_date, end_date, route), route)
 
 
+def route_conversion_daily(passages: DataFrame, start_date, end_date, route: list[str]) -> DataFrame:
+    """Route conversion per filing date: tracks are cut at day boundaries (the date column).
+
+    One row per (date, step) for every date of the range and every route
+    step, with 0 matches where nothing matched; the rate compares each step
+    with the previous step of the same day. Shows how the share of traffic
+    following a route changes from day to day.
+    """
+    spark = passages.sparkSession
+    kept = plated_passages(passages, start_date, end_date) \
+        .select("car_num", "date", "passage_id", "action_time", "monitor_id")
+    totals = route_hits(kept, ["car_num", "date"], route).groupBy("date", "step") \
+        .agg(F.sum("match_count").alias("total"))
+    start = F.lit(str(start_date)).cast("date")
+    end = F.lit(str(end_date)).cast("date")
+    days = F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
+    grid = (spark.range(1).select(F.explode(days).alias("date"))
+            .select("date", F.explode(F.sequence(F.lit(1), F.lit(len(route)))).alias("step")))
+    counted = grid.join(totals, ["date", "step"], "left").select(
+        "date", "step", F.element_at(route_prefixes(route), F.col("step")).alias("route_prefix"),
+        F.coalesce(F.col("total"), F.lit(0)).cast("bigint").alias("match_count"))
+    prev = F.lag("match_count").over(Window.partitionBy("date").orderBy("step"))
+    return counted.withColumn(
+        "conversion_rate",
+        F.when(prev > 0, F.col("match_count").cast("double") / prev.cast("double")))
+
+
+ROUTE_CONVERSION_DAILY_SQL = """
+WITH s AS (SELECT date, monitor_id AS m0,
+                  lead(monitor_id, 1) OVER w AS m1, lead(monitor_id, 2) OVER w AS m2,
+                  lead(monitor_id, 3) OVER w AS m3, lead(monitor_id, 4) OVER w AS m4
+           FROM passages WHERE date BETWEEN DATE '{start}' AND DATE '{end}' AND car_num IS NOT NULL
+           WINDOW w AS (PARTITION BY car_num, date ORDER BY action_time, passage_id)),
+r AS (SELECT {r0} AS r0, {r1} AS r1, {r2} AS r2, {r3} AS r3, {r4} AS r4),
+h AS (SELECT date,
+             sum(CASE WHEN m0 = r0 THEN 1 ELSE 0 END) AS c1,
+             sum(CASE WHEN m0 = r0 AND m1 = r1 THEN 1 ELSE 0 END) AS c2,
+             sum(CASE WHEN m0 = r0 AND m1 = r1 AND m2 = r2 THEN 1 ELSE 0 END) AS c3,
+             sum(CASE WHEN m0 = r0 AND m1 = r1 AND m2 = r2 AND m3 = r3 THEN 1 ELSE 0 END) AS c4,
+             sum(CASE WHEN m0 = r0 AND m1 = r1 AND m2 = r2 AND m3 = r3 AND m4 = r4 THEN 1 ELSE 0 END) AS c5
+      FROM s, r GROUP BY date),
+days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '{start}', DATE '{end}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+u AS (SELECT days.date, t.step,
+             CAST(coalesce(CASE t.step WHEN 1 THEN h.c1 WHEN 2 THEN h.c2 WHEN 3 THEN h.c3
+                                       WHEN 4 THEN h.c4 ELSE h.c5 END, 0) AS BIGINT) AS match_count
+      FROM days CROSS JOIN (SELECT CAST(i AS INTEGER) AS step FROM range(1, 6) x(i)) t
+      LEFT JOIN h ON h.date = days.date)
+SELECT date, step, [{p1}, {p2}, {p3}, {p4}, {p5}][step] AS route_prefix, match_count,
+       CASE WHEN lag(match_count) OVER (PARTITION BY date ORDER BY step) > 0
+            THEN match_count / lag(match_count) OVER (PARTITION BY date ORDER BY step) END AS conversion_rate
+FROM u
+"""
+
+
 ROUTE_CONVERSION_SQL = """
 WITH m AS ({route_matches}),
 steps AS (SELECT CAST(i AS INTEGER) AS step FROM range(1, 6) t(i)),

@@ -296,6 +296,12 @@ def fastest_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return speed.fastest_passages(t.passages(), p.start_date, p.end_date, p.task_id)
 
 
+def speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    p = _flow_task(t)
+    return speed.speed_outliers(t.passages(), p.start_date, p.end_date)
+
+
 def monitor_speed_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     p = _flow_task(t)
@@ -389,6 +395,12 @@ def route_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tracks.route_conversion(t.passages(), p.start_date, p.end_date, p.road_flow)
 
 
+def route_conversion_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    p = _route_task(t)
+    return tracks.route_conversion_daily(t.passages(), p.start_date, p.end_date, p.road_flow)
+
+
 def monitor_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     p = _route_task(t)

@@ -92,6 +92,7 @@ def report_sql(p: ReportParams) -> dict[str, str]:
         "fastest_passages": speed.FASTEST_PASSAGES_SQL.format(
             **rng, task_id=p.flow_task_id, k=p.fastest_k, top_speeding_monitors=top_speeding_sql),
         "hourly_monitor_speed": speed.HOURLY_MONITOR_SPEED_SQL.format(**rng),
+        "speed_outliers": speed.SPEED_OUTLIERS_SQL.format(**rng),
         "distinct_vehicle_hours": vehicle_hours_sql,
         "hourly_vehicle_counts": hourly_sql,
         "daily_vehicle_hours": sampling.DAILY_VEHICLE_HOURS_SQL.format(hourly_vehicle_counts=hourly_sql),
@@ -117,4 +118,6 @@ def report_sql(p: ReportParams) -> dict[str, str]:
         matches = tracks.ROUTE_MATCHES_SQL.format(**rng, **route_vals, **prefixes)
         out["route_matches"] = matches
         out["route_conversion"] = tracks.ROUTE_CONVERSION_SQL.format(route_matches=matches, **prefixes)
+        out["route_conversion_daily"] = tracks.ROUTE_CONVERSION_DAILY_SQL.format(
+            **rng, **route_vals, **prefixes)
     return out
