@@ -43,7 +43,13 @@ def with_previous(df: DataFrame, key, order: list[str], carry: list[str],
     bucketed = df.withColumn(BUCKET, time_bucket(F.col(time_col), bucket_seconds))
     payload = F.struct(*[F.col(c) for c in carry])
     ordering = F.struct(*[F.col(c) for c in order])
-    last_per_bucket = bucketed.groupBy(*keys, BUCKET).agg(F.max_by(payload, ordering).alias("_last"))
+    if list(carry) == [order[0]]:
+        # The last row's leading order value is simply the bucket maximum,
+        # which aggregates in a hash map instead of a sort.
+        last = F.struct(F.max(order[0]).alias(order[0]))
+    else:
+        last = F.max_by(payload, ordering)
+    last_per_bucket = bucketed.groupBy(*keys, BUCKET).agg(last.alias("_last"))
     carried = last_per_bucket.select(
         *keys, BUCKET,
         F.lag("_last").over(Window.partitionBy(*keys).orderBy(BUCKET)).alias("_edge"))
