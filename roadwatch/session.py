@@ -15,14 +15,21 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str = "local[*]", app_name: str = "roadwatch",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
     """A session with the settings the library is tuned for.
 
     Adaptive execution coalesces small shuffle partitions, splits skewed join
     partitions and turns joins whose measured side is small into broadcast
     joins. The session zone is UTC, which is how passage instants are stored.
+    With ``rocksdb_state`` streaming state lives in RocksDB, off the JVM heap
+    and spilling to local disk, so long-running window and de-duplication
+    state can outgrow memory; it costs more per micro-batch on small inputs.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -34,6 +41,8 @@ def build_session(master: str = "local[*]", app_name: str = "roadwatch",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
     )
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():

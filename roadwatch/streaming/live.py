@@ -241,7 +241,7 @@ LANDED_COLUMNS = ["topic", "kafka_partition", "feed_offset", "date", "monitor_id
 
 def _insert_new(spark: SparkSession, rows: DataFrame, path: str, lo: int, hi: int, dates,
                 partition_by: list[str]) -> None:
-    if sinks._exists(spark, path):
+    if sinks.path_exists(spark, path):
         existing = spark.read.schema(rows.schema).parquet(path).where(
             F.col("feed_offset").between(lo, hi))
         if dates is not None:

@@ -101,6 +101,6 @@ def feed_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = stored_feed_stream(spark, tables_dir)
     live.await_end(live.start_feed_ingest(feed, paths, live.CATCH_UP))
     schema = live.accepted(live.classify_feed(feed)).select(*live.LANDED_COLUMNS).schema
-    if not sinks._exists(spark, paths.out("landed")):
+    if not sinks.path_exists(spark, paths.out("landed")):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(paths.out("landed")).select(*live.LANDED_COLUMNS)

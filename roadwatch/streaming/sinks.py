@@ -33,7 +33,8 @@ def change_log_writer(path: str):
     return write
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-supported file system."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -42,7 +43,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Every row written by :func:`write_batch` (without the batch column)."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
     return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
@@ -50,7 +51,7 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
     """The current result of an update-mode change log: each key's row from its latest batch."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
     log = spark.read.schema(full).parquet(path)
