@@ -8,6 +8,12 @@ edges take their neighbours from a small per-(key, bucket) table (the last
 row, or the first few rows, of each bucket) that is ordered per key with a
 window whose size is the number of buckets, not the number of rows.
 
+Buckets are one hour by default. A key with more than ``hot_rows`` rows gets
+finer buckets sized to hold about ``hot_rows`` rows each, so even a key that
+crowds into one hour is spread over many tasks. Such keys are found with a
+partial count per key; there are at most ``rows / hot_rows`` of them, so
+their list is broadcast.
+
 All steps are native joins, aggregates and windows; the big side is shuffled
 once on (key, bucket).
 """
@@ -18,8 +24,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions import time
+from roadwatch.functions.joins import bounded_broadcast
 
 DEFAULT_BUCKET_SECONDS = 3600
+# Keys with more rows than this get buckets narrow enough to hold about this many rows.
+HOT_KEY_ROWS = 2_000_000
 BUCKET = "_seq_bucket"
 
 
@@ -27,6 +36,32 @@ def time_bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(time.epoch_seconds(ts) / int(bucket_seconds))
 
 
+def with_buckets(df: DataFrame, keys: list[str], time_col: str, bucket_seconds: int,
+                 hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+    """Add the time bucket of each row: ``bucket_seconds`` wide, narrower for hot keys.
+
+    The helpers below add buckets themselves; bucket once up front to share
+    one hot-key pass between several helpers on the same rows.
+
+    A hot key's width is its time span times ``hot_rows / rows`` (at least one
+    second, at most ``bucket_seconds``), so its buckets hold about
+    ``hot_rows`` rows on average. The hot-key list has at most
+    ``rows / hot_rows`` entries and is broadcast.
+    """
+    secs = time.epoch_seconds(F.col(time_col))
+    if hot_rows is None:
+        return df.withColumn(BUCKET, F.floor(secs / int(bucket_seconds)))
+    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_t0"),
+                                 F.max(secs).alias("_t1"))
+           .where(F.col("_n") > int(hot_rows))
+           .select(*keys, F.least(F.lit(int(bucket_seconds)), F.greatest(
+               F.lit(1), F.floor((F.col("_t1") - F.col("_t0") + 1) * int(hot_rows) / F.col("_n"))))
+               .cast("bigint").alias("_width")))
+    widened = df.join(bounded_broadcast(hot), keys, "left")
+    width = F.coalesce(F.col("_width"), F.lit(int(bucket_seconds)))
+    return widened.withColumn(BUCKET, F.floor(secs / width)).drop("_width")
+
+
 def _as_list(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
@@ -34,13 +69,13 @@ def _as_list(cols) -> list[str]:
 def with_previous(df: DataFrame, key, order: list[str], carry: list[str],
                   time_col: str = "action_time",
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                  prefix: str = "prev_") -> DataFrame:
+                  prefix: str = "prev_", hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Add ``prev_<c>`` for each ``carry`` column: the value on the row before in key order.
 
     Rows are ordered by ``order`` within ``key``; the first row of a key gets nulls.
     """
     keys = _as_list(key)
-    bucketed = df.withColumn(BUCKET, time_bucket(F.col(time_col), bucket_seconds))
+    bucketed = df if BUCKET in df.columns else with_buckets(df, keys, time_col, bucket_seconds, hot_rows)
     payload = F.struct(*[F.col(c) for c in carry])
     ordering = F.struct(*[F.col(c) for c in order])
     if list(carry) == [order[0]]:
@@ -63,7 +98,7 @@ def with_previous(df: DataFrame, key, order: list[str], carry: list[str],
 def with_following(df: DataFrame, key, order: list[str], value: str, n: int,
                    time_col: str = "action_time",
                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                   prefix: str = "next_") -> DataFrame:
+                   prefix: str = "next_", hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Add ``next_1 .. next_n``: ``value`` on the 1st..nth rows after each row in key order.
 
     Past the end of a key's sequence the columns are null.
@@ -71,7 +106,7 @@ def with_following(df: DataFrame, key, order: list[str], value: str, n: int,
     keys = _as_list(key)
     if n < 1:
         return df
-    bucketed = df.withColumn(BUCKET, time_bucket(F.col(time_col), bucket_seconds))
+    bucketed = df if BUCKET in df.columns else with_buckets(df, keys, time_col, bucket_seconds, hot_rows)
     w_in = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     w_all = Window.partitionBy(*keys, BUCKET)
     ranked = bucketed.select(
@@ -96,10 +131,11 @@ def with_following(df: DataFrame, key, order: list[str], value: str, n: int,
 
 def running_count(df: DataFrame, key, order: list[str], flag: str, out: str,
                   time_col: str = "action_time",
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                  hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Add ``out``: the number of rows with ``flag`` true up to and including each row, per key."""
     keys = _as_list(key)
-    bucketed = df.withColumn(BUCKET, time_bucket(F.col(time_col), bucket_seconds))
+    bucketed = df if BUCKET in df.columns else with_buckets(df, keys, time_col, bucket_seconds, hot_rows)
     hits = F.col(flag).cast("int")
     per_bucket = bucketed.groupBy(*keys, BUCKET).agg(F.sum(hits).alias("_s"))
     before = per_bucket.select(

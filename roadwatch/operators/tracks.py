@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from roadwatch.functions import time
 from roadwatch.functions.joins import bounded_broadcast
 from roadwatch.operators.passages import passages_in_range
-from roadwatch.operators.sequences import running_count, with_following, with_previous
+from roadwatch.operators.sequences import (
+    DEFAULT_BUCKET_SECONDS,
+    running_count,
+    with_buckets,
+    with_following,
+    with_previous,
+)
 
 ORDER = ["action_time", "passage_id"]
 TRIP_GAP_SECONDS = 1800
@@ -114,8 +120,9 @@ FROM t WHERE from_monitor IS NOT NULL AND from_monitor <> to_monitor AND gap <=
 def vehicle_trips(passages: DataFrame, start_date, end_date,
                   max_gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
     """Split each plate's passages into trips at gaps longer than ``max_gap_seconds``."""
-    kept = plated_passages(passages, start_date, end_date) \
-        .select("car_num", "passage_id", "action_time", "monitor_id")
+    kept = with_buckets(plated_passages(passages, start_date, end_date)
+                        .select("car_num", "passage_id", "action_time", "monitor_id"),
+                        ["car_num"], "action_time", DEFAULT_BUCKET_SECONDS)
     with_prev = with_previous(kept, "car_num", ORDER, ["action_time"])
     flagged = with_prev.withColumn(
         "_start", F.col("prev_action_time").isNull()
@@ -308,8 +315,9 @@ def follow_car_pairs(passages: DataFrame, start_date, end_date, max_gap_seconds:
     passages, and the per-monitor ordering is split by time buckets so a busy
     monitor stays parallel.
     """
-    kept = plated_passages(passages, start_date, end_date) \
-        .select("passage_id", "monitor_id", "car_num", "action_time")
+    kept = with_buckets(plated_passages(passages, start_date, end_date)
+                        .select("passage_id", "monitor_id", "car_num", "action_time"),
+                        ["monitor_id"], "action_time", DEFAULT_BUCKET_SECONDS)
     # Collapse a plate read twice in a row at one monitor into its first read.
     reads = with_previous(kept, "monitor_id", ORDER, ["car_num"], prefix="before_")
     firsts = reads.where(F.col("before_car_num").isNull()

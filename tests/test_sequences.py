@@ -10,6 +10,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadwatch.operators.sequences import running_count, with_following, with_previous
 
@@ -52,9 +53,11 @@ def naive(ts):
     return ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
 
 
-@pytest.mark.parametrize("bucket", [60, 700, 100000])
-def test_with_previous(df, rows, bucket):
-    got = with_previous(df, "k", ["t", "pid"], ["t", "m"], time_col="t", bucket_seconds=bucket)
+@pytest.mark.parametrize("bucket,hot", [(60, None), (700, None), (100000, None), (100000, 50),
+                                        (3600, 1)])
+def test_with_previous(df, rows, bucket, hot):
+    got = with_previous(df, "k", ["t", "pid"], ["t", "m"], time_col="t", bucket_seconds=bucket,
+                        hot_rows=hot)
     got_rows = sorted(((r["k"], r["pid"], r["prev_t"], r["prev_m"]) for r in got.collect()),
                       key=lambda x: (x[0], x[1], str(x[2]), str(x[3])))
     want = []
@@ -65,9 +68,11 @@ def test_with_previous(df, rows, bucket):
     assert got_rows == sorted(want, key=lambda x: (x[0], x[1], str(x[2]), str(x[3])))
 
 
-@pytest.mark.parametrize("bucket", [60, 700, 100000])
-def test_with_following(df, rows, bucket):
-    got = with_following(df, "k", ["t", "pid"], "m", 3, time_col="t", bucket_seconds=bucket)
+@pytest.mark.parametrize("bucket,hot", [(60, None), (700, None), (100000, None), (100000, 50),
+                                        (3600, 1)])
+def test_with_following(df, rows, bucket, hot):
+    got = with_following(df, "k", ["t", "pid"], "m", 3, time_col="t", bucket_seconds=bucket,
+                         hot_rows=hot)
     got_rows = sorted(((r["k"], r["pid"], r["next_1"], r["next_2"], r["next_3"]) for r in got.collect()),
                       key=key)
     want = []
@@ -78,9 +83,10 @@ def test_with_following(df, rows, bucket):
     assert got_rows == sorted(want, key=key)
 
 
-@pytest.mark.parametrize("bucket", [60, 100000])
-def test_running_count(df, rows, bucket):
-    got = running_count(df, "k", ["t", "pid"], "flag", "n", time_col="t", bucket_seconds=bucket)
+@pytest.mark.parametrize("bucket,hot", [(60, None), (100000, None), (100000, 50)])
+def test_running_count(df, rows, bucket, hot):
+    got = running_count(df, "k", ["t", "pid"], "flag", "n", time_col="t", bucket_seconds=bucket,
+                        hot_rows=hot)
     got_rows = sorted((r["k"], r["pid"], r["n"]) for r in got.collect())
     want = []
     for seq in ordered(rows).values():
@@ -89,3 +95,12 @@ def test_running_count(df, rows, bucket):
             total += int(r[4])
             want.append((r[0], r[1], total))
     assert got_rows == sorted(want)
+
+
+def test_hot_keys_get_narrow_buckets(df):
+    from roadwatch.operators.sequences import BUCKET, with_buckets
+    got = with_buckets(df, ["k"], "t", 100000, hot_rows=50)
+    per_key = {r["k"]: r["buckets"] for r in
+               got.groupBy("k").agg(F.countDistinct(BUCKET).alias("buckets")).collect()}
+    assert per_key["hot"] > 3
+    assert all(n <= 2 for k, n in per_key.items() if k != "hot")
