@@ -176,6 +176,13 @@ def start_aggregate(result: DataFrame, paths: Paths, name: str,
                 sinks.change_log_writer(paths.out(name)))
 
 
+def start_append(result: DataFrame, paths: Paths, name: str,
+                 trigger: Trigger = LIVE) -> StreamingQuery:
+    """Run a stateless stream, writing each batch's rows under its batch id into ``name``."""
+    return _run(result, paths.checkpoint(name), trigger, "append",
+                sinks.change_log_writer(paths.out(name)))
+
+
 def start_quarantine(feed: DataFrame, paths: Paths, trigger: Trigger = LIVE) -> StreamingQuery:
     """Write rejected records with their reason, per batch."""
     bad = rejected(classify_feed(feed)).select(*REJECT_COLUMNS)
@@ -204,6 +211,25 @@ ALERT_COLUMNS = ["feed_offset", "ingest_time", "monitor_id", "camera_id", "car_n
                  "speed", "road_id", "area_id"]
 
 
+def fixed_watchlist_alerts(feed: DataFrame, plates: DataFrame) -> DataFrame:
+    """Alerts against a list that does not change while the job runs.
+
+    A stream-static semi join: the plate list is read once when the query
+    starts. Use :func:`start_watchlist` when the list may be edited.
+    """
+    passages = accepted(classify_feed(feed))
+    return passages.join(watchlist_plates(plates), "car_num", "left_semi").select(*ALERT_COLUMNS)
+
+
+def start_console(result: DataFrame, output_mode: str = "update", trigger: Trigger = LIVE,
+                  checkpoint: str | None = None) -> StreamingQuery:
+    """Print a live result to the driver's console, for watching a job by eye."""
+    writer = result.writeStream.outputMode(output_mode).format("console").option("truncate", "false")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return trigger.apply(writer).start()
+
+
 def start_watchlist(feed: DataFrame, watch_list_path: str, paths: Paths,
                     trigger: Trigger = LIVE) -> StreamingQuery:
     return _run(feed, paths.checkpoint("alerts"), trigger, "append",

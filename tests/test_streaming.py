@@ -210,3 +210,23 @@ def test_feed_landing_is_an_upsert(spark, sf0001, scratch):
     assert spark.read.parquet(quarantine).count() == \
         feed_ops.feed_rejects(fd).select(*feed_ops.FEED_KEY).distinct().count()
     assert os.path.isdir(landed) and any(d.startswith("date=") for d in os.listdir(landed))
+
+
+def test_fixed_list_semi_join_equals_reloading_job(spark, sf0001, scratch):
+    from roadwatch.sources.tables import read_watch_plates
+    feed_dir = f"{scratch}/feed"
+    pending = split_feed(sf0001, feed_dir, 1)
+    release(pending[0])
+    plates = read_watch_plates(spark, f"{sf0001}/watch_plates.parquet")
+    result = live.fixed_watchlist_alerts(file_feed(spark, feed_dir, "*.parquet"), plates)
+    paths = live.Paths(f"{scratch}/job")
+    live.await_end(live.start_append(result, paths, "fixed", live.CATCH_UP))
+    got = sinks.read_batches(spark, paths.out("fixed"), result.schema)
+    assert spark_rows(got) == spark_rows(replays.stream_watchlist(spark, sf0001))
+
+
+def test_arrival_time_windows(spark, sf0001):
+    norm = live.normalized_stream(Tables(spark, sf0001).feed())
+    by_arrival = live.congestion_windows(norm, time_col="ingest_time")
+    total = by_arrival.agg(F.sum("car_count")).collect()[0][0]
+    assert total == 6 * norm.count()
