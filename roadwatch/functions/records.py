@@ -1,6 +1,6 @@
 """Expressions over packed ``key=value|key=value`` records.
 
-The reference data format packs small maps into text. These helpers split a
+Some result columns pack small maps into text. These helpers split a
 record into entries and read an entry's key and value; the table-level
 operators that use them live in :mod:`roadwatch.operators.counts`.
 """
