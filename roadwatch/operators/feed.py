@@ -63,3 +63,49 @@ def normalize_feed_records(feed: DataFrame) -> DataFrame:
 def feed_rejects(feed: DataFrame) -> DataFrame:
     """Rejected feed rows, unchanged, with the first failing reason."""
     return rejected(classify_feed(feed)).select(*REJECT_COLUMNS)
+
+
+# Every feed row with its typed fields and reject reason, restated in SQL.
+CLASSIFIED_FEED_SQL = """
+WITH f AS (SELECT *, string_split(value, chr(9)) AS raw FROM passage_feed),
+g AS (SELECT feed_offset, topic, kafka_partition, ingest_time, value, len(raw) AS n,
+             nullif(trim(raw[1]), '') AS f1, nullif(trim(raw[2]), '') AS f2, nullif(trim(raw[3]), '') AS f3,
+             nullif(trim(raw[4]), '') AS f4, nullif(trim(raw[5]), '') AS f5, nullif(trim(raw[6]), '') AS f6,
+             nullif(trim(raw[7]), '') AS f7, nullif(trim(raw[8]), '') AS f8
+      FROM f),
+t AS (SELECT *,
+             CASE WHEN regexp_full_match(f1, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(f1 AS DATE) END AS date,
+             CASE WHEN regexp_full_match(f5, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                   AND CAST(substr(f5, 18, 2) AS INTEGER) <= 59
+                  THEN TRY_STRPTIME(f5, '%Y-%m-%d %H:%M:%S') AT TIME ZONE 'UTC' END AS action_time,
+             CASE WHEN regexp_full_match(f6, '[0-9]+') THEN TRY_CAST(f6 AS INTEGER) END AS speed
+      FROM g)
+SELECT feed_offset, topic, kafka_partition, ingest_time, value, date,
+       CASE WHEN length(f2) >= 6 THEN f2 ELSE lpad(f2, 6, '0') END AS monitor_id,
+       CASE WHEN length(f3) >= 5 THEN f3 ELSE lpad(f3, 5, '0') END AS camera_id,
+       f4 AS car_num, action_time, speed, f7 AS road_id,
+       CASE WHEN n = 8 THEN (CASE WHEN length(f8) >= 2 THEN f8 ELSE lpad(f8, 2, '0') END) END AS area_id,
+       CASE WHEN value IS NULL OR trim(value) = '' THEN 'empty_record'
+            WHEN n NOT IN (7, 8) THEN 'bad_field_count'
+            WHEN date IS NULL THEN 'bad_date'
+            WHEN action_time IS NULL THEN 'bad_time'
+            WHEN speed IS NULL THEN 'bad_speed' END AS reason
+FROM t
+"""
+
+NORMALIZE_FEED_RECORDS_SQL = """
+SELECT feed_offset, topic, kafka_partition, date, monitor_id, camera_id, car_num, action_time, speed,
+       road_id, area_id
+FROM ({classified}) WHERE reason IS NULL
+"""
+
+FEED_REJECTS_SQL = """
+SELECT feed_offset, topic, kafka_partition, ingest_time, value, reason FROM ({classified})
+WHERE reason IS NOT NULL
+"""
+
+LANDED_FEED_SQL = """
+SELECT DISTINCT topic, kafka_partition, feed_offset, date, monitor_id, camera_id, car_num, action_time,
+       speed, road_id, area_id
+FROM ({classified}) WHERE reason IS NULL
+"""

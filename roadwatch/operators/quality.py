@@ -16,6 +16,11 @@ def dedupe_passages(passages: DataFrame) -> DataFrame:
     return passages.dropDuplicates(["passage_id"])
 
 
+DEDUPE_PASSAGES_SQL = """
+SELECT DISTINCT * FROM passages
+"""
+
+
 def passage_quality_report(passages: DataFrame) -> DataFrame:
     """Per filing date: counts of the data quality problems found (repeats included)."""
     off_date = time.utc_date(F.col("action_time")) != F.col("date")

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from roadwatch.operators import areas, flow, health, passages, quality, sampling, speed, tasks, tracks
+from roadwatch.operators import areas, feed, flow, health, passages, quality, sampling, speed, tasks, tracks
+from roadwatch.streaming import live
 
 
 @dataclass(frozen=True)
@@ -24,6 +25,8 @@ class ReportParams:
     extract_n: int
     sample_task_id: int
     route: list[str] = field(default_factory=list)
+    area_task_id: int | None = None
+    route_task_id: int | None = None
     seed: int = 42
     speeding_n: int = 5
     fastest_k: int = 10
@@ -112,6 +115,28 @@ def report_sql(p: ReportParams) -> dict[str, str]:
         "watchlist_plates": tasks.WATCHLIST_PLATES_SQL,
         "task_lookup": tasks.TASK_LOOKUP_SQL.format(task_id=p.flow_task_id),
     }
+    classified = feed.CLASSIFIED_FEED_SQL.format()
+    normalized = feed.NORMALIZE_FEED_RECORDS_SQL.format(classified=classified)
+    windows = live.CONGESTION_WINDOWS_SQL.format(classified=classified)
+    alerts = live.WATCHLIST_ALERTS_SQL.format(classified=classified)
+    out.update({
+        "normalize_feed_records": normalized,
+        "stream_parse_passages": normalized,
+        "feed_rejects": feed.FEED_REJECTS_SQL.format(classified=classified),
+        "feed_ingest_job": feed.LANDED_FEED_SQL.format(classified=classified),
+        "stream_congestion": windows,
+        "live_speed_windows_job": windows,
+        "stream_monitor_minute_counts": live.MINUTE_COUNTS_SQL.format(classified=classified),
+        "stream_reject_counts": live.REJECT_COUNTS_SQL.format(classified=classified),
+        "stream_feed_dedup": live.FEED_DEDUP_SQL,
+        "stream_watchlist": alerts,
+        "live_watchlist_job": alerts,
+        "dedupe_passages": quality.DEDUPE_PASSAGES_SQL,
+        "checkpoint_flow_job": f"SELECT CAST({p.flow_task_id} AS BIGINT) AS task_id, * FROM ("
+                               + out["network_health"] + ")",
+        "vehicle_sampling_job": f"SELECT CAST({p.sample_task_id} AS BIGINT) AS task_id, car_num, hour_date, "
+                                "date_hour FROM (" + out["stratified_vehicle_sample"] + ")",
+    })
     if len(p.route) == 5:
         route_vals = {f"r{i}": _quoted(m) for i, m in enumerate(p.route)}
         prefixes = {f"p{i}": _quoted(",".join(p.route[:i])) for i in range(1, 6)}
@@ -120,4 +145,10 @@ def report_sql(p: ReportParams) -> dict[str, str]:
         out["route_conversion"] = tracks.ROUTE_CONVERSION_SQL.format(route_matches=matches, **prefixes)
         out["route_conversion_daily"] = tracks.ROUTE_CONVERSION_DAILY_SQL.format(
             **rng, **route_vals, **prefixes)
+        if p.route_task_id is not None:
+            out["route_conversion_job"] = (f"SELECT CAST({p.route_task_id} AS BIGINT) AS task_id, * FROM ("
+                                           + out["route_conversion"] + ")")
+    if p.area_task_id is not None:
+        out["area_ranking_job"] = (f"SELECT CAST({p.area_task_id} AS BIGINT) AS task_id, * FROM ("
+                                   + out["area_top_roads"] + ")")
     return out

@@ -285,3 +285,41 @@ def start_feed_ingest(feed: DataFrame, paths: Paths, trigger: Trigger = LIVE) ->
     def write(batch: DataFrame, batch_id: int) -> None:
         land_feed(batch, landed, quarantine)
     return _run(feed, paths.checkpoint("ingest"), trigger, "append", write)
+
+
+# The stream results over a whole stored feed, restated in SQL over the classified feed.
+CONGESTION_WINDOWS_SQL = """
+WITH a AS (SELECT * FROM ({classified}) WHERE reason IS NULL),
+w AS (SELECT a.monitor_id, a.speed,
+             to_timestamp((floor(epoch(a.action_time) / 10) - k) * 10) AS window_start
+      FROM a, range(0, 6) r(k))
+SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, monitor_id,
+       CAST(sum(speed) AS BIGINT) AS speed_sum, count(*) AS car_count,
+       CAST(sum(speed) // count(*) AS BIGINT) AS avg_speed
+FROM w GROUP BY window_start, monitor_id
+"""
+
+MINUTE_COUNTS_SQL = """
+SELECT to_timestamp(floor(epoch(action_time) / 60) * 60) AS minute_start, monitor_id, count(*) AS car_count,
+       count(DISTINCT car_num) AS vehicle_count
+FROM ({classified}) WHERE reason IS NULL GROUP BY 1, 2
+"""
+
+REJECT_COUNTS_SQL = """
+SELECT to_timestamp(floor(epoch(ingest_time) / 3600) * 3600) AS ingest_hour, reason, count(*) AS rejected
+FROM ({classified}) WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
+
+FEED_DEDUP_SQL = """
+SELECT value, arg_min(feed_offset, (ingest_time, feed_offset)) AS first_offset,
+       min(ingest_time) AS first_ingest_time,
+       arg_min(topic, (ingest_time, feed_offset)) AS first_topic,
+       arg_min(kafka_partition, (ingest_time, feed_offset)) AS first_partition, count(*) AS copies
+FROM passage_feed WHERE value IS NOT NULL GROUP BY value
+"""
+
+WATCHLIST_ALERTS_SQL = """
+SELECT feed_offset, ingest_time, monitor_id, camera_id, car_num, action_time, speed, road_id, area_id
+FROM ({classified})
+WHERE reason IS NULL AND car_num IN (SELECT trim(car_num) FROM watch_plates WHERE trim(car_num) <> '')
+"""

@@ -11,8 +11,24 @@ import json
 import pytest
 
 from compare import diff, duckdb_connection
-from roadwatch.plans import reports
+from roadwatch.plans import jobs, reports
 from roadwatch.plans.sql_equivalents import ReportParams, report_sql
+from roadwatch.streaming import replays
+
+JOB_RUNS = {
+    "checkpoint_flow_job": jobs.run_checkpoint_flow,
+    "vehicle_sampling_job": jobs.run_vehicle_sampling,
+    "area_ranking_job": jobs.run_area_ranking,
+    "route_conversion_job": jobs.run_route_conversion,
+    "dedupe_passages": jobs.dedupe_passages,
+}
+
+
+def runner(name):
+    """The ready-to-run function of a report, job or stream replay by name."""
+    if name in JOB_RUNS:
+        return JOB_RUNS[name]
+    return getattr(reports, name, None) or getattr(replays, name)
 
 
 def stored_params(con) -> ReportParams:
@@ -36,19 +52,20 @@ def stored_params(con) -> ReportParams:
         start=flow["startDate"][0], end=flow["endDate"][0], top_n=int(flow["topNum"][0]),
         flow_task_id=latest_id["monitor_flow"], extract_n=int(sample["extractNum"][0].strip()),
         sample_task_id=latest_id["vehicle_sample"],
-        route=[m.strip() for m in route["roadFlow"][0].split(",")])
+        route=[m.strip() for m in route["roadFlow"][0].split(",")],
+        area_task_id=latest_id["area_top_roads"], route_task_id=latest_id["route_conversion"])
 
 
 def _names():
     return sorted(report_sql(ReportParams("2024-01-01", "2024-01-02", 1, 1, 1, 1,
-                                          ["a", "b", "c", "d", "e"])))
+                                          ["a", "b", "c", "d", "e"], 1, 1)))
 
 
 @pytest.mark.parametrize("name", _names())
 def test_report_matches_sql_sf001(spark, sf001, name):
     con = duckdb_connection(sf001)
     sql = report_sql(stored_params(con))[name]
-    problem = diff(getattr(reports, name)(spark, sf001), con, sql)
+    problem = diff(runner(name)(spark, sf001), con, sql)
     assert problem is None, problem
 
 
@@ -56,5 +73,5 @@ def test_report_matches_sql_sf001(spark, sf001, name):
 def test_report_matches_sql_odd_tables(spark, odd_dir, name):
     con = duckdb_connection(odd_dir)
     sql = report_sql(stored_params(con))[name]
-    problem = diff(getattr(reports, name)(spark, odd_dir), con, sql)
+    problem = diff(runner(name)(spark, odd_dir), con, sql)
     assert problem is None, problem
