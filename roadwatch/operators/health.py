@@ -355,3 +355,32 @@ FROM (SELECT DISTINCT monitor_id, camera_id FROM monitor_cameras) r
 LEFT JOIN passages p ON p.monitor_id = r.monitor_id AND p.camera_id = r.camera_id
 GROUP BY r.monitor_id, r.camera_id
 """
+
+
+NETWORK_HEALTH_BY_TASK_SQL = """
+WITH tk AS (SELECT task_id, start_date, end_date FROM ({task_parameters})
+            WHERE task_type = 'monitor_flow' AND start_date IS NOT NULL AND end_date IS NOT NULL),
+r AS (SELECT DISTINCT monitor_id, camera_id FROM monitor_cameras),
+s AS (SELECT tk.task_id, p.monitor_id, p.camera_id, count(*) AS n
+      FROM passages p JOIN tk ON p.date BETWEEN tk.start_date AND tk.end_date GROUP BY ALL),
+c AS (SELECT task_id, monitor_id, sum(n) AS car_count FROM s GROUP BY ALL),
+f AS (SELECT tk.task_id, r.monitor_id, r.camera_id, s.n IS NOT NULL AS seen
+      FROM tk CROSS JOIN r
+      LEFT JOIN s ON s.task_id = tk.task_id AND s.monitor_id = r.monitor_id AND s.camera_id = r.camera_id),
+m AS (SELECT task_id, monitor_id, count(*) FILTER (WHERE seen) AS normal_cameras,
+             count(*) FILTER (WHERE NOT seen) AS abnormal_cameras,
+             coalesce(list_sort(list(camera_id) FILTER (WHERE NOT seen)), []) AS missing
+      FROM f GROUP BY ALL),
+h AS (SELECT m.*, CASE WHEN c.car_count IS NULL THEN 'silent' WHEN m.abnormal_cameras = 0 THEN 'normal'
+                       ELSE 'degraded' END AS status
+      FROM m LEFT JOIN c USING (task_id, monitor_id))
+SELECT tk.task_id,
+       count(h.monitor_id) FILTER (WHERE h.status = 'normal') AS normal_monitor_count,
+       CAST(coalesce(sum(h.normal_cameras), 0) AS BIGINT) AS normal_camera_count,
+       count(h.monitor_id) FILTER (WHERE h.status <> 'normal') AS abnormal_monitor_count,
+       CAST(coalesce(sum(h.abnormal_cameras), 0) AS BIGINT) AS abnormal_camera_count,
+       coalesce(string_agg(h.monitor_id || ':' || array_to_string(h.missing, ','), '-' ORDER BY h.monitor_id)
+                  FILTER (WHERE h.status <> 'normal'), '') AS abnormal_monitor_camera_infos
+FROM tk LEFT JOIN h ON h.task_id = tk.task_id
+GROUP BY tk.task_id
+"""

@@ -80,3 +80,24 @@ SELECT DISTINCT trim(car_num) AS car_num FROM watch_plates WHERE trim(car_num) <
 TASK_LOOKUP_SQL = """
 SELECT * FROM tasks WHERE task_id = {task_id}
 """
+
+
+TASK_PARAMETERS_SQL = """
+WITH j AS (SELECT task_id, task_type,
+                  CASE WHEN json_valid(task_params) THEN task_params END AS p FROM tasks),
+t AS (SELECT task_id, task_type, CASE WHEN json_type(p) = 'OBJECT' THEN p END AS p FROM j),
+v AS (SELECT task_id, task_type,
+             trim(json_extract_string(p, '$.startDate[0]')) AS s,
+             trim(json_extract_string(p, '$.endDate[0]')) AS e,
+             trim(json_extract_string(p, '$.topNum[0]')) AS n,
+             trim(json_extract_string(p, '$.extractNum[0]')) AS x,
+             json_extract_string(p, '$.roadFlow[0]') AS r
+      FROM t)
+SELECT task_id, task_type,
+       CASE WHEN regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(s AS DATE) END AS start_date,
+       CASE WHEN regexp_full_match(e, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(e AS DATE) END AS end_date,
+       CASE WHEN regexp_full_match(n, '[+-]?[0-9]+') THEN TRY_CAST(n AS INTEGER) END AS top_num,
+       CASE WHEN regexp_full_match(x, '[+-]?[0-9]+') THEN TRY_CAST(x AS INTEGER) END AS extract_num,
+       list_transform(string_split(r, ','), lambda p: trim(p)) AS road_flow
+FROM v
+"""

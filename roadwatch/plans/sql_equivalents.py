@@ -114,6 +114,9 @@ def report_sql(p: ReportParams) -> dict[str, str]:
         "late_passages": quality.LATE_PASSAGES_SQL,
         "watchlist_plates": tasks.WATCHLIST_PLATES_SQL,
         "task_lookup": tasks.TASK_LOOKUP_SQL.format(task_id=p.flow_task_id),
+        "task_parameters": tasks.TASK_PARAMETERS_SQL,
+        "network_health_by_task": health.NETWORK_HEALTH_BY_TASK_SQL.format(
+            task_parameters=tasks.TASK_PARAMETERS_SQL),
     }
     classified = feed.CLASSIFIED_FEED_SQL.format()
     normalized = feed.NORMALIZE_FEED_RECORDS_SQL.format(classified=classified)
