@@ -18,13 +18,19 @@ FEED_TOPICS = ("road_passages", "road_passages_east")
 BATCH_INTERVAL = "5 seconds"
 
 
+def topic_list(topics: str | tuple[str, ...] | list[str]) -> list[str]:
+    """Topics given as a comma-separated string or a sequence, trimmed, empties dropped."""
+    parts = topics.split(",") if isinstance(topics, str) else list(topics)
+    return [t.strip() for t in parts if t.strip()]
+
+
 def kafka_feed(spark: SparkSession, bootstrap_servers: str,
-               topics: tuple[str, ...] = FEED_TOPICS, starting_offsets: str = "earliest",
+               topics: str | tuple[str, ...] = FEED_TOPICS, starting_offsets: str = "earliest",
                max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Read the feed topics from Kafka; the record value is kept as text."""
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("subscribe", ",".join(topics))
+              .option("subscribe", ",".join(topic_list(topics)))
               .option("startingOffsets", starting_offsets)
               .option("failOnDataLoss", "true"))
     if max_offsets_per_trigger:
@@ -37,7 +43,7 @@ def kafka_feed(spark: SparkSession, bootstrap_servers: str,
 
 
 def file_feed(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
-              topics: tuple[str, ...] = FEED_TOPICS,
+              topics: str | tuple[str, ...] = FEED_TOPICS,
               max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay stored feed files from ``folder`` (those matching ``file_pattern``) as a stream.
 
@@ -48,10 +54,10 @@ def file_feed(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
               .option("pathGlobFilter", file_pattern))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).where(F.col("topic").isin(*topics))
+    return reader.parquet(folder).where(F.col("topic").isin(*topic_list(topics)))
 
 
 def stored_feed_stream(spark: SparkSession, tables_dir: str,
-                       topics: tuple[str, ...] = FEED_TOPICS) -> DataFrame:
+                       topics: str | tuple[str, ...] = FEED_TOPICS) -> DataFrame:
     """The stored ``passage_feed`` table of a tables folder, replayed as a stream."""
     return file_feed(spark, tables_dir, "passage_feed.parquet", topics)
