@@ -1,10 +1,11 @@
 """Ready-to-run reports over a folder of stored tables.
 
 Each report takes ``(spark, tables_dir)`` and returns a DataFrame. Its
-parameters (date range, top-n, sample size, route) come from the most
-recently finished stored task of the matching job type, which is how the
-batch jobs are configured; fixed constants (ranks kept, window sizes, the
-sampling seed) are the keyword defaults of the operators.
+parameters (date range, top-n, sample size, route) come from a stored task:
+the one named by ``task_id``, or by default the most recently finished task
+of the matching job type, which is how the batch jobs are configured. Fixed
+constants (ranks kept, window sizes, the sampling seed) are the keyword
+defaults of the operators.
 """
 
 from __future__ import annotations
@@ -44,145 +45,173 @@ def latest_task_params(tables: Tables, task_type: str) -> TaskParams:
                       r["extract_num"], list(r["road_flow"]) if r["road_flow"] is not None else None)
 
 
-def _flow_task(tables: Tables) -> TaskParams:
-    return latest_task_params(tables, schemas.TASK_TYPE_MONITOR_FLOW).require("start_date", "end_date")
+def _task(tables: Tables, task_type: str, task_id: int | None, *needed: str) -> TaskParams:
+    """The given stored task's parameters, or those of the latest finished task of the type."""
+    if task_id is None:
+        params = latest_task_params(tables, task_type)
+    else:
+        params = task_ops.load_task_params(tables.tasks(), task_id)
+    return params.require(*needed)
 
 
-def _sample_task(tables: Tables) -> TaskParams:
-    return latest_task_params(tables, schemas.TASK_TYPE_VEHICLE_SAMPLE).require(
-        "start_date", "end_date", "extract_num")
+def _flow_task(tables: Tables, task_id: int | None = None) -> TaskParams:
+    return _task(tables, schemas.TASK_TYPE_MONITOR_FLOW, task_id, "start_date", "end_date")
 
 
-def _area_task(tables: Tables) -> TaskParams:
-    return latest_task_params(tables, schemas.TASK_TYPE_AREA_TOP_ROADS).require("start_date", "end_date")
+def _sample_task(tables: Tables, task_id: int | None = None) -> TaskParams:
+    return _task(tables, schemas.TASK_TYPE_VEHICLE_SAMPLE, task_id, "start_date", "end_date",
+                 "extract_num")
 
 
-def _route_task(tables: Tables) -> TaskParams:
-    return latest_task_params(tables, schemas.TASK_TYPE_ROUTE_CONVERSION).require(
-        "start_date", "end_date", "road_flow")
+def _area_task(tables: Tables, task_id: int | None = None) -> TaskParams:
+    return _task(tables, schemas.TASK_TYPE_AREA_TOP_ROADS, task_id, "start_date", "end_date")
+
+
+def _route_task(tables: Tables, task_id: int | None = None) -> TaskParams:
+    return _task(tables, schemas.TASK_TYPE_ROUTE_CONVERSION, task_id, "start_date", "end_date",
+                 "road_flow")
 
 
 # --- range filter and row-level reports -------------------------------------------------
 
-def passages_in_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+def passages_in_range(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return rows.passages_in_range(t.passages(), p.start_date, p.end_date)
 
 
-def speed_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+def speed_bands(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return rows.speed_bands(t.passages(), p.start_date, p.end_date)
 
 
-def passage_time_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+def passage_time_keys(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     """Time keys with ``as_of`` set to the task's last day."""
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return rows.passage_time_keys(t.passages(), p.start_date, p.end_date, p.end_date)
 
 
 # --- areas -----------------------------------------------------------------------------
 
-def area_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+def area_enriched(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _area_task(t)
+    p = _area_task(t, task_id)
     return rows.area_enriched(t.passages(), t.areas(), p.start_date, p.end_date)
 
 
-def area_road_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+def area_road_flow(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _area_task(t)
+    p = _area_task(t, task_id)
     return areas.area_road_flow(t.passages(), t.areas(), p.start_date, p.end_date)
 
 
-def area_road_flow_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+def area_road_flow_levels(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _area_task(t)
+    p = _area_task(t, task_id)
     return areas.area_road_flow_levels(t.passages(), t.areas(), p.start_date, p.end_date)
 
 
-def area_top_roads(spark: SparkSession, tables_dir: str) -> DataFrame:
+def area_top_roads(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _area_task(t)
+    p = _area_task(t, task_id)
     return areas.area_top_roads(t.passages(), t.areas(), p.start_date, p.end_date)
 
 
-def composite_key_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+def composite_key_flow(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _area_task(t)
+    p = _area_task(t, task_id)
     return areas.composite_key_flow(t.passages(), p.start_date, p.end_date)
 
 
-def salted_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+def salted_flow(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _area_task(t)
+    p = _area_task(t, task_id)
     return areas.salted_flow(t.passages(), t.areas(), p.start_date, p.end_date)
 
 
-def merge_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_value_counts(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     """Range totals folded from the per-day partial count maps."""
     t = Tables(spark, tables_dir)
-    p = _area_task(t)
+    p = _area_task(t, task_id)
     partials = areas.daily_area_road_counts(t.passages(), t.areas(), p.start_date, p.end_date)
     return areas.merge_value_counts(partials)
 
 
-def unpack_monitor_infos(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unpack_monitor_infos(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _area_task(t)
+    p = _area_task(t, task_id)
     return areas.unpack_monitor_infos(
         areas.area_road_flow(t.passages(), t.areas(), p.start_date, p.end_date))
 
 
-def monitor_flow_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monitor_flow_rollup(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _area_task(t)
+    p = _area_task(t, task_id)
     return areas.monitor_flow_rollup(t.passages(), t.areas(), p.start_date, p.end_date)
 
 
-def area_daily_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+def area_daily_flow(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _area_task(t)
+    p = _area_task(t, task_id)
     return areas.area_daily_flow(t.passages(), t.areas(), p.start_date, p.end_date)
 
 
 # --- checkpoint flow and health ----------------------------------------------------------
 
-def monitor_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monitor_flow(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return flow.monitor_flow(t.passages(), p.start_date, p.end_date)
 
 
-def pack_monitor_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pack_monitor_flow(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return flow.pack_monitor_flow(flow.monitor_flow(t.passages(), p.start_date, p.end_date))
 
 
-def daily_monitor_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_monitor_flow(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return flow.daily_monitor_flow(t.passages(), p.start_date, p.end_date)
 
 
-def hourly_monitor_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_monitor_flow(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return flow.hourly_monitor_flow(t.passages(), p.start_date, p.end_date)
 
 
-def camera_counts_by_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+def camera_counts_by_monitor(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return flow.camera_counts_by_monitor(t.passages(), p.start_date, p.end_date)
 
 
-def distinct_vehicles_per_monitor_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_vehicles_per_monitor_approx(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return flow.distinct_vehicles_per_monitor_approx(t.passages(), p.start_date, p.end_date)
 
 
@@ -194,53 +223,61 @@ def registry_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.registry_duplicates(Tables(spark, tables_dir).monitor_cameras())
 
 
-def registry_vs_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def registry_vs_observed(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return health.registry_vs_observed(t.passages(), t.monitor_cameras(), p.start_date, p.end_date)
 
 
-def missing_cameras(spark: SparkSession, tables_dir: str) -> DataFrame:
+def missing_cameras(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return health.missing_cameras(t.passages(), t.monitor_cameras(), p.start_date, p.end_date)
 
 
-def monitor_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monitor_health(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return health.monitor_health(t.passages(), t.monitor_cameras(), p.start_date, p.end_date)
 
 
-def monitor_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monitor_health_daily(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return health.monitor_health_daily(t.passages(), t.monitor_cameras(), p.start_date,
                                        p.end_date).drop("normal_cameras")
 
 
-def network_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+def network_health(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return health.network_health(t.passages(), t.monitor_cameras(), p.start_date, p.end_date)
 
 
-def top_monitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_monitors(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t).require("top_num")
+    p = _flow_task(t, task_id).require("top_num")
     return health.top_monitors(t.passages(), t.monitor_cameras(), p.start_date, p.end_date, p.top_num)
 
 
-def top_monitor_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_monitor_details(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t).require("top_num")
+    p = _flow_task(t, task_id).require("top_num")
     return health.top_monitor_details(t.passages(), t.monitor_cameras(), p.start_date, p.end_date,
                                       p.top_num, p.task_id)
 
 
-def unregistered_monitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unregistered_monitors(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return health.unregistered_monitors(t.passages(), t.monitor_cameras(), p.start_date, p.end_date)
 
 
@@ -272,168 +309,194 @@ def network_health_by_task(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- speed ------------------------------------------------------------------------------
 
-def speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def speed_profile(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return speed.speed_profile(t.passages(), p.start_date, p.end_date)
 
 
-def top_speeding_monitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_speeding_monitors(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return speed.top_speeding_monitors(t.passages(), p.start_date, p.end_date)
 
 
-def speeding_monitor_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def speeding_monitor_passages(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return speed.speeding_monitor_passages(t.passages(), p.start_date, p.end_date)
 
 
-def fastest_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fastest_passages(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return speed.fastest_passages(t.passages(), p.start_date, p.end_date, p.task_id)
 
 
-def speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def speed_outliers(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return speed.speed_outliers(t.passages(), p.start_date, p.end_date)
 
 
-def monitor_speed_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monitor_speed_percentiles_approx(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return speed.monitor_speed_percentiles_approx(t.passages(), p.start_date, p.end_date)
 
 
-def hourly_monitor_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_monitor_speed(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _flow_task(t)
+    p = _flow_task(t, task_id)
     return speed.hourly_monitor_speed(t.passages(), p.start_date, p.end_date)
 
 
 # --- sampling ---------------------------------------------------------------------------
 
-def distinct_vehicle_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_vehicle_hours(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _sample_task(t)
+    p = _sample_task(t, task_id)
     return sampling.distinct_vehicle_hours(t.passages(), p.start_date, p.end_date)
 
 
-def hourly_vehicle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_vehicle_counts(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _sample_task(t)
+    p = _sample_task(t, task_id)
     return sampling.hourly_vehicle_counts(t.passages(), p.start_date, p.end_date)
 
 
-def daily_vehicle_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_vehicle_hours(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _sample_task(t)
+    p = _sample_task(t, task_id)
     return sampling.daily_vehicle_hours(
         sampling.hourly_vehicle_counts(t.passages(), p.start_date, p.end_date))
 
 
-def sampling_quotas(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sampling_quotas(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _sample_task(t)
+    p = _sample_task(t, task_id)
     return sampling.sampling_quotas(
         sampling.hourly_vehicle_counts(t.passages(), p.start_date, p.end_date), p.extract_num)
 
 
-def stratified_vehicle_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stratified_vehicle_sample(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _sample_task(t)
+    p = _sample_task(t, task_id)
     return sampling.stratified_vehicle_sample(t.passages(), p.start_date, p.end_date,
                                               p.extract_num, DEFAULT_SEED)
 
 
-def sampled_vehicle_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sampled_vehicle_details(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _sample_task(t)
+    p = _sample_task(t, task_id)
     return sampling.sampled_vehicle_details(t.passages(), p.start_date, p.end_date,
                                             p.extract_num, DEFAULT_SEED, p.task_id)
 
 
-def sampled_vehicle_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sampled_vehicle_tracks(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _sample_task(t)
+    p = _sample_task(t, task_id)
     return sampling.sampled_vehicle_tracks(t.passages(), p.start_date, p.end_date,
                                            p.extract_num, DEFAULT_SEED, p.task_id)
 
 
-def hourly_vehicle_counts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hourly_vehicle_counts_approx(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _sample_task(t)
+    p = _sample_task(t, task_id)
     return sampling.hourly_vehicle_counts_approx(t.passages(), p.start_date, p.end_date)
 
 
 # --- tracks and routes ------------------------------------------------------------------
 
-def vehicle_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def vehicle_tracks(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _route_task(t)
+    p = _route_task(t, task_id)
     return tracks.vehicle_tracks(t.passages(), p.start_date, p.end_date)
 
 
-def passage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+def passage_gaps(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _route_task(t)
+    p = _route_task(t, task_id)
     return tracks.passage_gaps(t.passages(), p.start_date, p.end_date)
 
 
-def route_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_matches(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _route_task(t)
+    p = _route_task(t, task_id)
     return tracks.route_matches(t.passages(), p.start_date, p.end_date, p.road_flow)
 
 
-def route_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_conversion(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _route_task(t)
+    p = _route_task(t, task_id)
     return tracks.route_conversion(t.passages(), p.start_date, p.end_date, p.road_flow)
 
 
-def route_conversion_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_conversion_daily(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _route_task(t)
+    p = _route_task(t, task_id)
     return tracks.route_conversion_daily(t.passages(), p.start_date, p.end_date, p.road_flow)
 
 
-def monitor_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monitor_transitions(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _route_task(t)
+    p = _route_task(t, task_id)
     return tracks.monitor_transitions(t.passages(), p.start_date, p.end_date)
 
 
-def monitor_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monitor_travel_times(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _route_task(t)
+    p = _route_task(t, task_id)
     return tracks.monitor_travel_times(t.passages(), p.start_date, p.end_date)
 
 
-def vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def vehicle_trips(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _route_task(t)
+    p = _route_task(t, task_id)
     return tracks.vehicle_trips(t.passages(), p.start_date, p.end_date)
 
 
-def follow_car_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def follow_car_pairs(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _route_task(t)
+    p = _route_task(t, task_id)
     return tracks.follow_car_pairs(t.passages(), p.start_date, p.end_date)
 
 
-def vehicle_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def vehicle_daily_summary(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _route_task(t)
+    p = _route_task(t, task_id)
     return flow.vehicle_daily_summary(t.passages(), p.start_date, p.end_date)
 
 
-def frequent_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def frequent_vehicles(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     t = Tables(spark, tables_dir)
-    p = _route_task(t)
+    p = _route_task(t, task_id)
     return flow.frequent_vehicles(t.passages(), p.start_date, p.end_date)
 
 
@@ -447,10 +510,11 @@ def late_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_passages(Tables(spark, tables_dir).passages())
 
 
-def task_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+def task_lookup(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
     """The stored row of the latest finished monitor-flow task."""
     t = Tables(spark, tables_dir)
-    return task_ops.task_lookup(t.tasks(), _flow_task(t).task_id)
+    return task_ops.task_lookup(t.tasks(), _flow_task(t, task_id).task_id)
 
 
 def task_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:

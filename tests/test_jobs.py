@@ -95,3 +95,14 @@ def test_health_by_task_equals_each_task_alone(spark, sf001):
         alone = health.network_health(tables.passages(), tables.monitor_cameras(),
                                       r["start_date"], r["end_date"]).collect()[0]
         assert together[r["task_id"]] == tuple(alone), r["task_id"]
+
+
+def test_reports_run_for_a_named_task(spark, sf0001):
+    from roadwatch.operators import areas
+    from roadwatch.plans import reports
+    tables = Tables(spark, sf0001)
+    week = reports.area_top_roads(spark, sf0001, task_id=1003)
+    direct = areas.area_top_roads(tables.passages(), tables.areas(), "2024-05-02", "2024-05-08")
+    assert sorted(map(str, week.collect())) == sorted(map(str, direct.collect()))
+    with pytest.raises(ValueError):
+        reports.top_monitors(spark, sf0001, task_id=1022)
