@@ -273,7 +273,9 @@ def _insert_new(spark: SparkSession, rows: DataFrame, path: str, lo: int, hi: in
         if dates is not None:
             existing = existing.where(F.col("date").isin(list(dates)) if dates else F.lit(False))
         rows = rows.join(existing.select(*FEED_KEY), FEED_KEY, "left_anti")
-    writer = rows.write.mode("append")
+    # Offsets sorted within each file keep row-group statistics narrow, so the
+    # next batch's existence check skips nearly every row group.
+    writer = rows.sortWithinPartitions("feed_offset").write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
