@@ -49,7 +49,9 @@ def with_buckets(df: DataFrame, keys: list[str], time_col: str, bucket_seconds:
     ``rows / hot_rows`` entries and is broadcast.
     """
     secs = time.epoch_seconds(F.col(time_col))
-    if hot_rows is None:
+    # No key can hold more rows than the whole input; counting stops after
+    # hot_rows + 1 rows, so this check stays cheap on any input size.
+    if hot_rows is None or df.limit(int(hot_rows) + 1).count() <= int(hot_rows):
         return df.withColumn(BUCKET, F.floor(secs / int(bucket_seconds)))
     hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_t0"),
                                  F.max(secs).alias("_t1"))
