@@ -154,6 +154,7 @@ def sampled_passages(passages: DataFrame, sample: DataFrame, start_date, end_dat
 
 def sampled_vehicle_details(passages: DataFrame, start_date, end_date, n: int, seed: int,
                             task_id: int) -> DataFrame:
+    """Every passage in range of the sampled vehicles, each passage once, as detail rows."""
     sample = stratified_vehicle_sample(passages, start_date, end_date, n, seed)
     return detail_rows(sampled_passages(passages, sample, start_date, end_date, n), task_id)
 
@@ -181,6 +182,7 @@ def newest_first_tracks(rows: DataFrame, task_id: int) -> DataFrame:
 
 def sampled_vehicle_tracks(passages: DataFrame, start_date, end_date, n: int, seed: int,
                            task_id: int) -> DataFrame:
+    """One newest-first track of monitors per sampled vehicle across the range."""
     sample = stratified_vehicle_sample(passages, start_date, end_date, n, seed)
     return newest_first_tracks(sampled_passages(passages, sample, start_date, end_date, n), task_id)
 

@@ -233,6 +233,7 @@ def route_conversion_from_matches(matches: DataFrame, route: list[str]) -> DataF
 
 
 def route_conversion(passages: DataFrame, start_date, end_date, route: list[str]) -> DataFrame:
+    """Share of traffic that continues from each step of a checkpoint route to the next."""
     return route_conversion_from_matches(route_matches(passages, start_date, end_date, route), route)
 
 
