@@ -153,9 +153,11 @@ def run_tasks(tables: Tables, store: ResultStore, statuses: tuple[str, ...] = ("
 
 
 def dedupe_passages_table(passages: DataFrame, path: str) -> None:
-    """Write the passages with replayed rows removed, as a table partitioned by date."""
-    (quality.dedupe_passages(passages).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
+    """Write the passages with replayed rows removed, as a new table partitioned by date.
+
+    ``path`` must not exist yet; an existing table is never overwritten.
+    """
+    quality.dedupe_passages(passages).write.mode("errorifexists").partitionBy("date").parquet(path)
 
 
 # --- ready-to-run forms over a tables folder ---------------------------------------------

@@ -60,3 +60,27 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list
         F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
     return latest.select(*[F.col(c) if c in keys else F.col("_v")[c].alias(c)
                            for c in schema.fieldNames()])
+
+
+def compact_change_log(spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+                       snapshot_path: str, up_to_batch: int | None = None) -> int:
+    """Write the current result of a change log as a snapshot table; return its last batch id.
+
+    Long-running aggregations append a change-log partition per micro-batch;
+    readers of a snapshot scan one row per key instead of every update. The
+    snapshot holds batches up to ``up_to_batch`` (default: all written so
+    far) and carries that batch id in ``_batch_id``, so a reader can fold in
+    only the later change-log partitions. ``snapshot_path`` must not exist
+    yet; nothing is deleted or overwritten.
+    """
+    full = T.StructType(schema.fields + [T.StructField(BATCH_COL, T.LongType())])
+    log = spark.read.schema(full).parquet(path)
+    if up_to_batch is None:
+        up_to_batch = log.agg(F.max(BATCH_COL)).collect()[0][0]
+    if up_to_batch is None:
+        return -1
+    values = [c for c in schema.fieldNames() if c not in keys]
+    latest = (log.where(F.col(BATCH_COL) <= up_to_batch).groupBy(*keys)
+              .agg(F.max_by(F.struct(*values, F.col(BATCH_COL)), F.col(BATCH_COL)).alias("_v")))
+    latest.select(*keys, "_v.*").write.mode("errorifexists").parquet(snapshot_path)
+    return int(up_to_batch)

@@ -230,3 +230,14 @@ def test_arrival_time_windows(spark, sf0001):
     by_arrival = live.congestion_windows(norm, time_col="ingest_time")
     total = by_arrival.agg(F.sum("car_count")).collect()[0][0]
     assert total == 6 * norm.count()
+
+
+def test_change_log_compaction_keeps_latest_rows(spark, scratch):
+    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    sinks.write_batch(df, 0, f"{scratch}/log")
+    sinks.write_batch(spark.createDataFrame([("a", 5)], "k string, v long"), 1, f"{scratch}/log")
+    last = sinks.compact_change_log(spark, f"{scratch}/log", df.schema, ["k"], f"{scratch}/snap")
+    assert last == 1
+    got = {r["k"]: r["v"] for r in spark.read.parquet(f"{scratch}/snap").collect()}
+    assert got == {"a": 5, "b": 2}
+    assert spark_rows(sinks.read_latest(spark, f"{scratch}/log", df.schema, ["k"])) == [("a", 5), ("b", 2)]
