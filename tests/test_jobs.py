@@ -106,3 +106,17 @@ def test_reports_run_for_a_named_task(spark, sf0001):
     assert sorted(map(str, week.collect())) == sorted(map(str, direct.collect()))
     with pytest.raises(ValueError):
         reports.top_monitors(spark, sf0001, task_id=1022)
+
+
+def test_new_tables_never_overwrite_a_given_path(spark, sf0001, scratch):
+    from roadwatch.streaming import sinks as stream_sinks
+    passages = Tables(spark, sf0001).passages()
+    jobs.dedupe_passages_table(passages, f"{scratch}/dedup")
+    with pytest.raises(Exception):
+        jobs.dedupe_passages_table(passages, f"{scratch}/dedup")
+    df = spark.createDataFrame([("a", 1)], "k string, v long")
+    stream_sinks.write_batch(df, 0, f"{scratch}/log")
+    stream_sinks.compact_change_log(spark, f"{scratch}/log", df.schema, ["k"], f"{scratch}/snap")
+    with pytest.raises(Exception):
+        stream_sinks.compact_change_log(spark, f"{scratch}/log", df.schema, ["k"], f"{scratch}/snap")
+    assert spark.read.parquet(f"{scratch}/snap").count() == 1
