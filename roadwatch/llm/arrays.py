@@ -119,13 +119,25 @@ class Words:
         self.ends = np.flatnonzero(inside & ~after) + 1
         self.offsets = np.searchsorted(self.starts, block.offsets)
         if hashed:
-            self.hashes = mix(PrefixHash(BYTE_VALUES[block.data]).of(self.starts, self.ends - self.starts))
+            self.prefix = PrefixHash(BYTE_VALUES[block.data])
+            self.hashes = mix(self.prefix.of(self.starts, self.ends - self.starts))
 
     def rows(self) -> np.ndarray:
         """The row, counted within the block, of each word."""
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
+def per_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of the values of each row."""
+    return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[offsets])
+
+
+def word_hashes(text: str, word_bytes: np.ndarray = WORD_BYTES) -> np.ndarray:
+    """The hashes of the words of one text, equal to those of the same words in any block."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    return Words(Block(0, data, np.array([0, len(data)])), word_bytes).hashes
+
+
 def spread(counts: np.ndarray) -> np.ndarray:
     """``0 .. count - 1`` for each count, one after another."""
     ends = np.cumsum(counts)
