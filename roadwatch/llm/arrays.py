@@ -10,8 +10,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -122,6 +124,10 @@ class Words:
             self.prefix = PrefixHash(BYTE_VALUES[block.data])
             self.hashes = mix(self.prefix.of(self.starts, self.ends - self.starts))
 
+    def prefix_of_words(self) -> PrefixHash:
+        """Hashes of word sequences, which may reach over the end of a row."""
+        return PrefixHash(self.hashes)
+
     def rows(self) -> np.ndarray:
         """The row, counted within the block, of each word."""
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
@@ -144,12 +150,21 @@ def spread(counts: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - counts, counts)
 
 
-def per_batch(function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]) -> Callable:
-    """A function for ``mapInArrow`` that treats every batch by itself."""
+def by_batch(function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], schema) -> Callable[[DataFrame], DataFrame]:
+    """For ``DataFrame.transform``: treat every Arrow batch by itself.
+
+    Sets the session's batch size to a few megabytes. Spark's own default counts rows, and
+    thousands of long texts at once would fill a worker.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from function(batch)
-    return run
+
+    def transform(frame: DataFrame) -> DataFrame:
+        frame.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+        return frame.mapInArrow(run, schema)
+
+    return transform
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from roadwatch.llm.arrays import Block, PrefixHash, blocks, mix, per_batch, spread
+from roadwatch.llm.arrays import Block, PrefixHash, blocks, mix, by_batch, spread
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 CACHED_PIECES = 1 << 20
@@ -182,8 +182,8 @@ def encode(docs: DataFrame, ranks_path: str, with_offsets: bool = False) -> Data
                 columns.append(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(character.astype(np.int32))))
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids", "characters"][:len(columns)])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        per_batch(run), "doc_id long, n_tokens long, ids binary" + ", characters array<int>" * with_offsets)
+    return docs.select("doc_id", "text").transform(by_batch(
+        run, "doc_id long, n_tokens long, ids binary" + ", characters array<int>" * with_offsets))
 
 
 def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -228,4 +228,4 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
                 decoded = pa.compute.if_else(rows.column("ids").is_valid(), decoded, pa.scalar(None, pa.binary()))
             yield pa.RecordBatch.from_arrays([*rows.columns, decoded], names=[*rows.schema.names, "decoded"])
 
-    return encoded.mapInArrow(per_batch(run), T.StructType([*encoded.schema, T.StructField("decoded", T.BinaryType())]))
+    return encoded.transform(by_batch(run, T.StructType([*encoded.schema, T.StructField("decoded", T.BinaryType())])))

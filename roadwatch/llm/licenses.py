@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.arrays import LOWER, Block, Words, blocks, per_batch, word_hashes
+from roadwatch.llm.arrays import LOWER, Block, Words, blocks, by_batch, word_hashes
 
 #: Bytes of words once A-Z are lower-cased: digits, a-z and everything beyond ASCII.
 LETTERS_AND_DIGITS = np.zeros(256, dtype=bool)
@@ -78,7 +78,7 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: l
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(known))), pa.array(total)], names=["word", "lines"])
 
     frequency = np.zeros(len(known), dtype=np.int64)
-    for row in docs.select("text").mapInArrow(per_batch(count), "word long, lines long").groupBy("word").agg(F.sum("lines")).collect():
+    for row in docs.select("text").transform(by_batch(count, "word long, lines long")).groupBy("word").agg(F.sum("lines")).collect():
         frequency[row[0]] = row[1]
     return _joined(docs, phrases, notices, share, known, members, np.argsort(np.argsort(frequency, kind="stable")))
 
@@ -113,7 +113,7 @@ def _joined(docs: DataFrame, phrases: dict[str, str], notices: list[tuple[str, s
                  _structs(found, [("label", pa.string()), ("word", pa.int64()), ("words", pa.int64()), ("share", pa.float64())])],
                 names=["doc_id", "n_words", "places", "blocks"])
 
-    return docs.select("doc_id", "text").mapInArrow(per_batch(search), f"doc_id long, n_words long, places {PLACE}, blocks {FOUND}")
+    return docs.select("doc_id", "text").transform(by_batch(search, f"doc_id long, n_words long, places {PLACE}, blocks {FOUND}"))
 
 
 def _holding(line: np.ndarray, word: np.ndarray, begin: np.ndarray, sizes: np.ndarray, member: np.ndarray, rank: np.ndarray, needed: int) -> list[tuple[int, int]]:

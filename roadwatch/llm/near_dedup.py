@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.llm.arrays import LOWER, Block, PrefixHash, Words, blocks, mix, per_batch, whole_groups
+from roadwatch.llm.arrays import LOWER, Block, PrefixHash, Words, blocks, mix, by_batch, whole_groups
 from roadwatch.llm.graph import components
 from roadwatch.llm.repeats import joined_units
 from roadwatch.session import new_run_dir
@@ -96,8 +96,8 @@ def _sketches(docs: DataFrame, words_each: int, side: int) -> DataFrame:
                 [batch.column(0).slice(block.first_row, len(block)), pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sets), *lists],
                 names=["doc_id", "n_shingles", "set1", "set2", "left", "right"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        per_batch(sketch), "doc_id long, n_shingles long, set1 long, set2 long, left array<long>, right array<long>")
+    return docs.select("doc_id", "text").transform(by_batch(
+        sketch, "doc_id long, n_shingles long, set1 long, set2 long, left array<long>, right array<long>"))
 
 
 def _candidates(kinds: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def _links(docs: DataFrame, families: DataFrame, words_each: int, percent: int,
     members = families.join(sizes, "root").select(F.col("node").alias("doc_id"), "root", "n_blocks")
     own = F.pmod(F.xxhash64("doc_id"), "n_blocks")
     rows = (docs.select("doc_id", "text").join(members, "doc_id").select("doc_id", "text", "root", "n_blocks")
-            .mapInArrow(per_batch(sets), "doc_id long, root long, n_blocks long, shingles binary")
+            .transform(by_batch(sets, "doc_id long, root long, n_blocks long, shingles binary"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
             .select(F.xxhash64("root", F.least(own, "other"), F.greatest(own, "other")).alias("family"), "doc_id", "shingles"))
     return rows.repartition("family").sortWithinPartitions("family").mapInArrow(confirm, "a long, b long")

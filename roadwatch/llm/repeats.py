@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.llm.arrays import BYTE_VALUES, Block, PrefixHash, Words, blocks, mix, per_batch, sliding_min, spread, whole_groups
+from roadwatch.llm.arrays import BYTE_VALUES, Block, PrefixHash, Words, blocks, mix, by_batch, sliding_min, spread, whole_groups
 from roadwatch.session import new_run_dir
 
 STRETCH_SCHEMA = "gram long, body long, doc_id long, start int, windows int"
@@ -98,7 +98,7 @@ def _stretches(docs: DataFrame, units: Units, window: int, gram: int, spare_firs
     same_gram = Window.partitionBy("gram").orderBy("body", "doc_id", "start")
     group = same_gram.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     long = F.col("windows") > window - gram + 1
-    found = (docs.filter("text is not null").select("doc_id", "text").mapInArrow(per_batch(stretches), STRETCH_SCHEMA)
+    found = (docs.filter("text is not null").select("doc_id", "text").transform(by_batch(stretches, STRETCH_SCHEMA))
              .withColumn("before", F.lag("body").over(same_gram)).withColumn("after", F.lead("body").over(same_gram))
              .filter(F.col("before").isNotNull() | F.col("after").isNotNull() | long)
              .withColumn("first", ~F.col("before").eqNullSafe(F.col("body")))
@@ -132,7 +132,7 @@ def _bodies(docs: DataFrame, places: DataFrame, units: Units, window: int) -> Da
 
     wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "start", "windows", "copied", "kinds")).alias("places"))
     return (docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "text", "places")
-            .mapInArrow(per_batch(cut), BODY_SCHEMA + ", kinds long"))
+            .transform(by_batch(cut, BODY_SCHEMA + ", kinds long")))
 
 
 def _resolved(bodies: DataFrame, window: int, resolve: Callable) -> DataFrame:
@@ -162,7 +162,7 @@ def _matched_windows(bodies: DataFrame, units: Units, window: int, spare_first:
                 [*names, part.column("doc_id").take(pa.array(row)), pa.array((part.column("start").to_numpy()[row] + step).astype(np.int32)),
                  part.column("copied").take(pa.array(row))], names=["name", "name2", "doc_id", "start", "copied"])
 
-    windows = bodies.mapInArrow(per_batch(hashed), "name long, name2 long, doc_id long, start int, copied boolean")
+    windows = bodies.transform(by_batch(hashed, "name long, name2 long, doc_id long, start int, copied boolean"))
     place = F.struct("doc_id", "start")
     known = windows.groupBy("name", "name2").agg(F.min(place).alias("earliest"), F.max(place).alias("latest")).filter("earliest < latest")
     again = windows.join(known, ["name", "name2"])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from roadwatch.llm.arrays import WORD_BYTES, Words, blocks, per_batch, spread
+from roadwatch.llm.arrays import WORD_BYTES, Words, blocks, by_batch, spread
 from roadwatch.llm.repeats import WORDS, covered, joined_units, repeated_spans, runs, with_spans
 
 MIN_WORDS = 20
@@ -57,7 +57,7 @@ def remove_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS, group_lim
     rows = with_spans(docs, spans)
     schema = T.StructType([rows.schema["doc"], T.StructField("kept", T.BinaryType()),
                            *(T.StructField(c, T.LongType()) for c in ("n_words", "n_removed"))])
-    return rows.mapInArrow(per_batch(cut), schema)
+    return rows.transform(by_batch(cut, schema))
 
 
 def deep_nodes(table: pa.Table, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

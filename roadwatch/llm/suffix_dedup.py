@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadwatch.llm.arrays import BYTE_VALUES, PrefixHash, blocks, per_batch, spread
+from roadwatch.llm.arrays import BYTE_VALUES, PrefixHash, blocks, by_batch, spread
 from roadwatch.llm.repeats import BYTES, covered, joined_units, repeated_spans, runs, with_spans
 
 MIN_BYTES = 200
@@ -57,7 +57,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, group_lim
     rows = with_spans(docs, spans)
     schema = T.StructType([rows.schema["doc"], T.StructField("kept", T.BinaryType()),
                            *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans"))])
-    return rows.mapInArrow(per_batch(cut), schema)
+    return rows.transform(by_batch(cut, schema))
 
 
 def equal_windows(table: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from roadwatch.llm.arrays import PrefixHash, Words, blocks, mix, per_batch, per_row
+from roadwatch.llm.arrays import PrefixHash, Words, blocks, mix, by_batch, per_row
 
 WORD_START = "▁"
 CACHED_WORDS = 1 << 21
@@ -113,4 +113,4 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
                 [batch.column(0).slice(block.first_row, len(block)), pa.array(np.diff(words.offsets)), pa.array(per_row(tokens, words.offsets))],
                 names=["doc_id", "n_words", "n_tokens"])
 
-    return docs.select("doc_id", "text").mapInArrow(per_batch(count), "doc_id long, n_words long, n_tokens long")
+    return docs.select("doc_id", "text").transform(by_batch(count, "doc_id long, n_words long, n_tokens long"))

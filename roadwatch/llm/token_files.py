@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadwatch.llm.arrays import blocks, per_batch
+from roadwatch.llm.arrays import blocks, by_batch
 from roadwatch.llm.bpe import encoder_of_json
 
 MASK_SHIFT = 0xA282EAD8
@@ -78,7 +78,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
                 for doc_id, a, b in zip(names, offsets[:-1], offsets[1:])], pa.binary())], names=["record"])
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(per_batch(encode), "record binary").select(F.col("record").cast("string")).write.text(f"{path}/records"))
+     .transform(by_batch(encode, "record binary")).select(F.col("record").cast("string")).write.text(f"{path}/records"))
     _index(docs.sparkSession, f"{path}/records").write.parquet(f"{path}/index")
 
 
@@ -99,8 +99,8 @@ def _index(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(rows), pa.string()), *columns],
                                              names=["file", "position", "doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return _files(spark, path).mapInArrow(
-        per_batch(read), "file string, position long, doc_id long, start long, n_tokens long, ids_crc32 long")
+    return _files(spark, path).transform(by_batch(
+        read, "file string, position long, doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
@@ -118,4 +118,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
             for _, doc_id, ids in records(content.as_py()):
                 yield pa.RecordBatch.from_arrays([pa.array([doc_id]), pa.array([ids.astype(np.int32)])], names=["doc_id", "ids"])
 
-    return _files(spark, f"{path}/records").mapInArrow(per_batch(read), "doc_id long, ids array<int>")
+    return _files(spark, f"{path}/records").transform(by_batch(read, "doc_id long, ids array<int>"))
