@@ -24,9 +24,14 @@ BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 3
 def shingle_hashes(text: Column, words_each: int = SHINGLE_WORDS) -> Column:
     """The hashes of all runs of ``words_each`` lower-cased words; none for shorter texts, null for null."""
     words = F.array_remove(F.split(F.lower(text), r"[ \t-\r]+"), "")
-    count = F.size(words) - words_each + 1
-    return F.when(count > 0, F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.slice(words, i, words_each)))).otherwise(
-        F.array().cast("array<long>"))
+
+    def hashes(words: Column) -> Column:
+        count = F.size(words) - words_each + 1
+        runs = F.transform(F.sequence(F.lit(1), count), lambda i: F.xxhash64(F.slice(words, i, words_each)))
+        return F.when(count > 0, runs).otherwise(F.array().cast("array<long>"))
+
+    # The outer transform binds the word list once; inside the inner one it would be split again for every run.
+    return F.transform(F.array(words), hashes)[0]
 
 
 def _fingerprints(counts: DataFrame, *names: str) -> DataFrame:
@@ -59,14 +64,15 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -> Dat
     known = items.select("item_id", F.posexplode(shingle_hashes(F.col("text"))).alias("at", "shingle"))
     sizes = known.groupBy("item_id").agg(F.count("at").cast("int").alias("size"))
     lays = known.join(sizes, "item_id").select("shingle", "at", "size").distinct()
-    hashed = docs.select("doc_id", shingle_hashes(F.col("text")).alias("shingles"))
-    places = hashed.select("doc_id", F.posexplode("shingles").alias("place", "shingle"))
+    places = docs.select("doc_id", F.posexplode(shingle_hashes(F.col("text"))).alias("place", "shingle"))
     (places.join(bounded(lays), "shingle").select("doc_id", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start"), "size")
      .distinct().write.parquet(path))
     windows = spark.read.parquet(path)
 
     wanted = windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("windows"))
-    own = (hashed.join(wanted, "doc_id").select("doc_id", "shingles", F.explode("windows").alias("w"))
+    own = (docs.select("doc_id", "text").join(wanted, "doc_id")
+           .select("doc_id", shingle_hashes(F.col("text")).alias("shingles"), "windows")
+           .select("doc_id", "shingles", F.explode("windows").alias("w"))
            .select("doc_id", "w.start", "w.size", F.explode(F.slice("shingles", F.col("w.start") + 1, F.col("w.size"))).alias("shingle"))
            .groupBy("doc_id", "start", "size", "shingle").agg(F.count("*").alias("weight")))
     theirs = known.groupBy("item_id", "shingle").agg(F.count("*").alias("weight"))
