@@ -36,7 +36,8 @@ def components(links: DataFrame) -> DataFrame:
     """
     spark = links.sparkSession
     path = new_run_dir(spark, "components")
-    links = links.toDF("a", "b").filter("a <> b")
+    links.toDF("a", "b").filter("a <> b").write.parquet(f"{path}/links")
+    links = spark.read.schema("a long, b long").parquet(f"{path}/links")
     state, turn = None, 0
     while True:
         _small_star(_large_star(links)).write.parquet(f"{path}/{turn}")

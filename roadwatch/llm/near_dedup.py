@@ -135,7 +135,8 @@ def _links(docs: DataFrame, families: DataFrame, words_each: int, percent: int,
     sizes = families.groupBy("root").agg(F.ceil(F.count("node") / block_rows).alias("n_blocks"))
     members = families.join(sizes, "root").select(F.col("node").alias("doc_id"), "root", "n_blocks")
     own = F.pmod(F.xxhash64("doc_id"), "n_blocks")
-    rows = (docs.select("doc_id", "text").join(members, "doc_id").select("doc_id", "text", "root", "n_blocks")
+    # The members grow with the corpus, so they are never broadcast.
+    rows = (docs.select("doc_id", "text").join(members.hint("merge"), "doc_id").select("doc_id", "text", "root", "n_blocks")
             .transform(by_batch(sets, "doc_id long, root long, n_blocks long, shingles binary"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
             .select(F.xxhash64("root", F.least(own, "other"), F.greatest(own, "other")).alias("family"), "doc_id", "shingles"))
@@ -177,4 +178,4 @@ def similar_groups(values: np.ndarray, sizes: np.ndarray, percent: int) -> np.nd
 def one_of_each(docs: DataFrame, words_each: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """The documents without those that a kept one nearly equals; the smallest doc_id of a group stays."""
     kept = near_duplicates(docs, words_each, percent).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi")
