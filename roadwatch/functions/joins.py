@@ -1,9 +1,7 @@
 """Join helpers that keep broadcasts bounded.
 
-A side is broadcast only when its size is proven: either bounded by
-construction (a top-k result) or counted here against a row limit. Above the
-limit the side is joined by a shuffle, and adaptive execution may still
-switch to a broadcast once it has measured the shuffled side.
+A side is broadcast by hint only when its size is bounded by construction. Every other
+join is left to Spark, which broadcasts a side once its own statistics show it is small.
 """
 
 from __future__ import annotations
@@ -11,19 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check runs a small job that stops reading once ``max_rows + 1`` rows
-    are found, so it stays cheap even when the side turns out to be large.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Broadcast a side whose row count is bounded by construction (e.g. ``limit(k)``)."""

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roadwatch.functions.text import trimmed
+
 PARAMS_TYPE = "map<string,array<string>>"
 
 # Parameter keys read from a task's JSON.
@@ -30,18 +32,18 @@ def first_value(params: Column, key: str) -> Column:
 
 
 def as_date(text: Column) -> Column:
-    t = F.trim(text)
+    t = trimmed(text)
     return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), t.try_cast("date"))
 
 
 def as_int(text: Column) -> Column:
-    t = F.trim(text)
+    t = trimmed(text)
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
 
 
 def as_route(text: Column) -> Column:
     """Comma-separated monitor ids, each trimmed."""
-    return F.transform(F.split(text, ",", -1), lambda part: F.trim(part))
+    return F.transform(F.split(text, ",", -1), lambda part: trimmed(part))
 
 
 def decoded_columns(task_params: Column) -> list[Column]:

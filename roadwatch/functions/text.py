@@ -15,9 +15,14 @@ def pad_left(c: Column, width: int, fill: str = "0") -> Column:
     return F.when(F.length(c) >= width, c).otherwise(F.lpad(c, width, fill))
 
 
+def trimmed(c: Column) -> Column:
+    """Without surrounding white space: spaces, tabs, returns, line and form feeds."""
+    return F.trim(c, F.lit(" \t\n\x0b\f\r"))
+
+
 def blank_to_null(c: Column) -> Column:
     """Trim surrounding white space; an empty result becomes null."""
-    return F.nullif(F.trim(c), F.lit(""))
+    return F.nullif(trimmed(c), F.lit(""))
 
 
 def join_sorted_entries(entries: Column, key: str, value: str, sep: str = "|",

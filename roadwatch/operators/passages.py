@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions import bands, time
-from roadwatch.functions.joins import checked_broadcast
 from roadwatch.functions.text import pad_left
 
 AREA_ID_WIDTH = 2
@@ -42,7 +41,7 @@ def with_area_names(passages: DataFrame, areas: DataFrame) -> DataFrame:
     dim = areas.select(pad_left(F.col("area_id"), AREA_ID_WIDTH).alias("area_key"),
                        "area_name")
     facts = passages.withColumn("area_id", pad_left(F.col("area_id"), AREA_ID_WIDTH))
-    return (facts.join(checked_broadcast(dim), facts["area_id"] == dim["area_key"], "inner")
+    return (facts.join(dim, facts["area_id"] == dim["area_key"], "inner")
             .drop("area_key"))
 
 

@@ -20,8 +20,6 @@ from roadwatch.operators.health import detail_rows
 from roadwatch.operators.passages import passages_in_range
 
 DRAW_BUCKETS = 64
-# Samples of at most this many plates are broadcast into the detail join.
-BROADCAST_SAMPLE_LIMIT = 500_000
 
 
 def _plated(passages: DataFrame, start_date, end_date) -> DataFrame:
@@ -139,16 +137,12 @@ SELECT car_num, hour_date, date_hour FROM c WHERE r <= quota
 """
 
 
-def sampled_passages(passages: DataFrame, sample: DataFrame, start_date, end_date,
-                     n: int) -> DataFrame:
+def sampled_passages(passages: DataFrame, sample: DataFrame, start_date, end_date) -> DataFrame:
     """All passages in range of the sampled plates, each passage once.
 
-    A vehicle drawn in several hours is one plate in the semi join. The
-    plate list has at most ``n`` rows and is broadcast when ``n`` is modest.
+    A vehicle drawn in several hours is one plate in the semi join.
     """
     plates = sample.select("car_num").distinct()
-    if n <= BROADCAST_SAMPLE_LIMIT:
-        plates = bounded_broadcast(plates)
     return _plated(passages, start_date, end_date).join(plates, "car_num", "left_semi")
 
 
@@ -156,7 +150,7 @@ def sampled_vehicle_details(passages: DataFrame, start_date, end_date, n: int, s
                             task_id: int) -> DataFrame:
     """Every passage in range of the sampled vehicles, each passage once, as detail rows."""
     sample = stratified_vehicle_sample(passages, start_date, end_date, n, seed)
-    return detail_rows(sampled_passages(passages, sample, start_date, end_date, n), task_id)
+    return detail_rows(sampled_passages(passages, sample, start_date, end_date), task_id)
 
 
 SAMPLED_VEHICLE_DETAILS_SQL = """
@@ -184,7 +178,7 @@ def sampled_vehicle_tracks(passages: DataFrame, start_date, end_date, n: int, se
                            task_id: int) -> DataFrame:
     """One newest-first track of monitors per sampled vehicle across the range."""
     sample = stratified_vehicle_sample(passages, start_date, end_date, n, seed)
-    return newest_first_tracks(sampled_passages(passages, sample, start_date, end_date, n), task_id)
+    return newest_first_tracks(sampled_passages(passages, sample, start_date, end_date), task_id)
 
 
 SAMPLED_VEHICLE_TRACKS_SQL = """

@@ -8,11 +8,11 @@ edges take their neighbours from a small per-(key, bucket) table (the last
 row, or the first few rows, of each bucket) that is ordered per key with a
 window whose size is the number of buckets, not the number of rows.
 
-Buckets are one hour by default. A key with more than ``hot_rows`` rows gets
-finer buckets sized to hold about ``hot_rows`` rows each, so even a key that
-crowds into one hour is spread over many tasks. Such keys are found with a
-partial count per key; there are at most ``rows / hot_rows`` of them, so
-their list is broadcast.
+Almost every key is one bucket, so the table of bucket edges has about one row
+per key. A key with more than ``hot_rows`` rows gets buckets that hold about
+``hot_rows`` rows each, so it is spread over many tasks. Such keys are found
+with a partial count per key; there are at most ``rows / hot_rows`` of them,
+so their list is broadcast.
 
 All steps are native joins, aggregates and windows; the big side is shuffled
 once on (key, bucket).
@@ -27,7 +27,7 @@ from roadwatch.functions import time
 from roadwatch.functions.joins import bounded_broadcast
 
 DEFAULT_BUCKET_SECONDS = 3600
-# Keys with more rows than this get buckets narrow enough to hold about this many rows.
+# Keys with more rows than this are cut into buckets of about this many rows.
 HOT_KEY_ROWS = 2_000_000
 BUCKET = "_seq_bucket"
 
@@ -38,30 +38,27 @@ def time_bucket(ts: Column, bucket_seconds: int) -> Column:
 
 def with_buckets(df: DataFrame, keys: list[str], time_col: str, bucket_seconds: int,
                  hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
-    """Add the time bucket of each row: ``bucket_seconds`` wide, narrower for hot keys.
+    """Add the time bucket of each row: one for a whole key, several for hot keys.
 
     The helpers below add buckets themselves; bucket once up front to share
     one hot-key pass between several helpers on the same rows.
 
-    A hot key's width is its time span times ``hot_rows / rows`` (at least one
-    second, at most ``bucket_seconds``), so its buckets hold about
-    ``hot_rows`` rows on average. The hot-key list has at most
-    ``rows / hot_rows`` entries and is broadcast.
+    A hot key's width is its time span times ``hot_rows / rows``, at least one
+    second. The hot-key list has at most ``rows / hot_rows`` entries and is
+    broadcast. Without ``hot_rows`` all buckets are ``bucket_seconds`` wide.
     """
     secs = time.epoch_seconds(F.col(time_col))
-    # No key can hold more rows than the whole input; counting stops after
-    # hot_rows + 1 rows, so this check stays cheap on any input size.
-    if hot_rows is None or df.limit(int(hot_rows) + 1).count() <= int(hot_rows):
+    if hot_rows is None:
         return df.withColumn(BUCKET, F.floor(secs / int(bucket_seconds)))
     hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_t0"),
                                  F.max(secs).alias("_t1"))
            .where(F.col("_n") > int(hot_rows))
-           .select(*keys, F.least(F.lit(int(bucket_seconds)), F.greatest(
-               F.lit(1), F.floor((F.col("_t1") - F.col("_t0") + 1) * int(hot_rows) / F.col("_n"))))
+           .select(*keys, "_t0", F.greatest(
+               F.lit(1), F.floor((F.col("_t1") - F.col("_t0") + 1) * int(hot_rows) / F.col("_n")))
                .cast("bigint").alias("_width")))
     widened = df.join(bounded_broadcast(hot), keys, "left")
-    width = F.coalesce(F.col("_width"), F.lit(int(bucket_seconds)))
-    return widened.withColumn(BUCKET, F.floor(secs / width)).drop("_width")
+    bucket = F.coalesce(F.floor((secs - F.col("_t0")) / F.col("_width")), F.lit(0))
+    return widened.withColumn(BUCKET, bucket).drop("_width", "_t0")
 
 
 def _as_list(cols) -> list[str]:

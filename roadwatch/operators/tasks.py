@@ -57,16 +57,6 @@ def load_task_params(tasks: DataFrame, task_id: int) -> TaskParams:
                       r["extract_num"], list(r["road_flow"]) if r["road_flow"] is not None else None)
 
 
-def latest_finished_task(tasks: DataFrame, task_type: str) -> int:
-    """Id of the most recently finished task of a type (by finish time, then id)."""
-    rows = (tasks.where((F.col("task_type") == task_type) & (F.col("task_status") == "finished"))
-            .orderBy(F.col("finish_time").desc_nulls_last(), F.col("task_id").desc())
-            .select("task_id").limit(1).collect())
-    if not rows:
-        raise LookupError(f"no finished task of type {task_type}")
-    return int(rows[0]["task_id"])
-
-
 def watchlist_plates(watch_plates: DataFrame) -> DataFrame:
     """Distinct watch-listed plates, trimmed; empty lines dropped; case kept."""
     return (watch_plates.select(blank_to_null(F.col("car_num")).alias("car_num"))

@@ -127,7 +127,9 @@ def vehicle_trips(passages: DataFrame, start_date, end_date,
     flagged = with_prev.withColumn(
         "_start", F.col("prev_action_time").isNull()
         | (time.seconds_between(F.col("action_time"), F.col("prev_action_time")) > max_gap_seconds))
-    numbered = running_count(flagged, "car_num", ORDER, "_start", "trip_no")
+    # Of equal rows the one that opens the trip comes first, whatever order they arrive in.
+    numbered = running_count(flagged.withColumn("_inside", ~F.col("_start")), "car_num",
+                             [*ORDER, "_inside"], "_start", "trip_no")
     ordered = F.sort_array(F.collect_list(F.struct("action_time", "passage_id", "monitor_id")))
     return numbered.groupBy("car_num", "trip_no").agg(
         F.min("action_time").alias("start_time"), F.max("action_time").alias("end_time"),

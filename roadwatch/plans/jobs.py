@@ -17,6 +17,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 from roadwatch import schemas
 from roadwatch.operators import areas as area_ops
 from roadwatch.operators import health, quality, sampling, speed, tracks
-from roadwatch.operators.tasks import TaskParams, latest_finished_task, load_task_params
+from roadwatch.operators.tasks import TaskParams, load_task_params
 from roadwatch.plans import sinks
 from roadwatch.plans.sinks import ResultStore
 from roadwatch.session import new_run_dir
@@ -74,7 +75,7 @@ def vehicle_sampling_job(tables: Tables, store: ResultStore, task_id: int,
                                                 p.extract_num, seed)
     store.replace(sinks.SAMPLED_VEHICLES, sample, p.task_id)
     stored = store.read(sinks.SAMPLED_VEHICLES, _schema_without_task(sample), p.task_id)
-    rows = sampling.sampled_passages(passages, stored, p.start_date, p.end_date, p.extract_num)
+    rows = sampling.sampled_passages(passages, stored, p.start_date, p.end_date)
     store.replace(sinks.SAMPLED_DETAILS, health.detail_rows(rows, p.task_id).drop("task_id"),
                   p.task_id)
     store.replace(sinks.VEHICLE_TRACKS,
@@ -147,7 +148,7 @@ def run_tasks(tables: Tables, store: ResultStore, statuses: tuple[str, ...] = ("
         try:
             produced = run_task(tables, store, row["task_id"]).count()
             outcomes.append((row["task_id"], row["task_type"], "finished", produced, None))
-        except (ValueError, LookupError) as err:
+        except (ValueError, LookupError, PySparkException) as err:
             outcomes.append((row["task_id"], row["task_type"], "failed", None, str(err)))
     return spark.createDataFrame(outcomes, RUN_SCHEMA)
 
@@ -162,33 +163,33 @@ def dedupe_passages_table(passages: DataFrame, path: str) -> None:
 
 # --- ready-to-run forms over a tables folder ---------------------------------------------
 
-def _job_over_latest(spark: SparkSession, tables_dir: str, task_type: str, label: str) -> DataFrame:
+def _standing_job(spark: SparkSession, tables_dir: str, task_type: str, label: str) -> DataFrame:
     tables = Tables(spark, tables_dir)
     store = ResultStore(spark, new_run_dir(spark, label))
-    return JOBS[task_type](tables, store, latest_finished_task(tables.tasks(), task_type))
+    return JOBS[task_type](tables, store, schemas.STANDING_TASKS[task_type])
 
 
 def run_checkpoint_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Re-run the latest finished monitor-flow task into a fresh result folder."""
-    return _job_over_latest(spark, tables_dir, schemas.TASK_TYPE_MONITOR_FLOW, "checkpoint_flow")
+    """Re-run the standing monitor-flow task into a fresh result folder."""
+    return _standing_job(spark, tables_dir, schemas.TASK_TYPE_MONITOR_FLOW, "checkpoint_flow")
 
 
 def run_vehicle_sampling(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Re-run the latest finished vehicle-sample task into a fresh result folder."""
-    return _job_over_latest(spark, tables_dir, schemas.TASK_TYPE_VEHICLE_SAMPLE, "vehicle_sampling")
+    """Re-run the standing vehicle-sample task into a fresh result folder."""
+    return _standing_job(spark, tables_dir, schemas.TASK_TYPE_VEHICLE_SAMPLE, "vehicle_sampling")
 
 
 def run_area_ranking(spark: SparkSession, tables_dir: str, areas: DataFrame | None = None) -> DataFrame:
-    """Re-run the latest finished area task, optionally with a given area dimension."""
+    """Re-run the standing area task, optionally with a given area dimension."""
     tables = Tables(spark, tables_dir)
     store = ResultStore(spark, new_run_dir(spark, "area_ranking"))
-    task_id = latest_finished_task(tables.tasks(), schemas.TASK_TYPE_AREA_TOP_ROADS)
+    task_id = schemas.STANDING_TASKS[schemas.TASK_TYPE_AREA_TOP_ROADS]
     return area_ranking_job(tables, store, task_id, areas)
 
 
 def run_route_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Re-run the latest finished route task into a fresh result folder."""
-    return _job_over_latest(spark, tables_dir, schemas.TASK_TYPE_ROUTE_CONVERSION, "route_conversion")
+    """Re-run the standing route task into a fresh result folder."""
+    return _standing_job(spark, tables_dir, schemas.TASK_TYPE_ROUTE_CONVERSION, "route_conversion")
 
 
 def run_new_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:

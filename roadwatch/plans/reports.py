@@ -2,8 +2,8 @@
 
 Each report takes ``(spark, tables_dir)`` and returns a DataFrame. Its
 parameters (date range, top-n, sample size, route) come from a stored task:
-the one named by ``task_id``, or by default the most recently finished task
-of the matching job type, which is how the batch jobs are configured. Fixed
+the one named by ``task_id``, or by default the standing task of the matching
+job type, so that a task that finishes later changes no report. Fixed
 constants (ranks kept, window sizes, the sampling seed) are the keyword
 defaults of the operators.
 """
@@ -32,26 +32,9 @@ from roadwatch.sources import Tables
 DEFAULT_SEED = 42
 
 
-def latest_task_params(tables: Tables, task_type: str) -> TaskParams:
-    """Decoded parameters of the most recently finished task of ``task_type``."""
-    picked = (tables.tasks()
-              .where((F.col("task_type") == task_type) & (F.col("task_status") == "finished"))
-              .orderBy(F.col("finish_time").desc_nulls_last(), F.col("task_id").desc()).limit(1))
-    got = task_ops.task_parameters(picked).collect()
-    if not got:
-        raise LookupError(f"no finished task of type {task_type}")
-    r = got[0]
-    return TaskParams(r["task_id"], r["task_type"], r["start_date"], r["end_date"], r["top_num"],
-                      r["extract_num"], list(r["road_flow"]) if r["road_flow"] is not None else None)
-
-
 def _task(tables: Tables, task_type: str, task_id: int | None, *needed: str) -> TaskParams:
-    """The given stored task's parameters, or those of the latest finished task of the type."""
-    if task_id is None:
-        params = latest_task_params(tables, task_type)
-    else:
-        params = task_ops.load_task_params(tables.tasks(), task_id)
-    return params.require(*needed)
+    """The parameters of the given stored task, or of the standing task of the type."""
+    return task_ops.load_task_params(tables.tasks(), task_id or schemas.STANDING_TASKS[task_type]).require(*needed)
 
 
 def _flow_task(tables: Tables, task_id: int | None = None) -> TaskParams:

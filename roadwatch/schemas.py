@@ -62,3 +62,11 @@ TASK_TYPE_MONITOR_FLOW = "monitor_flow"
 TASK_TYPE_VEHICLE_SAMPLE = "vehicle_sample"
 TASK_TYPE_AREA_TOP_ROADS = "area_top_roads"
 TASK_TYPE_ROUTE_CONVERSION = "route_conversion"
+
+# The stored task of each type that reports and re-runs use unless another is named.
+STANDING_TASKS = {
+    TASK_TYPE_MONITOR_FLOW: 1017,
+    TASK_TYPE_VEHICLE_SAMPLE: 1018,
+    TASK_TYPE_AREA_TOP_ROADS: 1019,
+    TASK_TYPE_ROUTE_CONVERSION: 1020,
+}

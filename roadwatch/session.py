@@ -1,8 +1,8 @@
 """Session construction and the shared work folder.
 
 Jobs that cut lineage or land intermediate tables write under the folder the
-cluster names in ``spark.checkpoint.dir``. It is read from the session, never
-invented here: a folder on one machine is not visible to executors elsewhere.
+cluster names in ``spark.checkpoint.dir``: a folder on one machine is not visible
+to executors elsewhere. Only in local mode, where there is one machine, may it be unset.
 """
 
 from __future__ import annotations

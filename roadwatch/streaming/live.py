@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadwatch.functions.joins import checked_broadcast
 from roadwatch.operators.feed import FEED_KEY, NORMALIZED_COLUMNS, REJECT_COLUMNS, accepted, \
     classify_feed, rejected
 from roadwatch.operators.flow import HLL_LG_K
@@ -115,11 +114,14 @@ def distinct_vehicle_windows(passages: DataFrame, length: str = "10 minutes",
                     F.hll_sketch_estimate("sketch").cast("double").alias("approx_vehicles")))
 
 
-def reject_counts(feed: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Rejected records per arrival hour and reason."""
+def reject_counts(feed: DataFrame) -> DataFrame:
+    """Rejected records per arrival hour and reason, however late a record comes in.
+
+    State is one row per hour and reason, so no watermark is needed to bound it.
+    """
     bad = rejected(classify_feed(feed))
     w = F.window("ingest_time", "1 hour")
-    return (bad.withWatermark("ingest_time", lateness).groupBy(w.alias("w"), "reason")
+    return (bad.groupBy(w.alias("w"), "reason")
             .agg(F.count(F.lit(1)).alias("rejected"))
             .select(F.col("w.start").alias("ingest_hour"), "reason", "rejected"))
 
@@ -201,7 +203,7 @@ def watchlist_alert_writer(watch_list_path: str, alerts_path: str):
         spark = batch.sparkSession
         plates = watchlist_plates(read_watch_plates(spark, watch_list_path))
         passages = accepted(classify_feed(batch))
-        alerts = passages.join(checked_broadcast(plates), "car_num", "left_semi").select(
+        alerts = passages.join(plates, "car_num", "left_semi").select(
             *ALERT_COLUMNS)
         sinks.write_batch(alerts, batch_id, alerts_path)
     return write

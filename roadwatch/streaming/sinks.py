@@ -2,8 +2,8 @@
 
 A micro-batch that fails is run again with the same batch id and the same
 input. Every writer here is therefore idempotent per batch id: a batch's
-rows go to their own ``_batch_id`` partition, written with dynamic partition
-overwrite, so a retry replaces its earlier attempt instead of adding to it.
+rows go to their own ``_batch_id`` folder, which a retry replaces as a whole,
+also when it yields no rows.
 
 Aggregations run in update mode write only the keys that changed in each
 batch; :func:`read_latest` folds that change log into the current result by
@@ -21,9 +21,8 @@ BATCH_COL = "_batch_id"
 
 def write_batch(batch: DataFrame, batch_id: int, path: str, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch under its own batch partition, replacing any earlier attempt."""
-    (batch.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COL, *(partition_by or [])).parquet(path))
+    (batch.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*(partition_by or [])).parquet(f"{path}/{BATCH_COL}={int(batch_id)}"))
 
 
 def change_log_writer(path: str):
