@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.arrays import Block, PrefixHash, Words, blocks, by_batch, per_row
+from roadwatch.llm.arrays import Block, Words, blocks, by_batch, per_row
 
 #: Fitting reads at most this many labelled documents.
 TRAINING_DOCUMENTS = 3000
