@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions import time
 from roadwatch.functions.joins import bounded_broadcast
+from roadwatch.functions.text import pad_left
 from roadwatch.operators.passages import passages_in_range
 from roadwatch.operators.sequences import (
     DEFAULT_BUCKET_SECONDS,
@@ -117,21 +118,25 @@ FROM t WHERE from_monitor IS NOT NULL AND from_monitor <> to_monitor AND gap <=
 """
 
 
-def vehicle_trips(passages: DataFrame, start_date, end_date,
-                  max_gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
-    """Split each plate's passages into trips at gaps longer than ``max_gap_seconds``."""
+def trip_passages(passages: DataFrame, start_date, end_date, max_gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
+    """Each plate's passages with ``trip_no``: a new trip begins after a gap longer than ``max_gap_seconds``."""
     kept = with_buckets(plated_passages(passages, start_date, end_date)
-                        .select("car_num", "passage_id", "action_time", "monitor_id"),
+                        .select("car_num", "passage_id", "action_time", "monitor_id", "area_id"),
                         ["car_num"], "action_time", DEFAULT_BUCKET_SECONDS)
     with_prev = with_previous(kept, "car_num", ORDER, ["action_time"])
     flagged = with_prev.withColumn(
         "_start", F.col("prev_action_time").isNull()
         | (time.seconds_between(F.col("action_time"), F.col("prev_action_time")) > max_gap_seconds))
     # Of equal rows the one that opens the trip comes first, whatever order they arrive in.
-    numbered = running_count(flagged.withColumn("_inside", ~F.col("_start")), "car_num",
-                             [*ORDER, "_inside"], "_start", "trip_no")
+    return running_count(flagged.withColumn("_inside", ~F.col("_start")), "car_num",
+                         [*ORDER, "_inside"], "_start", "trip_no")
+
+
+def vehicle_trips(passages: DataFrame, start_date, end_date,
+                  max_gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
+    """Split each plate's passages into trips at gaps longer than ``max_gap_seconds``."""
     ordered = F.sort_array(F.collect_list(F.struct("action_time", "passage_id", "monitor_id")))
-    return numbered.groupBy("car_num", "trip_no").agg(
+    return trip_passages(passages, start_date, end_date, max_gap_seconds).groupBy("car_num", "trip_no").agg(
         F.min("action_time").alias("start_time"), F.max("action_time").alias("end_time"),
         F.transform(ordered, lambda e: e["monitor_id"]).alias("monitors")).select(
         "car_num", "trip_no", "start_time", "end_time", F.size("monitors").alias("passage_count"),
@@ -150,6 +155,41 @@ FROM f GROUP BY car_num, trip_no
 """
 
 
+def area_trip_matrix(passages: DataFrame, start_date, end_date, max_gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
+    """Trips from each area to each other by UTC hour of departure, with their vehicles and mean duration.
+
+    A trip leads from the area of its first passage to that of its last. Trips that touch only
+    one monitor are left out; an unknown area (null) counts as an area of its own.
+    """
+    row = F.struct("action_time", "passage_id", F.col("area_id").alias("area"))
+    trips = trip_passages(passages, start_date, end_date, max_gap_seconds).groupBy("car_num", "trip_no").agg(
+        F.min(row).alias("first"), F.max(row).alias("last"),
+        (F.min("monitor_id") != F.max("monitor_id")).alias("moved")).where("moved")
+    micros = F.unix_micros("last.action_time") - F.unix_micros("first.action_time")
+    return trips.groupBy(
+        time.utc_hour(F.col("first.action_time")).alias("start_hour"), pad_left(F.col("first.area"), 2).alias("from_area"),
+        pad_left(F.col("last.area"), 2).alias("to_area")).agg(
+        F.count(F.lit(1)).alias("trip_count"), F.count_distinct("car_num").alias("vehicle_count"),
+        F.avg(micros / 1_000_000).alias("avg_seconds"))
+
+
+AREA_TRIP_MATRIX_SQL = """
+WITH g AS (SELECT *, lag(action_time) OVER (PARTITION BY car_num ORDER BY action_time, passage_id) AS prev
+           FROM passages WHERE date BETWEEN DATE '{start}' AND DATE '{end}' AND car_num IS NOT NULL),
+f AS (SELECT *, CASE WHEN length(area_id) < 2 THEN lpad(area_id, 2, '0') ELSE area_id END AS area,
+             sum(CASE WHEN prev IS NULL OR epoch(action_time) - epoch(prev) > 1800 THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY car_num ORDER BY action_time, passage_id
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS trip_no FROM g),
+t AS (SELECT car_num, min(action_time) AS first_time, max(action_time) AS last_time,
+             list(area ORDER BY action_time, passage_id) AS areas
+      FROM f GROUP BY car_num, trip_no HAVING count(DISTINCT monitor_id) > 1)
+SELECT CAST(floor(epoch(first_time) / 3600) % 24 AS INTEGER) AS start_hour, areas[1] AS from_area, areas[-1] AS to_area,
+       count(*) AS trip_count, count(DISTINCT car_num) AS vehicle_count,
+       avg(epoch(last_time) - epoch(first_time)) AS avg_seconds
+FROM t GROUP BY 1, 2, 3
+"""
+
+
 def route_hits(kept: DataFrame, keys: list[str], route: list[str]) -> DataFrame:
     """Per key and step i: occurrences of the route's first i monitors as consecutive passages.
 

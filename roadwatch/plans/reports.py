@@ -25,6 +25,7 @@ from roadwatch.operators import (
     speed,
     tasks as task_ops,
     tracks,
+    vehicles,
 )
 from roadwatch.operators.tasks import TaskParams
 from roadwatch.sources import Tables
@@ -537,6 +538,22 @@ def frequent_vehicles(spark: SparkSession, tables_dir: str,
     return flow.frequent_vehicles(t.passages(), p.start_date, p.end_date)
 
 
+def cloned_plates(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
+    """Plates photographed at two different monitors almost at once: two vehicles may carry them."""
+    t = Tables(spark, tables_dir)
+    p = _route_task(t, task_id)
+    return vehicles.cloned_plates(t.passages(), p.start_date, p.end_date)
+
+
+def area_trip_matrix(spark: SparkSession, tables_dir: str,
+        task_id: int | None = None) -> DataFrame:
+    """How many trips lead from each area to each other area, by hour of departure."""
+    t = Tables(spark, tables_dir)
+    p = _route_task(t, task_id)
+    return tracks.area_trip_matrix(t.passages(), p.start_date, p.end_date)
+
+
 # --- tables as a whole ------------------------------------------------------------------
 
 def passage_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -566,6 +583,12 @@ def watchlist_plates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return task_ops.watchlist_plates(Tables(spark, tables_dir).watch_plates())
 
 
+def watchlist_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every listed plate, how often it was photographed and where it was last seen."""
+    t = Tables(spark, tables_dir)
+    return vehicles.watchlist_sightings(t.passages(), t.watch_plates())
+
+
 def normalize_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted feed rows as typed passages; replays and retries stay."""
     return feed.normalize_feed_records(Tables(spark, tables_dir).feed())

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from roadwatch.operators import areas, feed, flow, health, passages, quality, sampling, speed, tasks, tracks
+from roadwatch.operators import areas, feed, flow, health, passages, quality, sampling, speed, tasks, tracks, vehicles
 from roadwatch.streaming import live
 
 
@@ -110,6 +110,10 @@ def report_sql(p: ReportParams) -> dict[str, str]:
         "monitor_transitions": tracks.MONITOR_TRANSITIONS_SQL.format(**rng),
         "monitor_travel_times": tracks.MONITOR_TRAVEL_TIMES_SQL.format(**rng),
         "vehicle_trips": tracks.VEHICLE_TRIPS_SQL.format(**rng),
+        "area_trip_matrix": tracks.AREA_TRIP_MATRIX_SQL.format(**rng),
+        "cloned_plates": vehicles.CLONED_PLATES_SQL.format(**rng, seconds=vehicles.CLONE_SECONDS),
+        "watchlist_sightings": vehicles.WATCHLIST_SIGHTINGS_SQL.format(watchlist_plates=tasks.WATCHLIST_PLATES_SQL),
+        "vehicle_history_job": vehicles.VEHICLE_HISTORY_SQL,
         "passage_quality_report": quality.PASSAGE_QUALITY_REPORT_SQL,
         "late_passages": quality.LATE_PASSAGES_SQL,
         "watchlist_plates": tasks.WATCHLIST_PLATES_SQL,

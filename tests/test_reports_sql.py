@@ -11,7 +11,7 @@ import json
 import pytest
 
 from compare import diff, duckdb_connection
-from roadwatch.plans import jobs, reports
+from roadwatch.plans import history, jobs, reports
 from roadwatch.plans.sql_equivalents import ReportParams, report_sql
 from roadwatch.streaming import replays
 
@@ -21,6 +21,7 @@ JOB_RUNS = {
     "area_ranking_job": jobs.run_area_ranking,
     "route_conversion_job": jobs.run_route_conversion,
     "dedupe_passages": jobs.dedupe_passages,
+    "vehicle_history_job": history.run_vehicle_history,
 }
 
 
