@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from roadwatch.operators import areas, feed, flow, health, passages, quality, sampling, speed, tasks, tracks, vehicles
-from roadwatch.streaming import live
+from roadwatch.streaming import live, system
 
 
 @dataclass(frozen=True)
@@ -138,6 +138,7 @@ def report_sql(p: ReportParams) -> dict[str, str]:
         "stream_feed_dedup": live.FEED_DEDUP_SQL,
         "stream_watchlist": alerts,
         "live_watchlist_job": alerts,
+        "live_roads_job": system.FEED_ACCOUNTS_SQL.format(classified=classified, watchlist_plates=tasks.WATCHLIST_PLATES_SQL),
         "dedupe_passages": quality.DEDUPE_PASSAGES_SQL,
         "checkpoint_flow_job": f"SELECT CAST({p.flow_task_id} AS BIGINT) AS task_id, * FROM ("
                                + out["network_health"] + ")",

@@ -48,8 +48,9 @@ LIVE = Trigger()
 CATCH_UP = Trigger(interval=None, available_now=True)
 
 
-def _run(stream: DataFrame, checkpoint: str, trigger: Trigger, output_mode: str,
-         batch_writer, name: str | None = None) -> StreamingQuery:
+def run_batches(stream: DataFrame, checkpoint: str, trigger: Trigger, output_mode: str,
+                batch_writer, name: str | None = None) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``batch_writer``."""
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint).foreachBatch(batch_writer))
     if name:
@@ -168,27 +169,27 @@ def start_parse(feed: DataFrame, paths: Paths, trigger: Trigger = LIVE) -> Strea
                               paths.out("quarantine"))
         finally:
             classified.unpersist()
-    return _run(feed, paths.checkpoint("parse"), trigger, "append", write, None)
+    return run_batches(feed, paths.checkpoint("parse"), trigger, "append", write, None)
 
 
 def start_aggregate(result: DataFrame, paths: Paths, name: str,
                     trigger: Trigger = LIVE) -> StreamingQuery:
     """Run a streaming aggregation in update mode into the change log ``name``."""
-    return _run(result, paths.checkpoint(name), trigger, "update",
+    return run_batches(result, paths.checkpoint(name), trigger, "update",
                 sinks.change_log_writer(paths.out(name)))
 
 
 def start_append(result: DataFrame, paths: Paths, name: str,
                  trigger: Trigger = LIVE) -> StreamingQuery:
     """Run a stateless stream, writing each batch's rows under its batch id into ``name``."""
-    return _run(result, paths.checkpoint(name), trigger, "append",
+    return run_batches(result, paths.checkpoint(name), trigger, "append",
                 sinks.change_log_writer(paths.out(name)))
 
 
 def start_quarantine(feed: DataFrame, paths: Paths, trigger: Trigger = LIVE) -> StreamingQuery:
     """Write rejected records with their reason, per batch."""
     bad = rejected(classify_feed(feed)).select(*REJECT_COLUMNS)
-    return _run(bad, paths.checkpoint("quarantine"), trigger, "append",
+    return run_batches(bad, paths.checkpoint("quarantine"), trigger, "append",
                 sinks.change_log_writer(paths.out("quarantine")))
 
 
@@ -234,7 +235,7 @@ def start_console(result: DataFrame, output_mode: str = "update", trigger: Trigg
 
 def start_watchlist(feed: DataFrame, watch_list_path: str, paths: Paths,
                     trigger: Trigger = LIVE) -> StreamingQuery:
-    return _run(feed, paths.checkpoint("alerts"), trigger, "append",
+    return run_batches(feed, paths.checkpoint("alerts"), trigger, "append",
                 watchlist_alert_writer(watch_list_path, paths.out("alerts")))
 
 
@@ -288,7 +289,7 @@ def start_feed_ingest(feed: DataFrame, paths: Paths, trigger: Trigger = LIVE) ->
 
     def write(batch: DataFrame, batch_id: int) -> None:
         land_feed(batch, landed, quarantine)
-    return _run(feed, paths.checkpoint("ingest"), trigger, "append", write)
+    return run_batches(feed, paths.checkpoint("ingest"), trigger, "append", write)
 
 
 # The stream results over a whole stored feed, restated in SQL over the classified feed.

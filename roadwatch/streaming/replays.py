@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadwatch.operators.feed import NORMALIZED_COLUMNS
 from roadwatch.session import new_run_dir
 from roadwatch.sources.tables import table_path
-from roadwatch.streaming import live, sinks
+from roadwatch.streaming import live, sinks, system
 from roadwatch.streaming.source import stored_feed_stream
 
 
@@ -95,6 +95,14 @@ def live_speed_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_latest(spark, paths.out("windows"), windows.schema, ["window_start", "monitor_id"])
 
 
+def live_roads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole live system over the stored feed: records, rejects and alerts per topic and partition."""
+    paths = _paths(spark, "roads")
+    feed = stored_feed_stream(spark, tables_dir)
+    live.await_end(*system.start_system(feed, table_path(tables_dir, "watch_plates"), paths, live.CATCH_UP))
+    return system.feed_accounts(spark, paths)
+
+
 def feed_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed, date-partitioned passage table: one row per feed key."""
     paths = _paths(spark, "ingest")
