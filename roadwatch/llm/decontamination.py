@@ -70,7 +70,8 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -> Dat
     windows = spark.read.parquet(path)
 
     wanted = windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("windows"))
-    own = (docs.select("doc_id", "text").join(wanted, "doc_id")
+    # Documents with windows grow with the corpus, so they are never broadcast.
+    own = (docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id")
            .select("doc_id", shingle_hashes(F.col("text")).alias("shingles"), "windows")
            .select("doc_id", "shingles", F.explode("windows").alias("w"))
            .select("doc_id", "w.start", "w.size", F.explode(F.slice("shingles", F.col("w.start") + 1, F.col("w.size"))).alias("shingle"))
@@ -102,4 +103,4 @@ def bounded(lays: DataFrame) -> DataFrame:
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
-    return docs.join(find_items(docs, items).select("doc_id").distinct(), "doc_id", "left_anti")
+    return docs.join(find_items(docs, items).select("doc_id").distinct().hint("merge"), "doc_id", "left_anti")
