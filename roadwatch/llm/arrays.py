@@ -1,7 +1,7 @@
 """Texts as numpy arrays: words, prefix hashes and sliding minima over blocks of rows.
 
 Everything here runs inside Spark tasks on one Arrow batch at a time. A batch is
-cut into blocks of a few megabytes, so memory does not depend on batch or table size.
+cut into blocks of some hundred kilobytes, so memory does not depend on batch or table size.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 BATCH_BYTES = 8 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -159,6 +159,8 @@ def by_batch(function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], sch
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from function(batch)
+        # Workers stay alive for later tasks; what Arrow has set aside would count against them until then.
+        pa.default_memory_pool().release_unused()
 
     def transform(frame: DataFrame) -> DataFrame:
         frame.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))

@@ -22,6 +22,8 @@ from roadwatch.llm.arrays import Block, PrefixHash, blocks, mix, by_batch, sprea
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
 CACHED_PIECES = 1 << 20
+#: Each block looks its distinct pieces up once, so larger blocks pay here.
+ENCODED_BYTES = 1 << 20
 
 
 @lru_cache(1)
@@ -171,7 +173,7 @@ def encode(docs: DataFrame, ranks_path: str, with_offsets: bool = False) -> Data
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of_ranks(ranks)
-        for block in blocks(batch.column(1)):
+        for block in blocks(batch.column(1), ENCODED_BYTES):
             ids, offsets = encoder.encode(block)
             columns = [batch.column(0).slice(block.first_row, len(block)), pa.array(np.diff(offsets)), packed(ids, offsets)]
             if with_offsets:

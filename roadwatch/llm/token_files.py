@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch.llm.arrays import blocks, by_batch
-from roadwatch.llm.bpe import encoder_of_json
+from roadwatch.llm.bpe import ENCODED_BYTES, encoder_of_json
 
 MASK_SHIFT = 0xA282EAD8
 
@@ -68,7 +68,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
         encoder = encoder_of_json(tokenizer)
         dtype = np.uint16 if max(encoder.size, end_id + 1) <= 1 << 16 else np.uint32
         end = np.array([end_id], dtype=dtype).tobytes()
-        for block in blocks(batch.column(1)):
+        for block in blocks(batch.column(1), ENCODED_BYTES):
             ids, offsets = encoder.encode(block)
             raw, offsets = ids.astype(dtype).tobytes(), offsets.tolist()
             size = np.dtype(dtype).itemsize
