@@ -9,12 +9,16 @@ Run a stored task from the command line::
 
     python -m roadwatch.plans.jobs --tables /data/tables --results /data/results --task-id 1017
 
+With ``--database jdbc:...`` the tasks and areas are read from a database and the results
+are stored there too.
+
 (on a cluster, ship the package with ``spark-submit --py-files`` and call ``main``).
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 from collections.abc import Callable
 
 from pyspark.errors import PySparkException
@@ -27,11 +31,12 @@ from roadwatch.operators import areas as area_ops
 from roadwatch.operators import health, quality, sampling, speed, tracks
 from roadwatch.operators.tasks import TaskParams, load_task_params
 from roadwatch.plans import sinks
-from roadwatch.plans.sinks import ResultStore
+from roadwatch.plans.sinks import DatabaseStore, ResultStore
 from roadwatch.session import new_run_dir
-from roadwatch.sources import Tables
+from roadwatch.sources import Database, Tables
 
 DEFAULT_SEED = 42
+Store = ResultStore | DatabaseStore
 
 
 def _schema_without_task(df: DataFrame) -> T.StructType:
@@ -39,7 +44,7 @@ def _schema_without_task(df: DataFrame) -> T.StructType:
                         [T.StructField("task_id", T.LongType())])
 
 
-def checkpoint_flow_job(tables: Tables, store: ResultStore, task_id: int) -> DataFrame:
+def checkpoint_flow_job(tables: Tables, store: Store, task_id: int) -> DataFrame:
     """Monitor health, the busiest monitors with their passages, and the fastest passages.
 
     Writes ``monitor_state``, ``topn_monitor_car_count``,
@@ -62,7 +67,7 @@ def checkpoint_flow_job(tables: Tables, store: ResultStore, task_id: int) -> Dat
     return store.read(sinks.MONITOR_STATE, _schema_without_task(state), p.task_id)
 
 
-def vehicle_sampling_job(tables: Tables, store: ResultStore, task_id: int,
+def vehicle_sampling_job(tables: Tables, store: Store, task_id: int,
                          seed: int = DEFAULT_SEED) -> DataFrame:
     """Draw the hour-stratified sample, then store it, its vehicles' passages and tracks.
 
@@ -83,7 +88,7 @@ def vehicle_sampling_job(tables: Tables, store: ResultStore, task_id: int,
     return stored.select("task_id", "car_num", "hour_date", "date_hour")
 
 
-def area_ranking_job(tables: Tables, store: ResultStore, task_id: int,
+def area_ranking_job(tables: Tables, store: Store, task_id: int,
                      areas: DataFrame | None = None, k: int = 3) -> DataFrame:
     """The ``k`` busiest roads of each area with grades and per-monitor breakdown.
 
@@ -101,7 +106,7 @@ def area_ranking_job(tables: Tables, store: ResultStore, task_id: int,
     return stored
 
 
-def route_conversion_job(tables: Tables, store: ResultStore, task_id: int) -> DataFrame:
+def route_conversion_job(tables: Tables, store: Store, task_id: int) -> DataFrame:
     """Per-vehicle route matches and the step-by-step conversion of the task's route."""
     p = load_task_params(tables.tasks(), task_id).require("start_date", "end_date", "road_flow")
     if not [m for m in p.road_flow if m]:
@@ -122,7 +127,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def run_task(tables: Tables, store: ResultStore, task_id: int) -> DataFrame:
+def run_task(tables: Tables, store: Store, task_id: int) -> DataFrame:
     """Run the job named by the stored task's type with that task's parameters."""
     p: TaskParams = load_task_params(tables.tasks(), task_id)
     job = JOBS.get(p.task_type or "")
@@ -134,7 +139,7 @@ def run_task(tables: Tables, store: ResultStore, task_id: int) -> DataFrame:
 RUN_SCHEMA = "task_id bigint, task_type string, outcome string, result_rows bigint, error string"
 
 
-def run_tasks(tables: Tables, store: ResultStore, statuses: tuple[str, ...] = ("new",)) -> DataFrame:
+def run_tasks(tables: Tables, store: Store, statuses: tuple[str, ...] = ("new",)) -> DataFrame:
     """Run every stored task with one of ``statuses``; one outcome row per task.
 
     A task that fails (missing or unreadable parameters) is reported with its
@@ -207,12 +212,21 @@ def dedupe_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run a stored traffic analytics task.")
     parser.add_argument("--tables", required=True, help="folder of the stored tables")
-    parser.add_argument("--results", required=True, help="folder of the result tables")
+    parser.add_argument("--results", help="folder of the result tables; default: the database")
+    parser.add_argument("--database", help="JDBC URL of the database with the tables tasks and areas")
+    parser.add_argument("--database-properties", help="JSON file with the driver class, user and password")
     parser.add_argument("--task-id", type=int, help="task to run; default: every new task")
     args = parser.parse_args(argv)
+    if not (args.results or args.database):
+        parser.error("name a folder for the results, or a database")
+    properties = {}
+    if args.database_properties:
+        with open(args.database_properties, encoding="utf-8") as file:
+            properties = json.load(file)
     spark = SparkSession.builder.appName("roadwatch-task").getOrCreate()
-    tables = Tables(spark, args.tables)
-    store = ResultStore(spark, args.results)
+    database = Database(args.database, properties) if args.database else None
+    tables = Tables(spark, args.tables, database)
+    store = ResultStore(spark, args.results) if args.results else DatabaseStore(spark, database)
     if args.task_id is None:
         run_tasks(tables, store).show(truncate=False)
     else:

@@ -8,6 +8,8 @@ partitions, on plain files it skips row groups by their statistics.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,12 +81,25 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.PASSAGE_FEED).parquet(path)
 
 
+@dataclass(frozen=True)
+class Database:
+    """A database reached over JDBC; ``properties`` hold the driver class, user and password."""
+
+    url: str
+    properties: dict[str, str] = field(default_factory=dict)
+
+
 class Tables:
-    """Lazy access to a folder of stored tables by name."""
+    """Lazy access to a folder of stored tables by name.
+
+    With a ``database`` the stored tasks and the areas come from its tables ``tasks`` and
+    ``areas``; the large tables are always files.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, database: Database | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.database = database
 
     def path(self, name: str) -> str:
         return table_path(self.tables_dir, name)
@@ -96,9 +111,13 @@ class Tables:
         return read_monitor_cameras(self.spark, self.path("monitor_cameras"))
 
     def areas(self) -> DataFrame:
+        if self.database:
+            return read_areas_jdbc(self.spark, self.database.url, "areas", self.database.properties)
         return read_areas(self.spark, self.path("areas"))
 
     def tasks(self) -> DataFrame:
+        if self.database:
+            return read_tasks_jdbc(self.spark, self.database.url, "tasks", self.database.properties)
         return read_tasks(self.spark, self.path("tasks"))
 
     def watch_plates(self) -> DataFrame:
