@@ -5,7 +5,8 @@ windows that lie next to each other and share the same smallest gram hash form a
 *stretch*. Equal windows have equal smallest grams, so copies can only be found among
 stretches with the same gram; everything else never leaves its first, narrow shuffle.
 
-1. Each text yields a row per stretch: gram, hash of the stretch, place, number of windows.
+1. Each text yields a row per stretch: gram, hash of the stretch, place, number of windows,
+   and whether the gram stands in it twice, as it must if two of its own windows are equal.
 2. Stretches that are equal as a whole are settled by their hashes alone.
 3. Different stretches around one gram are compared window by window: the units of one
    stretch of each kind are fetched and a ``resolve`` function finds the equal windows
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from roadwatch.llm.arrays import BYTE_VALUES, Block, PrefixHash, Words, blocks, mix, by_batch, sliding_min, spread, whole_groups
 from roadwatch.session import new_run_dir
 
-STRETCH_SCHEMA = "gram long, body long, doc_id long, start int, windows int"
+STRETCH_SCHEMA = "gram long, body long, doc_id long, start int, windows int, loops boolean"
 BODY_SCHEMA = "gram long, doc_id long, start int, windows int, copied boolean, units binary"
 SPAN_SCHEMA = "doc_id long, low int, high int"
 
@@ -70,14 +71,15 @@ def repeated_spans(docs: DataFrame, units: Units, window: int, gram: int, resolv
 
 
 def _stretches(docs: DataFrame, units: Units, window: int, gram: int, spare_first: bool) -> DataFrame:
-    """Stretches whose gram occurs again: ``copied`` if an equal stretch counts as its other occurrence,
+    """Stretches whose gram occurs again, in another one or inside: ``copied`` if an equal stretch counts as its other occurrence,
     ``differs`` for one of each kind where ``kinds`` different stretches share the gram."""
     def stretches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ids = batch.column(0)
         for block in blocks(batch.column(1)):
             values, _, offsets = units.read(block)
             prefix = PrefixHash(values)
-            least = sliding_min(mix(prefix.grams(gram)), window - gram + 1)
+            grams = mix(prefix.grams(gram))
+            least = sliding_min(grams, window - gram + 1)
             rows = np.flatnonzero(np.diff(offsets) >= window)
             if not len(rows):
                 continue
@@ -93,17 +95,17 @@ def _stretches(docs: DataFrame, units: Units, window: int, gram: int, spare_firs
             yield pa.RecordBatch.from_arrays([
                 pa.array(least[at].view(np.int64)), pa.array(prefix.of(at, count + (window - 1)).view(np.int64)),
                 ids.take(pa.array(rows[row] + block.first_row)), pa.array((at - first[row]).astype(np.int32)),
-                pa.array(count.astype(np.int32))], names=["gram", "body", "doc_id", "start", "windows"])
+                pa.array(count.astype(np.int32)), pa.array(_loops(grams, least, at, count, window - gram + 1))],
+                names=["gram", "body", "doc_id", "start", "windows", "loops"])
 
     same_gram = Window.partitionBy("gram").orderBy("body", "doc_id", "start")
     group = same_gram.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    long = F.col("windows") > window - gram + 1
     found = (docs.filter("text is not null").select("doc_id", "text").transform(by_batch(stretches, STRETCH_SCHEMA))
              .withColumn("before", F.lag("body").over(same_gram)).withColumn("after", F.lead("body").over(same_gram))
-             .filter(F.col("before").isNotNull() | F.col("after").isNotNull() | long)
+             .filter(F.col("before").isNotNull() | F.col("after").isNotNull() | F.col("loops"))
              .withColumn("first", ~F.col("before").eqNullSafe(F.col("body")))
              .withColumn("kinds", F.sum(F.col("first").cast("int")).over(group))
-             .withColumn("loops", F.max(long).over(group))
+             .withColumn("loops", F.max("loops").over(group))
              .select("gram", "doc_id", "start", "windows", "kinds",
                      (~F.col("first") if spare_first else ~F.col("first") | F.col("after").eqNullSafe(F.col("body"))).alias("copied"),
                      (F.col("first") & ((F.col("kinds") > 1) | F.col("loops"))).alias("differs"))
@@ -113,6 +115,17 @@ def _stretches(docs: DataFrame, units: Units, window: int, gram: int, spare_firs
     return docs.sparkSession.read.parquet(path)
 
 
+def _loops(grams: np.ndarray, least: np.ndarray, at: np.ndarray, count: np.ndarray, width: int) -> np.ndarray:
+    """Whether the smallest gram of each stretch, ``count`` windows of ``width`` grams from ``at`` on, stands in it twice."""
+    # A gram is the smallest of some window if it equals the greatest minimum of the windows around it.
+    edge = np.zeros(width - 1, dtype=np.uint64)
+    places = np.flatnonzero(grams == ~sliding_min(~np.concatenate([edge, least, edge]), width))
+    low, high = np.searchsorted(places, at), np.searchsorted(places, at + count + (width - 1))
+    stretch = np.repeat(np.arange(len(at)), high - low)
+    equal = grams[places[low[stretch] + spread(high - low)]] == least[at[stretch]]
+    return np.bincount(stretch[equal], minlength=len(at)) > 1
+
+
 def _bodies(docs: DataFrame, places: DataFrame, units: Units, window: int) -> DataFrame:
     """The units of each given stretch, read from its text."""
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,10 @@ def made_up_texts(seed: int) -> list[str | None]:
     for _ in range(40):
         parts = [rng.choice(passages) if rng.random() < 0.5 else " ".join(word() for _ in range(rng.randint(0, 60))) for _ in range(rng.randint(1, 5))]
         texts.append(rng.choice([" ", "\n", "  "]).join(parts))
-    return texts + texts[10:14]
+    # Loops hardly longer than a window, of characters and words that stand nowhere else; some in several copies.
+    loops = [f"{word()} {chr(0x400 + n) * n} {word()}" for n in range(21, 64)] + [f"{word()} " + f"w{n} " * n + word() for n in range(8, 16)]
+    loops += [f"<{n}>" * (42 // len(f"<{n}>") + 2) for n in range(9, 12)]
+    return texts + texts[10:14] + loops + loops[::5]
 
 
 def bytes_left(texts, n):
