@@ -176,6 +176,11 @@ def similar_groups(values: np.ndarray, sizes: np.ndarray, percent: int) -> np.nd
 
 
 def one_of_each(docs: DataFrame, words_each: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """The documents without those that a kept one nearly equals; the smallest doc_id of a group stays."""
-    kept = near_duplicates(docs, words_each, percent).filter("kept").select("doc_id")
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi")
+    """The documents without those that a kept one nearly equals; the smallest doc_id of a group stays.
+
+    Of rows that repeat a doc_id one stays. Rows without a doc_id are not compared and all stay.
+    """
+    named = docs.filter("doc_id is not null")
+    kept = near_duplicates(named, words_each, percent).filter("kept").select("doc_id")
+    one_each = named.join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return one_each.select(*(F.col(f"`{c}`") for c in docs.columns)).union(docs.filter("doc_id is null"))

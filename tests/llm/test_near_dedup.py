@@ -3,7 +3,7 @@
 import random
 import re
 
-from roadwatch.llm import graph, near_dedup
+from roadwatch.llm import graph, near_dedup, suffix_dedup
 
 
 def groups(texts, k, percent):
@@ -48,5 +48,14 @@ def test_long_chain_and_empty_links(spark):
     assert graph.components(chain.limit(0)).count() == 0
 
 
+def test_repeated_and_unnamed_rows_pass_the_removal_stages(spark):
+    long = lambda name: " ".join(f"{name}{i}" for i in range(80))
+    rows = [(1, long("a"), "x"), (1, long("a"), "x"), (2, long("a") + " end", "x"), (3, long("b"), "y"), (None, long("c"), "z"), (None, None, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, url string").repartition(3)
+    left = suffix_dedup.text_without_repeats(near_dedup.one_of_each(docs))
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=str) == sorted([rows[0], *rows[3:]], key=str)
+
+
 def test_empty_table(spark):
     assert near_dedup.one_of_each(spark.createDataFrame([], "doc_id long, text string")).count() == 0
