@@ -1,10 +1,11 @@
-"""License notices in texts: exact phrases, and lines that contain most of a known notice.
-
-The second kind is an exact set-similarity join of all lines with a small set of notices.
-Words are ranked by how many lines hold them, rarest first. A line that holds enough of a
-notice must hold one of its rarest words (prefix filter), must have enough words (length
-filter), and enough of them after the first shared one (position filter). Only such pairs
-are counted out.
+"""License notices in texts: exact phrases, and passages that contain most of a known notice.
+
+The second kind is an exact set-similarity join of word windows with a small set of notices.
+Windows run across line feeds, as notices are often wrapped, and are about as long as the
+notice. Words are ranked by how often they occur, rarest first. A window that holds enough of
+a notice must hold one of its rarest words (prefix filter), must have enough words (length
+filter), and enough of the notice's from its first one on (position filter). Only such
+windows are counted out.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadwatch.llm.arrays import LOWER, Block, Words, blocks, by_batch, word_hashes
+from roadwatch.llm.arrays import LOWER, Block, Words, blocks, by_batch, spread, word_hashes
 
 #: Bytes of words once A-Z are lower-cased: digits, a-z and everything beyond ASCII.
 LETTERS_AND_DIGITS = np.zeros(256, dtype=bool)
@@ -42,20 +43,14 @@ PLACE = "array<struct<label string, word long>>"
 FOUND = "array<struct<label string, word long, words long, share double>>"
 
 
-class Lines:
-    """The lines of a block that have words, and which words of interest each holds."""
+class KnownWords:
+    """The words of a block, and where those of interest stand in it."""
 
     def __init__(self, block: Block, known: np.ndarray):
         self.words = Words(Block(0, LOWER[block.data], block.offsets), LETTERS_AND_DIGITS)
-        self.rows = self.words.rows()
-        line = np.cumsum(block.data == 0x0A)[self.words.starts] + self.rows if len(self.rows) else self.rows
-        new = np.append(True, line[1:] != line[:-1])[:len(line)]
-        self.first = np.flatnonzero(new)
-        self.sizes = np.diff(np.append(self.first, len(line)))
         at = np.minimum(np.searchsorted(known, self.words.hashes), len(known) - 1)
-        hit = np.flatnonzero(known[at] == self.words.hashes)
-        pairs = np.unique((np.cumsum(new)[hit] - 1) * len(known) + at[hit])
-        self.line, self.word = pairs // len(known), pairs % len(known)
+        self.place = np.flatnonzero(known[at] == self.words.hashes)
+        self.word = at[self.place]
 
 
 def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES,
@@ -63,8 +58,10 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: l
     """Per document: doc_id, n_words, ``places`` of phrases and ``blocks`` that hold a notice.
 
     ``docs`` needs doc_id and text; other columns are ignored. A place has the label and
-    the word (from 0) where the phrase starts. A block is a line that holds at least ``share`` of the
-    distinct words of a notice: label, first word, number of words and the share held.
+    the word (from 0) where the phrase starts. A block is made of overlapping windows that each hold
+    at least ``share`` of the distinct words of a notice: label, first word, number of words and the
+    largest share held. A window has as many words as the notice divided by ``share``, and a block
+    starts and ends with words of the notice.
     A null text has no words. Rows are returned as often as they are given.
     """
     notice_words = [np.unique(word_hashes(text, LETTERS_AND_DIGITS)) for _, text in notices]
@@ -74,11 +71,11 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: l
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(known), dtype=np.int64)
         for block in blocks(batch.column(0)):
-            total += np.bincount(Lines(block, known).word, minlength=len(known))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(known))), pa.array(total)], names=["word", "lines"])
+            total += np.bincount(KnownWords(block, known).word, minlength=len(known))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(known))), pa.array(total)], names=["word", "uses"])
 
     frequency = np.zeros(len(known), dtype=np.int64)
-    for row in docs.select("text").transform(by_batch(count, "word long, lines long")).groupBy("word").agg(F.sum("lines")).collect():
+    for row in docs.select("text").transform(by_batch(count, "word long, uses long")).groupBy("word").agg(F.sum("uses")).collect():
         frequency[row[0]] = row[1]
     return _joined(docs, phrases, notices, share, known, members, np.argsort(np.argsort(frequency, kind="stable")))
 
@@ -86,12 +83,13 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: l
 def _joined(docs: DataFrame, phrases: dict[str, str], notices: list[tuple[str, str]], share: float,
             known: np.ndarray, members: np.ndarray, rank: np.ndarray) -> DataFrame:
     needed = np.array([math.ceil(share * m.sum() - 1e-9) for m in members])
+    lengths = [int(len(text.split()) / share + 1e-9) for _, text in notices]
     spelled = [(label, word_hashes(text, LETTERS_AND_DIGITS)) for label, text in phrases.items()]
 
     def search(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for block in blocks(batch.column(1)):
-            lines = Lines(block, known)
-            words, rows = lines.words, lines.rows
+            found_words = KnownWords(block, known)
+            words, rows = found_words.words, found_words.words.rows()
             places: list[list] = [[] for _ in range(len(block))]
             found: list[list] = [[] for _ in range(len(block))]
             for label, phrase in spelled:
@@ -100,13 +98,10 @@ def _joined(docs: DataFrame, phrases: dict[str, str], notices: list[tuple[str, s
                     at = at[(words.hashes[at + step] == word) & (rows[at + step] == rows[at])]
                 for i in at.tolist():
                     places[rows[i]].append((label, i - int(words.offsets[rows[i]])))
-            order = np.lexsort((rank[lines.word], lines.line))
-            line, word = lines.line[order], lines.word[order]
-            begin = np.searchsorted(line, np.arange(len(lines.first) + 1))
+            row_end = words.offsets[rows[found_words.place] + 1]
             for k, (label, _) in enumerate(notices):
-                for i, common in _holding(line, word, begin, lines.sizes, members[k], rank, int(needed[k])):
-                    first = int(lines.first[i])
-                    found[rows[first]].append((label, first - int(words.offsets[rows[first]]), int(lines.sizes[i]), common / int(members[k].sum())))
+                for first, end, common in _passages(found_words.place, found_words.word, row_end, members[k], rank, int(needed[k]), lengths[k]):
+                    found[rows[first]].append((label, first - int(words.offsets[rows[first]]), end - first, common / int(members[k].sum())))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(block.first_row, len(block)), pa.array(np.diff(words.offsets)),
                  _structs(places, [("label", pa.string()), ("word", pa.int64())]),
@@ -116,19 +111,34 @@ def _joined(docs: DataFrame, phrases: dict[str, str], notices: list[tuple[str, s
     return docs.select("doc_id", "text").transform(by_batch(search, f"doc_id long, n_words long, places {PLACE}, blocks {FOUND}"))
 
 
-def _holding(line: np.ndarray, word: np.ndarray, begin: np.ndarray, sizes: np.ndarray, member: np.ndarray, rank: np.ndarray, needed: int) -> list[tuple[int, int]]:
-    """Lines with at least ``needed`` words of one notice, and how many they hold. Words of a line come rarest first."""
-    ordered = np.flatnonzero(member)[np.argsort(rank[member])]
-    prefix = ordered[:len(ordered) - needed + 1]
-    position = np.full(len(member), len(ordered))
-    position[ordered] = np.arange(len(ordered))
-    at = np.flatnonzero(np.isin(word, prefix))
-    at = at[np.append(True, line[at][1:] != line[at][:-1])[:len(at)]]
-    at = at[sizes[line[at]] >= needed]
-    at = at[np.minimum(len(ordered) - position[word[at]], begin[line[at] + 1] - at) >= needed]
-    held = np.append(0, np.cumsum(member[word]))
-    common = held[begin[line[at] + 1]] - held[begin[line[at]]]
-    return [(int(i), int(c)) for i, c in zip(line[at], common) if c >= needed]
+def _passages(place: np.ndarray, word: np.ndarray, row_end: np.ndarray, member: np.ndarray, rank: np.ndarray,
+              needed: int, length: int) -> list[tuple[int, int, int]]:
+    """First word, end and most distinct words held of each passage of windows with ``needed`` words of one notice.
+
+    ``place``, ``word`` and ``row_end`` tell where each known word stands, which it is and where its text ends.
+    """
+    own = member[word]
+    place, word, row_end = place[own], word[own], row_end[own]
+    # A window that holds enough still does when it is moved on to the first word of the notice in it.
+    end = np.minimum(place + length, row_end)
+    behind = np.searchsorted(place, end)
+    rare = np.flatnonzero(member)[np.argsort(rank[member])][:member.sum() - needed + 1]
+    rare_before = np.append(0, np.cumsum(np.isin(word, rare)))
+    here = np.arange(len(place))
+    at = np.flatnonzero((end - place >= needed) & (behind - here >= needed) & (rare_before[behind] > rare_before[:-1]))
+    order = np.argsort(word, kind="stable")
+    before = np.full(len(word), -1)
+    before[order[1:]] = np.where(word[order[1:]] == word[order[:-1]], order[:-1], -1)
+    count = behind[at] - at
+    window = np.repeat(np.arange(len(at)), count)
+    new = before[at[window] + spread(count)] < at[window]
+    held = np.bincount(window[new], minlength=len(at))
+    at, held = at[held >= needed], held[held >= needed]
+    if not len(at):
+        return []
+    first, last = place[at], place[behind[at] - 1] + 1
+    begins = np.flatnonzero(np.append(True, first[1:] >= last[:-1]))
+    return list(zip(first[begins].tolist(), last[np.append(begins[1:], len(at)) - 1].tolist(), np.maximum.reduceat(held, begins).tolist()))
 
 
 def _structs(rows: list[list], fields: list[tuple[str, pa.DataType]]) -> pa.Array:

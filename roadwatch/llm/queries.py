@@ -66,7 +66,7 @@ def _labels(column: Column) -> Column:
 
 
 def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document, the licenses it names and how much of a known notice its lines hold at most."""
+    """Per document, the licenses it names and how much of a known notice its passages hold at most."""
     found = licenses.find_licenses(texts(spark, tables_dir))
     places, blocks = F.col("places"), F.col("blocks")
     return found.select(

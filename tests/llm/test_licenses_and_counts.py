@@ -29,17 +29,33 @@ def test_phrases_and_notices(spark):
         own = words(texts[row.doc_id])
         places = {(label, i) for label, p in licenses.PHRASES.items() for i in range(len(own)) if own[i:i + len(p.split())] == p.split()}
         assert row.n_words == len(own) and {tuple(p) for p in row.places} == places
-        at, found = 0, set()
-        for line in (texts[row.doc_id] or "").split("\n"):
-            for label, notice in licenses.NOTICES:
-                held = len(set(words(line)) & set(notice.split())) / len(set(notice.split()))
-                if held >= 0.8 - 1e-12:
-                    found.add((label, at, len(words(line)), held))
-            at += len(words(line))
-        assert {tuple(b) for b in row.blocks} == found
+        found = []
+        for label, notice in licenses.NOTICES:
+            wanted, blocks = set(notice.split()), []
+            for i in range(len(own)):
+                window = own[i:i + len(notice.split()) * 5 // 4]
+                held = len(set(window) & wanted) / len(wanted)
+                if own[i] in wanted and held >= 0.8 - 1e-12:
+                    end = i + max(k for k, w in enumerate(window) if w in wanted) + 1
+                    if blocks and i < blocks[-1][1]:
+                        blocks[-1] = (blocks[-1][0], end, max(held, blocks[-1][2]))
+                    else:
+                        blocks.append((i, end, held))
+            found += [(label, i, end - i, held) for i, end, held in blocks]
+        assert sorted(tuple(b) for b in row.blocks) == sorted(found)
     assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
+def test_wrapped_notices(spark):
+    headers = {
+        "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal",
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:",
+        "gpl-3": " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by"}
+    docs = spark.createDataFrame([(i, f"import os\n{text}\n") for i, text in enumerate(headers.values())], "doc_id long, text string")
+    found = {r.doc_id: {(b.label, b.share) for b in r.blocks} for r in licenses.find_licenses(docs).collect()}
+    assert found == {i: {(label, 1.0)} for i, label in enumerate(headers)}
+
+
 def test_token_counts(spark):
     path = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
     with open(path, "rb") as file:
