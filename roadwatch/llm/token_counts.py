@@ -3,19 +3,26 @@
 The distinct words go into a trie. Level by level, each node gets the best score of any
 split of its prefix into vocabulary pieces, from the scores of the nodes above it; words
 that begin alike share that work. Where a word ends its node keeps the number of pieces.
+
+The vocabulary comes from a byte-pair model, whose scores are merge ranks and can't be added
+up. The score of a piece is its log probability: its share of all pieces into which that
+model splits the words of the whole corpus.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from roadwatch.llm.arrays import PrefixHash, Words, blocks, mix, by_batch, per_row
+from roadwatch.llm.arrays import Block, PrefixHash, Words, blocks, mix, by_batch, per_row
 
 WORD_START = "▁"
 CACHED_WORDS = 1 << 21
@@ -84,31 +91,65 @@ class Unigrams:
 
 
 @lru_cache(2)
-def unigrams_of(model: bytes) -> Unigrams:
-    """Pieces and scores of a sentencepiece model; a character outside it costs more than any piece."""
-    loaded = sentencepiece.SentencePieceProcessor(model_proto=model)
-    pieces = [(loaded.id_to_piece(i), loaded.get_score(i)) for i in range(loaded.get_piece_size())
-              if not (loaded.is_unknown(i) or loaded.is_control(i) or loaded.is_byte(i))]
+def processor_of(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
+@lru_cache(2)
+def unigrams_of(model: bytes, counts: bytes) -> Unigrams:
+    """Pieces of a sentencepiece model with log probabilities from their ``counts`` (64-bit integers by piece id).
+
+    Each piece counts once more than it occurs. A character outside the model costs more than any piece.
+    """
+    loaded, seen = processor_of(model), np.frombuffer(counts, np.int64)
+    ids = [i for i in range(loaded.get_piece_size()) if not (loaded.is_unknown(i) or loaded.is_control(i) or loaded.is_byte(i))]
+    total = int(seen[ids].sum()) + len(ids)
+    pieces = [(loaded.id_to_piece(i), math.log((int(seen[i]) + 1) / total)) for i in ids]
     return Unigrams(pieces, min(s for _, s in pieces) - 10)
 
 
+def distinct_words(block: Block, words: Words, sample: np.ndarray) -> list[bytes]:
+    data = block.data.tobytes()
+    return [data[a:b] for a, b in zip(words.starts[sample].tolist(), words.ends[sample].tolist())]
+
+
+def piece_counts(docs: DataFrame, model: bytes) -> np.ndarray:
+    """How often the model uses each of its pieces for the words of all texts, by piece id."""
+    size = processor_of(model).get_piece_size()
+
+    def tally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, dtype=np.int64)
+        for block in blocks(batch.column(0), 4 << 20):
+            words = Words(block)
+            _, sample, times = np.unique(words.hashes, return_index=True, return_counts=True)
+            split = processor_of(model).encode([w.decode() for w in distinct_words(block, words, sample)], num_threads=1)
+            ids = np.fromiter(chain.from_iterable(split), np.int64)
+            total += np.bincount(ids, np.repeat(times, [len(s) for s in split]), size).astype(np.int64)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["piece", "uses"])
+
+    counts = np.zeros(size, dtype=np.int64)
+    for row in docs.select("text").transform(by_batch(tally, "piece long, uses long")).groupBy("piece").agg(F.sum("uses")).collect():
+        counts[row[0]] = row[1]
+    return counts
+
+
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Per document: doc_id, n_words and n_tokens of the best-scoring split of every word.
 
     ``docs`` needs doc_id and text; other columns are ignored. Words are parted by white
     space and start with the vocabulary's word mark. A character that no piece covers is
-    one token. Among equal scores the split with the shorter last piece counts. A null text has none.
+    one token. The scores are estimated on ``docs`` first. Among equal scores the split with the shorter last piece counts. A null text has none.
     """
     with open(model_path, "rb") as file:
         model = file.read()
+    counts = piece_counts(docs, model).tobytes()
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for block in blocks(batch.column(1), 4 << 20):
             words = Words(block)
             names, sample, word = np.unique(words.hashes, return_index=True, return_inverse=True)
-            data = block.data.tobytes()
-            distinct = [data[a:b] for a, b in zip(words.starts[sample].tolist(), words.ends[sample].tolist())]
-            tokens = unigrams_of(model).count(names, distinct)[word]
+            tokens = unigrams_of(model, counts).count(names, distinct_words(block, words, sample))[word]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(block.first_row, len(block)), pa.array(np.diff(words.offsets)), pa.array(per_row(tokens, words.offsets))],
                 names=["doc_id", "n_words", "n_tokens"])

@@ -1,8 +1,10 @@
 """License search and token counts against brute force over small, made-up texts."""
 
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import sentencepiece
 
@@ -58,17 +60,15 @@ def test_wrapped_notices(spark):
 
 def test_token_counts(spark):
     path = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
-    with open(path, "rb") as file:
-        unigrams = token_counts.unigrams_of(file.read())
     loaded = sentencepiece.SentencePieceProcessor(model_file=path)
-    score = {loaded.id_to_piece(i): loaded.get_score(i) for i in range(loaded.get_piece_size())
-             if not (loaded.is_unknown(i) or loaded.is_control(i) or loaded.is_byte(i))}
+    pieces = {i: loaded.id_to_piece(i) for i in range(loaded.get_piece_size())
+              if not (loaded.is_unknown(i) or loaded.is_control(i) or loaded.is_byte(i))}
 
     def best(word):
         ways = [(0.0, 0)]
         for end in range(1, len(word) + 1):
             at, n = ways[end - 1]
-            found = (at + unigrams.unknown, n + 1)
+            found = (at + unknown, n + 1)
             for begin in range(end - 1, -1, -1):
                 if word[begin:end] in score and ways[begin][0] + score[word[begin:end]] > found[0]:
                     found = (ways[begin][0] + score[word[begin:end]], ways[begin][1] + 1)
@@ -78,8 +78,16 @@ def test_token_counts(spark):
     rng = random.Random(4)
     texts = [None, "", "\n", "a" * 3000, "the the there therefore thesis"] + [
         " ".join("".join(rng.choice(["th", "er", "a", "é", "中", "🙂", "ing", "▁"]) for _ in range(rng.randint(1, 7))) for _ in range(rng.randint(1, 40))) for _ in range(60)]
+    uses = Counter(i for t in texts for w in re.findall(r"[^\x20\x09-\x0D]+", t or "") for i in loaded.encode(w) if i in pieces)
+    score = {piece: math.log((uses[i] + 1) / (uses.total() + len(pieces))) for i, piece in pieces.items()}
+    unknown = min(score.values()) - 10
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, n_tokens int").repartition(3)
     for row in token_counts.count_tokens(docs, path).collect():
         own = re.findall(r"[^\x20\x09-\x0D]+", texts[row.doc_id] or "")
         assert (row.n_words, row.n_tokens) == (len(own), sum(best("▁" + w) for w in own))
     assert token_counts.count_tokens(docs.limit(0), path).count() == 0
+
+
+def test_common_words_are_one_token(spark):
+    docs = spark.createDataFrame([(1, "the document license information")], "doc_id long, text string")
+    assert token_counts.count_tokens(docs, f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model").first().n_tokens == 4
