@@ -18,6 +18,7 @@ from roadwatch.session import new_run_dir
 
 SHINGLE_WORDS = 5
 PERCENT = 80
+WINDOW = ["doc_id", "version", "start", "size"]
 BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 3
 
 
@@ -54,7 +55,8 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -> Dat
     similarity of two stretches is what their five-word shingles have in common over what
     they have in all, each counted as often as it occurs. The best place of each pair is
     returned if it reaches ``percent``. Texts that are null or shorter than five words match
-    nothing; items with equal texts are all reported; rows that repeat a doc_id count as one.
+    nothing; items with equal texts are all reported; rows that repeat a doc_id count as one,
+    and if their texts differ each text is searched.
 
     The fingerprints of pairs at exactly 80 percent differ in about 10 bits on average and in
     more than 15 in about one case in forty; from 90 percent on practically none do.
@@ -72,21 +74,21 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -> Dat
     wanted = windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("windows"))
     # Documents with windows grow with the corpus, so they are never broadcast.
     own = (docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id")
-           .select("doc_id", shingle_hashes(F.col("text")).alias("shingles"), "windows")
-           .select("doc_id", "shingles", F.explode("windows").alias("w"))
-           .select("doc_id", "w.start", "w.size", F.explode(F.slice("shingles", F.col("w.start") + 1, F.col("w.size"))).alias("shingle"))
-           .groupBy("doc_id", "start", "size", "shingle").agg(F.count("*").alias("weight")))
+           .select("doc_id", F.xxhash64("text").alias("version"), shingle_hashes(F.col("text")).alias("shingles"), "windows")
+           .select("doc_id", "version", "shingles", F.explode("windows").alias("w"))
+           .select("doc_id", "version", "w.start", "w.size", F.posexplode(F.slice("shingles", F.col("w.start") + 1, F.col("w.size"))).alias("at", "shingle"))
+           .distinct().groupBy(*WINDOW, "shingle").agg(F.count("*").alias("weight")))
     theirs = known.groupBy("item_id", "shingle").agg(F.count("*").alias("weight"))
     own.write.parquet(f"{path}-shingles")
     own = spark.read.parquet(f"{path}-shingles")
 
     near = _fingerprints(theirs, "item_id").select("item_id", "block", F.explode(_near_values(F.col("bits"))).alias("bits"))
-    pairs = _fingerprints(own, "doc_id", "start", "size").join(near, ["block", "bits"]).select("doc_id", "start", "size", "item_id").distinct()
-    common = (pairs.join(own, ["doc_id", "start", "size"]).join(theirs.withColumnRenamed("weight", "other"), ["item_id", "shingle"])
-              .groupBy("doc_id", "item_id", "start", "size").agg(F.sum(F.least("weight", "other")).alias("common")))
-    held = own.groupBy("doc_id", "start", "size").agg(F.sum("weight").alias("held"))
+    pairs = _fingerprints(own, *WINDOW).join(near, ["block", "bits"]).select(*WINDOW, "item_id").distinct()
+    common = (pairs.join(own, WINDOW).join(theirs.withColumnRenamed("weight", "other"), ["item_id", "shingle"])
+              .groupBy(*WINDOW, "item_id").agg(F.sum(F.least("weight", "other")).alias("common")))
+    held = own.groupBy(*WINDOW).agg(F.sum("weight").alias("held"))
     share = F.col("common") / (F.col("held") + F.col("items") - F.col("common"))
-    return (common.join(held, ["doc_id", "start", "size"]).join(sizes.withColumnRenamed("size", "items"), "item_id")
+    return (common.join(held, WINDOW).join(sizes.withColumnRenamed("size", "items"), "item_id")
             .filter(100 * F.col("common") >= percent * (F.col("held") + F.col("items") - F.col("common")))
             .groupBy("doc_id", "item_id").agg(F.max(F.struct(share.alias("similarity"), (-F.col("start")).alias("back"), "held")).alias("best"))
             .select("doc_id", "item_id", (-F.col("best.back")).alias("word"), (F.col("best.held") + SHINGLE_WORDS - 1).alias("n_words"), "best.similarity"))
@@ -102,5 +104,7 @@ def bounded(lays: DataFrame) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    return docs.join(find_items(docs, items).select("doc_id").distinct().hint("merge"), "doc_id", "left_anti")
+    """The documents that hold no benchmark item. Rows without a doc_id are told apart by their texts."""
+    name = F.coalesce(docs["doc_id"], F.xxhash64(docs["text"]))
+    leaks = find_items(docs.select(name.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("leak_id")).distinct()
+    return docs.join(leaks.hint("merge"), name == leaks["leak_id"], "left_anti")

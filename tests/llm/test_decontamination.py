@@ -24,7 +24,9 @@ def test_found_items(spark):
         share = sum((a & b).values()) / sum((a | b).values())
         if share >= 0.8:
             expected |= {(len(texts) - 1, k, round(share, 9)) for k, other in enumerate(items) if other == item}
-    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, size int").repartition(3)
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, size int")
+    # Some rows are repeated, and one doc_id also has a second text.
+    docs = docs.union(docs.filter("doc_id % 2 = 0")).union(docs.filter("doc_id = 3").selectExpr("doc_id", "'x ' || text || ' y'", "size")).repartition(3)
     bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(99, None), (98, "too short")], "item_id long, text string")
     got = decontamination.find_items(docs, bench).collect()
     assert {(r.doc_id, r.item_id, round(r.similarity, 9)) for r in got} == expected and len(expected) > 15
@@ -34,4 +36,6 @@ def test_found_items(spark):
     clean = decontamination.clean_documents(docs, bench)
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _, _ in expected}
     assert clean.columns == docs.columns
+    unnamed = docs.selectExpr("cast(null as long) as doc_id", "text", "doc_id as size")
+    assert {r.size for r in decontamination.clean_documents(unnamed, bench).collect()} == {r.doc_id for r in clean.collect()}
     assert decontamination.find_items(docs.limit(0), bench).count() == decontamination.find_items(docs, bench.limit(0)).count() == 0
