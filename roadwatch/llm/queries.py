@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm import (
-    bpe, decontamination, licenses, near_dedup, quality, sharding, substring_dedup, suffix_dedup, token_counts, token_files)
+    bpe, decontamination, licenses, line_dedup, near_dedup, phrases, quality, sharding, substring_dedup, suffix_dedup, token_counts,
+    token_files, whitening)
 from roadwatch.session import new_run_dir
 
 SHARDS = 40
@@ -100,3 +101,19 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the bytes left once strings of 200 bytes that occur anywhere else are gone."""
     cut = suffix_dedup.remove_repeated_bytes(texts(spark, tables_dir))
     return cut.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding, with the variance they explain."""
+    return whitening.whiten(table(spark, tables_dir, "embeddings"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, tables_dir, "documents").select("text", "lang"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the lines left once those that three or more documents hold stand in the last one only."""
+    cut = line_dedup.remove_repeated_lines(texts(spark, tables_dir))
+    return cut.select("doc.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
