@@ -19,7 +19,9 @@ from __future__ import annotations
 
 import argparse
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -139,23 +141,49 @@ def run_task(tables: Tables, store: Store, task_id: int) -> DataFrame:
 RUN_SCHEMA = "task_id bigint, task_type string, outcome string, result_rows bigint, error string"
 
 
-def run_tasks(tables: Tables, store: Store, statuses: tuple[str, ...] = ("new",)) -> DataFrame:
-    """Run every stored task with one of ``statuses``; one outcome row per task.
+def run_tasks(tables: Tables, store: Store, statuses: tuple[str, ...] = ("new",),
+              task_types: Collection[str] = tuple(JOBS), side_by_side: int = 3) -> DataFrame:
+    """Run every stored task with one of ``statuses`` and ``task_types``; one outcome row per task.
 
+    Up to ``side_by_side`` tasks run at a time, so that one fills the cores another leaves idle.
     A task that fails (missing or unreadable parameters) is reported with its
     error and leaves no result rows; the other tasks still run.
     """
     spark = tables.spark
-    todo = (tables.tasks().where(F.col("task_status").isin(*statuses))
+    todo = (tables.tasks().where(F.col("task_status").isin(*statuses) & F.col("task_type").isin(*task_types))
             .select("task_id", "task_type").orderBy("task_id").collect())
-    outcomes = []
-    for row in todo:
+
+    def run(row) -> tuple:
         try:
             produced = run_task(tables, store, row["task_id"]).count()
-            outcomes.append((row["task_id"], row["task_type"], "finished", produced, None))
+            return row["task_id"], row["task_type"], "finished", produced, None
         except (ValueError, LookupError, PySparkException) as err:
-            outcomes.append((row["task_id"], row["task_type"], "failed", None, str(err)))
-    return spark.createDataFrame(outcomes, RUN_SCHEMA)
+            return row["task_id"], row["task_type"], "failed", None, str(err)
+
+    with ThreadPoolExecutor(side_by_side) as pool:
+        return spark.createDataFrame([*pool.map(run, todo)], RUN_SCHEMA)
+
+
+DATABASE_RESULTS = {
+    schemas.TASK_TYPE_MONITOR_FLOW: (sinks.MONITOR_STATE, sinks.TOP_MONITOR_COUNTS, sinks.TOP_MONITOR_DETAILS, sinks.FASTEST_DETAILS),
+    schemas.TASK_TYPE_VEHICLE_SAMPLE: (sinks.SAMPLED_VEHICLES, sinks.SAMPLED_DETAILS, sinks.VEHICLE_TRACKS),
+}
+
+
+def rebuild_result_database(tables: Tables, store: DatabaseStore) -> DataFrame:
+    """Run every finished flow and sampling task again and count what the database then holds of each.
+
+    Returns task_id, table_name and row_count: one row for each result table of each task that
+    ran, also if the task has no rows there. Tasks that fail have none.
+    """
+    outcomes = run_tasks(tables, store, ("finished",), DATABASE_RESULTS).where("outcome = 'finished'").collect()
+    expected = tables.spark.createDataFrame(
+        [(row["task_id"], name) for row in outcomes for name in DATABASE_RESULTS[row["task_type"]]], "task_id long, table_name string")
+    if not outcomes:
+        return expected.withColumn("row_count", F.lit(0).cast("long"))
+    counts = [store.row_counts(name) for kind in {row["task_type"] for row in outcomes} for name in DATABASE_RESULTS[kind]]
+    return (expected.join(reduce(DataFrame.union, counts), ["task_id", "table_name"], "left")
+            .select("task_id", "table_name", F.coalesce("row_count", F.lit(0)).alias("row_count")))
 
 
 def dedupe_passages_table(passages: DataFrame, path: str) -> None:
@@ -216,9 +244,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--database", help="JDBC URL of the database with the tables tasks and areas")
     parser.add_argument("--database-properties", help="JSON file with the driver class, user and password")
     parser.add_argument("--task-id", type=int, help="task to run; default: every new task")
+    parser.add_argument("--rebuild", action="store_true",
+                        help="run every finished flow and sampling task again and store the results in the database")
     args = parser.parse_args(argv)
     if not (args.results or args.database):
         parser.error("name a folder for the results, or a database")
+    if args.rebuild and (args.results or args.task_id is not None):
+        parser.error("--rebuild runs all finished tasks into the database")
     properties = {}
     if args.database_properties:
         with open(args.database_properties, encoding="utf-8") as file:
@@ -227,7 +259,9 @@ def main(argv: list[str] | None = None) -> None:
     database = Database(args.database, properties) if args.database else None
     tables = Tables(spark, args.tables, database)
     store = ResultStore(spark, args.results) if args.results else DatabaseStore(spark, database)
-    if args.task_id is None:
+    if args.rebuild:
+        rebuild_result_database(tables, store).orderBy("task_id", "table_name").show(1000, truncate=False)
+    elif args.task_id is None:
         run_tasks(tables, store).show(truncate=False)
     else:
         run_task(tables, store, args.task_id).show(truncate=False)
