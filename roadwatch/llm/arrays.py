@@ -7,6 +7,8 @@ cut into blocks of some hundred kilobytes, so memory does not depend on batch or
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,17 +50,31 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+#: Stretches from this length on get a digest. Modulo 2**64, polynomials can't tell some longer ones apart, whatever their base.
+LONG = 256
+
+
+def digest(values: np.ndarray, size: int = 8) -> bytes:
+    return blake2b(values, digest_size=size).digest()
+
+
 class PrefixHash:
-    """Polynomial hashes of any stretch of a sequence from one pass over it."""
+    """Hashes of any stretch of a sequence: polynomial ones from one pass over it, or digests of long stretches."""
 
     def __init__(self, values: np.ndarray):
         up, self.down = powers(len(values) + 1)
+        self.values = np.ascontiguousarray(values)
         self.sums = np.zeros(len(values) + 1, dtype=np.uint64)
         np.cumsum(values * up[:-1], out=self.sums[1:])
 
     def of(self, starts: np.ndarray, lengths) -> np.ndarray:
         """The hash of each stretch ``[start, start + length)``."""
-        return (self.sums[starts + lengths] - self.sums[starts]) * self.down[starts]
+        found = (self.sums[starts + lengths] - self.sums[starts]) * self.down[starts]
+        if np.max(lengths, initial=0) >= LONG:
+            lengths = np.broadcast_to(lengths, found.shape)
+            for i in np.flatnonzero(lengths >= LONG):
+                found[i] = int.from_bytes(digest(self.values[starts[i]:starts[i] + lengths[i]]), "little")
+        return found
 
     def grams(self, k: int) -> np.ndarray:
         """The hash of every stretch of length k, in order."""
@@ -169,23 +185,31 @@ def by_batch(function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], sch
     return transform
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
-    """Join batches that are sorted by ``key`` into tables of at least ``rows`` rows that never split a key."""
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, most: int, weight: str | None = None) -> Iterator[pa.Table]:
+    """Cut batches that are sorted by ``key`` into tables that never split a key.
+
+    A table holds about ``most`` rows, or rows with that sum of ``weight``, so memory does not
+    depend on the size of a batch. Only a single key may go beyond.
+    """
     held: list[pa.RecordBatch] = []
-    count = 0
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        held.append(batch)
-        count += batch.num_rows
-        if count < rows:
-            continue
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held += [batch] if batch.num_rows else []
+            if sum(b.num_rows if weight is None else int(b.column(weight).to_numpy().sum()) for b in held) < most:
+                continue
+        if not held:
+            return
         table = pa.Table.from_batches(held)
         keys = table[key].to_numpy()
-        cut = int(np.flatnonzero(keys != keys[-1])[-1]) + 1 if (keys != keys[-1]).any() else 0
-        if cut:
-            yield table.slice(0, cut)
-            table = table.slice(cut)
-        held, count = table.to_batches(), table.num_rows
-    if held:
-        yield pa.Table.from_batches(held)
+        ends = np.append(np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys))
+        total = np.cumsum(np.ones(len(keys), np.int64) if weight is None else table[weight].to_numpy())[ends - 1]
+        begin = used = 0
+        for i, end in enumerate(ends):
+            last = i == len(ends) - 1
+            # The last key may go on in the next batch.
+            if last and batch is not None:
+                break
+            if last or total[i + 1] - used > most:
+                yield table.slice(begin, end - begin)
+                begin, used = int(end), int(total[i])
+        held = table.slice(begin).to_batches()

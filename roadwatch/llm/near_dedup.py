@@ -57,21 +57,22 @@ def near_duplicates(docs: DataFrame, words_each: int = SHINGLE_WORDS, percent: i
 
     A text without words, empty or null has an empty set and is linked with nothing. Equal
     sets are always found; a pair right at the threshold escapes all tables with a
-    probability of at most 2 * ``miss``. Rows that repeat a doc_id are returned as often.
+    probability of at most 2 * ``miss``. Rows that repeat a doc_id are returned as often. Rows
+    without one are compared with nothing: they have no component_id, and are kept.
     """
     spark = docs.sparkSession
     side = math.ceil(math.log(miss) / math.log(1 - (percent / 100) ** 2))
     path = new_run_dir(spark, "sketches")
     _sketches(docs, words_each, side).write.parquet(path)
     sketches = spark.read.parquet(path)
-    filled = sketches.filter("n_shingles > 0")
+    filled = sketches.filter("n_shingles > 0 and doc_id is not null")
     same = filled.groupBy("set1", "set2").agg(F.min("doc_id").alias("first_id"))
     kinds = filled.join(same, ["set1", "set2"]).filter("doc_id = first_id").select("doc_id", "left", "right")
     families = components(_candidates(kinds))
     linked = components(_links(docs, families, words_each, percent, block_rows))
     return (sketches.join(same, ["set1", "set2"], "left").join(linked, F.col("first_id") == F.col("node"), "left")
-            .withColumn("component_id", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.coalesce("root", "first_id")))
-            .select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")))
+            .withColumn("component_id", F.when((F.col("n_shingles") == 0) | F.col("doc_id").isNull(), F.col("doc_id")).otherwise(F.coalesce("root", "first_id")))
+            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
 def _sketches(docs: DataFrame, words_each: int, side: int) -> DataFrame:

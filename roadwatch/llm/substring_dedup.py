@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from roadwatch.llm.arrays import WORD_BYTES, Words, blocks, by_batch, spread
-from roadwatch.llm.repeats import WORDS, covered, joined_units, repeated_spans, runs, with_spans
+from roadwatch.llm.repeats import ROW, WORDS, covered, joined_units, repeated_spans, runs, with_spans
 
 MIN_WORDS = 20
 
@@ -25,14 +25,15 @@ MIN_WORDS = 20
 def remove_repeated_words(docs: DataFrame, min_words: int = MIN_WORDS, group_limit: int = 2000) -> DataFrame:
     """Every document without the words that lie in a sequence of ``min_words`` that also starts earlier.
 
-    ``docs`` needs doc_id (long, unique) and text; other columns are kept as they are.
+    ``docs`` needs doc_id (long) and text; other columns are kept as they are.
     Returns ``doc`` (the input row), ``kept`` (binary, the words left, joined by single
     spaces), ``n_words`` and ``n_removed``. Words are parted by white space (space and
     the characters from tab to return) and compared exactly.
 
     Sequences never cross documents and are judged on the input. A null text has no
-    words; a text shorter than ``min_words`` loses none. Rows that repeat a doc_id lose
-    what any of them loses. An empty table gives an empty result.
+    words; a text shorter than ``min_words`` loses none. Equal rows count as one text, and
+    all lose the same. Rows without a doc_id come before all others; where texts share a
+    doc_id, or have none, the order of their hashes decides. An empty table gives an empty result.
     """
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for block in blocks(batch.column("text")):
@@ -76,8 +77,11 @@ def deep_nodes(table: pa.Table, depth: int) -> tuple[np.ndarray, np.ndarray, np.
         _, node, below = np.unique(node << 32 | words[at[leaf] + level], return_inverse=True, return_counts=True)
         inner = below[node] > 1
         leaf, node = leaf[inner], node[inner]
-    doc = np.unique(table["doc_id"].to_numpy(), return_inverse=True)[1]
-    order = np.lexsort((table["start"].to_numpy()[row[leaf]] + step[leaf], doc[row[leaf]], node))
-    later = np.flatnonzero(node[order[1:]] == node[order[:-1]]) + 1
-    again = np.sort(leaf[order[later]])
+    # Equal rows are one text, so all leaves at the first place stay.
+    place = np.stack([node, *(table[c].fill_null(np.iinfo(np.int64).min).to_numpy()[row[leaf]] for c in ROW), table["start"].to_numpy()[row[leaf]] + step[leaf]])
+    order = np.lexsort(place[::-1])
+    place = place[:, order]
+    new = np.append(True, place[0, 1:] != place[0, :-1])[:len(order)]
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    again = np.sort(leaf[order[(place != place[:, first]).any(axis=0)]])
     return runs(row[again], step[again])

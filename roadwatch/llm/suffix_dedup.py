@@ -26,15 +26,15 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, group_lim
                           whole_characters: bool = False) -> DataFrame:
     """Every document without the bytes that lie in a string of ``min_bytes`` found anywhere else too.
 
-    ``docs`` needs doc_id (long, unique) and text; other columns are kept as they are.
+    ``docs`` needs doc_id (long) and text; other columns are kept as they are.
     Returns ``doc`` (the input row), ``kept`` (binary, what is left of the UTF-8 text),
     ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs). With
     ``whole_characters`` a character goes when any of its bytes does, so ``kept`` is text.
 
     Strings never cross documents, may overlap themselves, and are judged on the input:
     both copies go. A null text counts as empty and is returned with nothing removed, as
-    is a text shorter than ``min_bytes``. Rows that repeat a doc_id count as copies of
-    each other. An empty table gives an empty result.
+    is a text shorter than ``min_bytes``. Every row is a text of its own, with or without a
+    doc_id, so equal rows are copies of each other. An empty table gives an empty result.
     """
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for block in blocks(batch.column("text")):

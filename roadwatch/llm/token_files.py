@@ -1,8 +1,9 @@
 """Token ids as framed binary records in files, with a separate index of where each record lies.
 
 A record is: payload length (8 bytes), masked checksum of those 8 bytes, payload, masked
-checksum of the payload, line feed; the payload is doc_id (8 bytes), number of tokens
-(4 bytes) and the ids, each in 2 bytes where the vocabulary allows, else in 4. All numbers
+checksum of the payload, line feed; the payload is doc_id (8 bytes), whether there is one
+(1 byte), number of tokens (4 bytes) and the ids, each in 2 bytes where the vocabulary allows,
+else in 4. All numbers
 are little-endian. Checksums are CRC-32, rotated by 15 bits and shifted by a constant, so
 that data which holds checksums itself keeps them apart.
 
@@ -24,6 +25,8 @@ from roadwatch.llm.arrays import blocks, by_batch
 from roadwatch.llm.bpe import ENCODED_BYTES, encoder_of_json
 
 MASK_SHIFT = 0xA282EAD8
+HEAD = "<q?I"
+HEAD_BYTES = struct.calcsize(HEAD)
 
 
 def masked(data: bytes) -> int:
@@ -37,8 +40,8 @@ def frame(payload: bytes) -> bytes:
     return b"%b%b%b%b" % (length, struct.pack("<I", masked(length)), payload, struct.pack("<I", masked(payload)))
 
 
-def records(content: bytes) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Position, doc_id and ids (unsigned 32-bit) of each record of a file; raises ValueError on damage."""
+def records(content: bytes) -> Iterator[tuple[int, int | None, np.ndarray]]:
+    """Position, doc_id (None where there is none) and ids (unsigned 32-bit) of each record of a file; raises ValueError on damage."""
     at = 0
     while at < len(content):
         length, check = struct.unpack_from("<QI", content, at) if at + 12 <= len(content) else (0, 0)
@@ -46,9 +49,9 @@ def records(content: bytes) -> Iterator[tuple[int, int, np.ndarray]]:
         end = at + 12 + length
         if masked(content[at:at + 8]) != check or end + 5 > len(content) or masked(payload) != struct.unpack_from("<I", content, end)[0]:
             raise ValueError(f"damaged record at byte {at}")
-        doc_id, count = struct.unpack_from("<qI", payload)
-        width = (length - 12) // count if count else 4
-        yield at, doc_id, np.frombuffer(payload, np.uint16 if width == 2 else np.uint32, count, 12).astype(np.uint32)
+        doc_id, named, count = struct.unpack_from(HEAD, payload)
+        width = (length - HEAD_BYTES) // count if count else 4
+        yield at, doc_id if named else None, np.frombuffer(payload, np.uint16 if width == 2 else np.uint32, count, HEAD_BYTES).astype(np.uint32)
         at = end + 5
 
 
@@ -58,8 +61,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
     ``docs`` needs doc_id and text; other columns are ignored. The records go to
     ``path/records``, where files in the order of their names hold rising doc_ids, and the
     index to ``path/index``: file, position (byte), doc_id, start (ids before it in the
-    file), n_tokens and ids_crc32; ``read_index`` counts start over all files. ``path`` must be new. A null text counts as empty and
-    has the end id only. An empty table gives an empty index.
+    file), n_tokens and ids_crc32; ``read_index`` counts start over all files. ``path`` must be
+    new. A null text counts as empty and has the end id only. Rows without a doc_id come first,
+    and each repeated row has a record of its own. An empty table gives an empty index.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = file.read()
@@ -74,7 +78,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
             size = np.dtype(dtype).itemsize
             names = batch.column(0).slice(block.first_row, len(block)).to_pylist()
             yield pa.RecordBatch.from_arrays([pa.array([
-                frame(struct.pack("<qI", doc_id, b - a + 1) + raw[a * size:b * size] + end)
+                frame(struct.pack(HEAD, doc_id or 0, doc_id is not None, b - a + 1) + raw[a * size:b * size] + end)
                 for doc_id, a, b in zip(names, offsets[:-1], offsets[1:])], pa.binary())], names=["record"])
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -116,6 +120,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def read(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for content in batch.column(1):
             for _, doc_id, ids in records(content.as_py()):
-                yield pa.RecordBatch.from_arrays([pa.array([doc_id]), pa.array([ids.astype(np.int32)])], names=["doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([pa.array([doc_id], pa.int64()), pa.array([ids.astype(np.int32)])], names=["doc_id", "ids"])
 
     return _files(spark, f"{path}/records").transform(by_batch(read, "doc_id long, ids array<int>"))

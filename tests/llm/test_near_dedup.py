@@ -41,6 +41,12 @@ def test_groups_match_all_pairs(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_rows_without_an_id_are_kept_and_linked_with_nothing(spark):
+    docs = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (None, "a b c d e f"), (2, "a b c d e f"), (None, None)], "doc_id long, text string")
+    got = near_dedup.near_duplicates(docs).collect()
+    assert sorted(((r.doc_id, r.component_id, r.kept) for r in got), key=str) == [(2, 2, True), (4, 2, False)] + [(None, None, True)] * 3
+
+
 def test_long_chain_and_empty_links(spark):
     chain = spark.range(1, 60).selectExpr("id as a", "id - 1 as b")
     found = {r.node: r.root for r in graph.components(chain.union(spark.sql("select 100L, 90L"))).collect()}

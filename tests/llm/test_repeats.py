@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +66,45 @@ def test_repeats_match_brute_force(spark, limit):
     assert {r.doc_id: (r.n_words, r.n_removed, r.h) for r in got.collect()} == words_left(texts, 8)
 
 
+@pytest.mark.parametrize("limit", [2000, 2])
+def test_missing_and_repeated_ids(spark, limit):
+    texts = [t for t in made_up_texts(limit + 1) if t][:40]
+    rng = random.Random(limit)
+    rows = [(rng.choice([None, 5, 6, i]), t) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([(i, t, "x", None) for i, t in rows], SCHEMA).repartition(5).withColumn("hash", F.xxhash64("text")).persist()
+    got = suffix_dedup.remove_repeated_bytes(docs, 40, limit).select("doc.*", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("h")).collect()
+    assert sorted(((r.doc_id, r.text, (r.n_bytes, r.n_removed, r.n_spans, r.h)) for r in got), key=str) == \
+        sorted(((*rows[i], left) for i, left in bytes_left(texts, 40).items()), key=str)
+    # Without repeated rows the order is that of doc_id (none comes first), then of the text's hash.
+    places = docs.select("doc_id", "hash", "text").distinct().collect()
+    places.sort(key=lambda r: (r.doc_id is not None, r.doc_id or 0, r.hash))
+    want = {(r.doc_id, r.text): left for r, left in zip(places, words_left([r.text for r in places], 8).values())}
+    got = substring_dedup.remove_repeated_words(docs, 8, limit).select("doc.*", "n_words", "n_removed", F.sha2("kept", 256).alias("h")).collect()
+    assert len(got) == len(rows) and all((r.n_words, r.n_removed, r.h) == want[r.doc_id, r.text] for r in got)
+
+
+def thue_morse(ones, zeros):
+    """Two made-up sequences that polynomial hashes modulo 2**64 confuse."""
+    return "".join(ones if bin(i).count("1") % 2 else zeros for i in range(2048))
+
+
+def test_texts_that_weak_hashes_confuse(spark):
+    ordinary = " ".join(f"w{i}" for i in range(19))
+    texts = [f"{thue_morse('a', 'b')} {ordinary}", f"{thue_morse('b', 'a')} {ordinary}"]
+    docs = spark.createDataFrame([(i, t, "x", None) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.n_removed for r in substring_dedup.remove_repeated_words(docs).collect()} == {0}
+    got = suffix_dedup.remove_repeated_bytes(docs).select("doc.*", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("h"))
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.h) for r in got.collect()} == bytes_left(texts, 200)
+
+
+def test_a_long_run_of_one_sign_takes_seconds(spark):
+    docs = spark.createDataFrame([(1, "-" * 2_000_000, "x", None), (2, "= " * 500_000, "x", None)], SCHEMA)
+    began = time.monotonic()
+    assert {r.doc_id: r.n_removed for r in suffix_dedup.remove_repeated_bytes(docs).select("doc.doc_id", "n_removed").collect()} == {1: 2_000_000, 2: 1_000_000}
+    assert {r.doc_id: r.n_removed for r in substring_dedup.remove_repeated_words(docs).select("doc.doc_id", "n_removed").collect()} == {1: 0, 2: 499_999}
+    assert time.monotonic() - began < 60
+
+
 def test_suffix_order_is_that_of_the_bytes(spark):
     import numpy as np
     text = np.frombuffer(b"abracadabra abracadabra abracad" * 3, np.uint8)

@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import struct
 import zlib
 
 import numpy as np
@@ -21,7 +22,9 @@ def odd_texts():
     """Made-up texts of signs that meet in all orders."""
     rng = random.Random(3)
     signs = ["'", "s", "t", "re", "ll", "d", " ", "  ", "\n", "\t", " ", "1", "²", "é", "中", "!", "🙂", "\x00", "՘", "\x85", "<|endoftext|>", "word"]
-    return [None, "", " ", "a" * 5000, "'", "it's'", " 's"] + ["".join(rng.choices(signs, k=rng.randint(1, 40))) for _ in range(600)]
+    # Two long words that polynomial hashes modulo 2**64 confuse.
+    twins = ["".join(pair[bin(i).count("1") % 2] for i in range(2048)) for pair in ("ab", "ba")]
+    return [None, "", " ", "a" * 5000, "'", "it's'", " 's", *twins] + ["".join(rng.choices(signs, k=rng.randint(1, 40))) for _ in range(600)]
 
 
 @pytest.fixture(scope="module")
@@ -57,13 +60,21 @@ def test_files_round_trip(spark, docs, scratch):
 
 
 def test_damage_is_noticed():
-    record = token_files.frame(b"\x01" + b"\0" * 7 + b"\x01\0\0\0" + b"\x05\0") + b"\n"
+    record = token_files.frame(struct.pack(token_files.HEAD, 1, True, 1) + b"\x05\0") + b"\n"
     assert [(a, d, i.tolist()) for a, d, i in token_files.records(record * 2)] == [(0, 1, [5]), (len(record), 1, [5])]
     for at in range(len(record) - 1):
         with pytest.raises(ValueError):
             list(token_files.records(record[:at] + bytes([record[at] ^ 1]) + record[at + 1:]))
 
 
+def test_rows_without_an_id_have_records(spark, scratch):
+    docs = spark.createDataFrame([(None, "one"), (3, "one two"), (None, None), (3, "one two")], "doc_id long, text string")
+    token_files.write_token_files(docs, JSON, f"{scratch}/unnamed", 2)
+    found = token_files.read_token_files(spark, f"{scratch}/unnamed").collect()
+    assert sorted((str(r.doc_id), len(r.ids)) for r in found) == [("3", 3), ("3", 3), ("None", 1), ("None", 2)]
+    assert [r.doc_id for r in token_files.read_index(spark, f"{scratch}/unnamed").orderBy("start").collect()] == [None, None, 3, 3]
+
+
 def test_empty_table(spark, scratch):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.decode(bpe.encode(empty, RANKS), RANKS).count() == 0
