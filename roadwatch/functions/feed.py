@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadwatch.functions.text import blank_to_null
+from roadwatch.functions.text import blank_to_null, trimmed
 
 # Reasons a record is rejected, in the order they are tested; the first failing one is kept.
 REJECT_REASONS = ("empty_record", "bad_field_count", "bad_date", "bad_time", "bad_speed")
@@ -53,7 +53,7 @@ def parse_speed(text: Column) -> Column:
 def reject_reason(value: Column, field_count: Column, date: Column, action_time: Column,
                   speed: Column) -> Column:
     """The first failing check, or null when the record is accepted."""
-    return (F.when(value.isNull() | (F.trim(value) == ""), F.lit("empty_record"))
+    return (F.when(value.isNull() | (trimmed(value) == ""), F.lit("empty_record"))
             .when(~field_count.isin(7, 8), F.lit("bad_field_count"))
             .when(date.isNull(), F.lit("bad_date"))
             .when(action_time.isNull(), F.lit("bad_time"))

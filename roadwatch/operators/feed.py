@@ -85,7 +85,7 @@ SELECT feed_offset, topic, kafka_partition, ingest_time, value, date,
        CASE WHEN length(f3) >= 5 THEN f3 ELSE lpad(f3, 5, '0') END AS camera_id,
        f4 AS car_num, action_time, speed, f7 AS road_id,
        CASE WHEN n = 8 THEN (CASE WHEN length(f8) >= 2 THEN f8 ELSE lpad(f8, 2, '0') END) END AS area_id,
-       CASE WHEN value IS NULL OR trim(value) = '' THEN 'empty_record'
+       CASE WHEN value IS NULL OR trim(value, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) = '' THEN 'empty_record'
             WHEN n NOT IN (7, 8) THEN 'bad_field_count'
             WHEN date IS NULL THEN 'bad_date'
             WHEN action_time IS NULL THEN 'bad_time'

@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadwatch import schemas
 from roadwatch.functions import time
 from roadwatch.functions.joins import bounded_broadcast
 from roadwatch.functions.text import pad_left
 from roadwatch.operators.passages import passages_in_range
+from roadwatch.operators.tasks import task_parameters
 from roadwatch.operators.sequences import (
     DEFAULT_BUCKET_SECONDS,
     running_count,
@@ -279,6 +281,38 @@ def route_conversion(passages: DataFrame, start_date, end_date, route: list[str]
     return route_conversion_from_matches(route_matches(passages, start_date, end_date, route), route)
 
 
+def route_conversion_by_task(passages: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The conversion of every stored route, each over its task's own date range, in one pass.
+
+    Each passage looks ahead as far as the longest route goes, once for each distinct date range
+    it lies in, and is compared with the routes that begin at its monitor. How far a route is
+    followed from there counts for all its shorter beginnings too, so nothing is searched twice.
+    Tasks without dates or a route have no rows; a reversed range has counts of 0.
+    """
+    routes = (task_parameters(tasks).where(
+        (F.col("task_type") == schemas.TASK_TYPE_ROUTE_CONVERSION) & F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+        & F.exists("road_flow", lambda m: m != "")).select("task_id", F.struct("start_date", "end_date").alias("range"), F.col("road_flow").alias("route")))
+    longest = routes.agg(F.max(F.size("route"))).first()[0] or 1
+    start, end = F.col("range.start_date"), F.col("range.end_date")
+    dates = routes.where(start <= end).select("range", F.explode(F.sequence(start, end)).alias("date")).distinct()
+    # Stored tasks are few, and so are the dates of their ranges.
+    kept = passages.where(F.col("car_num").isNotNull()).join(bounded_broadcast(dates), "date").select(
+        "range", "car_num", "passage_id", "action_time", "monitor_id")
+    ahead = with_following(kept, ["range", "car_num"], ORDER, "monitor_id", longest - 1)
+    seen = F.array("monitor_id", *(f"next_{i}" for i in range(1, longest)))
+    same = F.zip_with("route", F.slice(seen, 1, F.size("route")), lambda a, b: F.coalesce(a == b, F.lit(False)))
+    parting = F.array_position(same, False)
+    followed = F.when(parting > 0, parting - 1).otherwise(F.size("route"))
+    reached = (ahead.withColumn("first", F.col("monitor_id")).join(bounded_broadcast(routes.withColumn("first", F.col("route")[0])), ["range", "first"])
+               .groupBy("task_id", followed.alias("followed")).agg(F.count(F.lit(1)).alias("times")))
+    steps = routes.select("task_id", "route", F.posexplode("route").alias("at", "monitor")).withColumn("step", F.col("at") + 1)
+    counted = (steps.join(reached, (steps["task_id"] == reached["task_id"]) & (F.col("followed") >= F.col("step")), "left")
+               .groupBy(steps["task_id"], "step", F.array_join(F.slice("route", 1, F.col("step")), ",").alias("route_prefix"))
+               .agg(F.coalesce(F.sum("times"), F.lit(0)).alias("match_count")))
+    before = F.lag("match_count").over(Window.partitionBy("task_id").orderBy("step"))
+    return counted.withColumn("conversion_rate", F.when(before > 0, F.col("match_count") / before))
+
+
 def route_conversion_daily(passages: DataFrame, start_date, end_date, route: list[str]) -> DataFrame:
     """Route conversion per filing date: tracks are cut at day boundaries (the date column).
 

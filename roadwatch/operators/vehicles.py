@@ -72,11 +72,12 @@ GROUP BY car_num
 """
 
 
-def vehicle_day(passages: DataFrame) -> DataFrame:
-    """What the passages of one filing date add to each plate's history; repeated rows count once."""
-    return passages.where(F.col("car_num").isNotNull()).groupBy("car_num").agg(
+def vehicle_days(passages: DataFrame) -> DataFrame:
+    """What the passages of each filing date add to each plate's history; repeated rows count once."""
+    return passages.where(F.col("car_num").isNotNull()).groupBy("car_num", "date").agg(
         F.count_distinct("passage_id").alias("passage_count"), F.min("action_time").alias("first_time"),
-        F.max(F.struct("action_time", "passage_id", "monitor_id")).alias("last"))
+        F.max(F.struct("action_time", "passage_id", "monitor_id")).alias("last")).select(
+        "car_num", "passage_count", "first_time", "last", "date")
 
 
 def vehicle_history(days: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.operators.vehicles import vehicle_day, vehicle_history
+from roadwatch.operators.vehicles import vehicle_days, vehicle_history
 from roadwatch.plans.sinks import replace_partition
 from roadwatch.session import new_run_dir
 from roadwatch.sources import Tables
@@ -22,9 +22,17 @@ HISTORY = ("car_num string, passage_count long, day_count long, first_time times
            "last_monitor_id string, as_of date")
 
 
-def load_date(passages: DataFrame, date: dt.date, root: str) -> None:
-    """Store what one filing date adds; only that date's passages are read."""
-    replace_partition(vehicle_day(passages.where(F.col("date") == F.lit(date))), f"{root}/vehicle_days", "date", date)
+def load_date(passages: DataFrame, date: dt.date, root: str) -> DataFrame:
+    """Store what one filing date adds and bring the history up to date; only that date's passages are read."""
+    days = vehicle_days(passages.where(F.col("date") == F.lit(date)))
+    replace_partition(days.drop("date"), f"{root}/vehicle_days", "date", date)
+    return refresh_history(passages.sparkSession, root)
+
+
+def load_all(passages: DataFrame, root: str) -> DataFrame:
+    """Store what every filing date adds in one pass over the passages, and bring the history up to date."""
+    vehicle_days(passages).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(f"{root}/vehicle_days")
+    return refresh_history(passages.sparkSession, root)
 
 
 def refresh_history(spark: SparkSession, root: str) -> DataFrame:
@@ -37,9 +45,5 @@ def refresh_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_vehicle_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every filing date of the passages, one after another, into a fresh history."""
-    passages, root = Tables(spark, tables_dir).passages(), new_run_dir(spark, "vehicle_history")
-    dates = [row["date"] for row in passages.select("date").distinct().orderBy("date").collect()]
-    for date in dates:
-        load_date(passages, date, root)
-    return refresh_history(spark, root) if dates else spark.createDataFrame([], HISTORY).drop("as_of")
+    """Load every filing date of the passages into a fresh history."""
+    return load_all(Tables(spark, tables_dir).passages(), new_run_dir(spark, "vehicle_history"))

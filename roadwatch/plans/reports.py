@@ -482,6 +482,12 @@ def route_conversion(spark: SparkSession, tables_dir: str,
     return tracks.route_conversion(t.passages(), p.start_date, p.end_date, p.road_flow)
 
 
+def route_conversion_by_task(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much traffic follows each stored route, step by step, over its task's own dates."""
+    t = Tables(spark, tables_dir)
+    return tracks.route_conversion_by_task(t.passages(), t.tasks())
+
+
 def route_conversion_daily(spark: SparkSession, tables_dir: str,
         task_id: int | None = None) -> DataFrame:
     """Route conversion per filing date: tracks are cut at day boundaries (the date column)."""

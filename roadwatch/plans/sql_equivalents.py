@@ -133,6 +133,8 @@ def report_sql(p: ReportParams) -> dict[str, str]:
         "feed_ingest_job": feed.LANDED_FEED_SQL.format(classified=classified),
         "stream_congestion": windows,
         "live_speed_windows_job": windows,
+        "live_congestion_job": live.CONGESTIONS_SQL.format(windows=windows),
+        "live_pursuit_job": live.PURSUITS_SQL.format(alerts=alerts),
         "stream_monitor_minute_counts": live.MINUTE_COUNTS_SQL.format(classified=classified),
         "stream_reject_counts": live.REJECT_COUNTS_SQL.format(classified=classified),
         "stream_feed_dedup": live.FEED_DEDUP_SQL,

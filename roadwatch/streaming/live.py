@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,6 +29,8 @@ from roadwatch.streaming import sinks
 from roadwatch.streaming.source import BATCH_INTERVAL
 
 LATENESS = "2 minutes"
+PANE = "10 seconds"
+PURSUIT_SECONDS = 600
 
 
 @dataclass(frozen=True)
@@ -90,6 +92,55 @@ def congestion_windows(passages: DataFrame, length: str = "60 seconds", slide: s
                     F.expr("speed_sum div car_count").alias("avg_speed")))
 
 
+def speed_panes(passages: DataFrame, pane: str = PANE, lateness: str = LATENESS) -> DataFrame:
+    """Per monitor and pane of time: speed sum and record count.
+
+    Panes don't overlap, so each record updates one state row, where sliding windows would take
+    one for every window it lies in. :func:`windows_of_panes` puts the windows together.
+    """
+    return (passages.withWatermark("action_time", lateness).groupBy(F.window("action_time", pane).alias("w"), "monitor_id")
+            .agg(F.sum("speed").cast("bigint").alias("speed_sum"), F.count(F.lit(1)).alias("car_count"))
+            .select(F.col("w.start").alias("pane_start"), "monitor_id", "speed_sum", "car_count"))
+
+
+def windows_of_panes(panes: DataFrame, length: str = "60 seconds", slide: str = PANE) -> DataFrame:
+    """The rows of :func:`congestion_windows` from the sums of panes that are ``slide`` long."""
+    first = F.col("pane_start") - F.expr(f"interval {length}") + F.expr(f"interval {slide}")
+    starts = F.sequence(first, F.col("pane_start"), F.expr(f"interval {slide}"))
+    return (panes.withColumn("window_start", F.explode(starts)).groupBy("window_start", "monitor_id")
+            .agg(F.sum("speed_sum").alias("speed_sum"), F.sum("car_count").alias("car_count"))
+            .select("window_start", (F.col("window_start") + F.expr(f"interval {length}")).alias("window_end"),
+                    "monitor_id", "speed_sum", "car_count", F.expr("speed_sum div car_count").alias("avg_speed")))
+
+
+def congestions(windows: DataFrame, slide: str = PANE, slow_below: int = 60, min_cars: int = 2) -> DataFrame:
+    """Longest unbroken runs of slow windows at each monitor, with when and how slow they were.
+
+    A window is slow if its average speed is below ``slow_below`` and it holds ``min_cars`` or
+    more. A window that is missing or not slow ends the run.
+    """
+    order = Window.partitionBy("monitor_id").orderBy("window_start")
+    slow = windows.where((F.col("avg_speed") < slow_below) & (F.col("car_count") >= min_cars))
+    follows = F.lag("window_start").over(order) + F.expr(f"interval {slide}") == F.col("window_start")
+    run = F.sum(F.when(follows, 0).otherwise(1)).over(order)
+    return slow.withColumn("run", run).groupBy("monitor_id", "run").agg(
+        F.min("window_start").alias("start_time"), F.max("window_end").alias("end_time"), F.count(F.lit(1)).alias("window_count"),
+        F.min("avg_speed").alias("lowest_avg_speed"), F.max("car_count").alias("max_car_count")).drop("run")
+
+
+def next_sightings(sightings: DataFrame, seconds: int = PURSUIT_SECONDS) -> DataFrame:
+    """For each sighting (car_num, monitor_id, action_time) where its plate was seen next, if within ``seconds``.
+
+    ``to_monitors`` lists all monitors of that next moment; it and ``to_time`` are null without one.
+    """
+    moments = sightings.groupBy("car_num", "action_time").agg(F.sort_array(F.collect_set(F.struct("monitor_id"))).alias("monitors"))
+    then = F.lead(F.struct("action_time", "monitors")).over(Window.partitionBy("car_num").orderBy("action_time"))
+    near = F.when(F.unix_seconds(then["action_time"]) - F.unix_seconds("action_time") <= seconds, then)
+    return moments.withColumn("then", near).select(
+        "car_num", F.col("action_time").alias("from_time"), F.explode("monitors.monitor_id").alias("from_monitor_id"),
+        F.col("then.action_time").alias("to_time"), F.col("then.monitors.monitor_id").alias("to_monitors"))
+
+
 def minute_counts(passages: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Per monitor and minute: records and exact distinct plates.
 
@@ -172,11 +223,67 @@ def start_parse(feed: DataFrame, paths: Paths, trigger: Trigger = LIVE) -> Strea
     return run_batches(feed, paths.checkpoint("parse"), trigger, "append", write, None)
 
 
-def start_aggregate(result: DataFrame, paths: Paths, name: str,
-                    trigger: Trigger = LIVE) -> StreamingQuery:
-    """Run a streaming aggregation in update mode into the change log ``name``."""
+def start_aggregate(result: DataFrame, paths: Paths, name: str, trigger: Trigger = LIVE,
+                    keys: list[str] | None = None) -> StreamingQuery:
+    """Run a streaming aggregation in update mode into the change log ``name``.
+
+    Name its ``keys`` to have the log compacted as the job runs.
+    """
     return run_batches(result, paths.checkpoint(name), trigger, "update",
-                sinks.change_log_writer(paths.out(name)))
+                sinks.change_log_writer(paths.out(name), keys))
+
+
+PANE_KEYS = ["pane_start", "monitor_id"]
+PANES = "pane_start timestamp, monitor_id string, speed_sum long, car_count long"
+
+
+def start_speed_windows(feed: DataFrame, paths: Paths, trigger: Trigger = LIVE) -> StreamingQuery:
+    """Keep the sums that the sliding speed windows are made of."""
+    return start_aggregate(speed_panes(normalized_stream(feed)), paths, "panes", trigger, PANE_KEYS)
+
+
+def read_speed_windows(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The sliding speed windows as they stand now; the job may be running."""
+    return windows_of_panes(sinks.read_latest(spark, paths.out("panes"), spark.createDataFrame([], PANES).schema, PANE_KEYS))
+
+
+PURSUIT_KEYS = ["car_num", "from_time", "from_monitor_id"]
+SIGHTINGS = "car_num string, monitor_id string, action_time timestamp"
+PURSUITS = "car_num string, from_time timestamp, from_monitor_id string, to_time timestamp, to_monitors array<string>"
+
+
+def start_pursuit(feed: DataFrame, watch_list_path: str, paths: Paths, trigger: Trigger = LIVE,
+                  seconds: int = PURSUIT_SECONDS) -> StreamingQuery:
+    """Follow listed vehicles: store where each was seen next, for every sighting.
+
+    A record may arrive late and stand between two sightings that were paired before. So each
+    batch looks at all stored sightings around its own, and writes the next sighting of each of
+    them anew; the latest one counts. Batches that run again replace their own rows.
+    """
+    sightings, pursuits = paths.out("sightings"), paths.out("pursuits")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        listed = watchlist_plates(read_watch_plates(spark, watch_list_path))
+        columns = spark.createDataFrame([], SIGHTINGS).schema
+        sinks.write_batch(accepted(classify_feed(batch)).join(listed, "car_num", "left_semi").select(*columns.fieldNames()).distinct(), batch_id, sightings)
+        stored = spark.read.schema(f"{SIGHTINGS}, {sinks.BATCH_COL} long").parquet(sightings)
+        new = stored.where(F.col(sinks.BATCH_COL) == batch_id)
+        first, last = new.agg(F.min("action_time"), F.max("action_time")).first()
+        reach = F.expr(f"interval {int(seconds)} seconds")
+        around = stored.where((F.col(sinks.BATCH_COL) <= batch_id) & F.col("action_time").between(F.lit(first) - reach, F.lit(last) + reach))
+        around = around.join(new.select("car_num").distinct(), "car_num", "left_semi")
+        sinks.write_batch(next_sightings(around, seconds).where(F.col("from_time") <= F.lit(last)), batch_id, pursuits)
+
+    return run_batches(feed, paths.checkpoint("pursuit"), trigger, "append", write)
+
+
+def read_pursuits(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Pairs of successive sightings of a listed plate as they stand now."""
+    latest = sinks.read_latest(spark, paths.out("pursuits"), spark.createDataFrame([], PURSUITS).schema, PURSUIT_KEYS)
+    return latest.where(F.col("to_time").isNotNull()).select(
+        *PURSUIT_KEYS, "to_time", F.explode("to_monitors").alias("to_monitor_id"),
+        (F.unix_seconds("to_time") - F.unix_seconds("from_time")).alias("gap_seconds"))
 
 
 def start_append(result: DataFrame, paths: Paths, name: str,
@@ -304,6 +411,27 @@ SELECT window_start, window_start + INTERVAL 60 SECOND AS window_end, monitor_id
 FROM w GROUP BY window_start, monitor_id
 """
 
+CONGESTIONS_SQL = """
+WITH s AS (SELECT *, lag(window_start) OVER (PARTITION BY monitor_id ORDER BY window_start) AS before
+           FROM ({windows}) WHERE avg_speed < 60 AND car_count >= 2),
+r AS (SELECT *, sum(CASE WHEN before + INTERVAL 10 SECOND = window_start THEN 0 ELSE 1 END)
+                    OVER (PARTITION BY monitor_id ORDER BY window_start) AS run FROM s)
+SELECT monitor_id, min(window_start) AS start_time, max(window_end) AS end_time, count(*) AS window_count,
+       min(avg_speed) AS lowest_avg_speed, max(car_count) AS max_car_count
+FROM r GROUP BY monitor_id, run
+"""
+
+PURSUITS_SQL = """
+WITH s AS (SELECT DISTINCT car_num, monitor_id, action_time FROM ({alerts})),
+m AS (SELECT car_num, action_time, lead(action_time) OVER (PARTITION BY car_num ORDER BY action_time) AS then_time
+      FROM (SELECT DISTINCT car_num, action_time FROM s))
+SELECT a.car_num, a.action_time AS from_time, a.monitor_id AS from_monitor_id, b.action_time AS to_time,
+       b.monitor_id AS to_monitor_id, CAST(epoch(b.action_time) - epoch(a.action_time) AS BIGINT) AS gap_seconds
+FROM s a JOIN m ON m.car_num = a.car_num AND m.action_time = a.action_time
+JOIN s b ON b.car_num = a.car_num AND b.action_time = m.then_time
+WHERE epoch(b.action_time) - epoch(a.action_time) <= 600
+"""
+
 MINUTE_COUNTS_SQL = """
 SELECT to_timestamp(floor(epoch(action_time) / 60) * 60) AS minute_start, monitor_id, count(*) AS car_count,
        count(DISTINCT car_num) AS vehicle_count

@@ -40,9 +40,9 @@ def stream_parse_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_congestion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-monitor speed sum, count and average over 60 s windows sliding by 10 s."""
-    return _aggregate(spark, tables_dir, "congestion",
-                      lambda f: live.congestion_windows(live.normalized_stream(f)),
-                      ["window_start", "monitor_id"])
+    paths = _paths(spark, "congestion")
+    live.await_end(live.start_speed_windows(stored_feed_stream(spark, tables_dir), paths, live.CATCH_UP))
+    return live.read_speed_windows(spark, paths)
 
 
 def stream_monitor_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,11 +88,23 @@ def live_watchlist_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_speed_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding-window speeds per monitor, with rejected records quarantined alongside."""
     paths = _paths(spark, "speed_windows")
-    windows = live.congestion_windows(live.normalized_stream(stored_feed_stream(spark, tables_dir)))
-    q1 = live.start_aggregate(windows, paths, "windows", live.CATCH_UP)
+    q1 = live.start_speed_windows(stored_feed_stream(spark, tables_dir), paths, live.CATCH_UP)
     q2 = live.start_quarantine(stored_feed_stream(spark, tables_dir), paths, live.CATCH_UP)
     live.await_end(q1, q2)
-    return sinks.read_latest(spark, paths.out("windows"), windows.schema, ["window_start", "monitor_id"])
+    return live.read_speed_windows(spark, paths)
+
+
+def live_congestion_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where traffic was congested, from when to when and how slow, from the live speed windows."""
+    return live.congestions(live_speed_windows_job(spark, tables_dir))
+
+
+def live_pursuit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch-listed vehicles from checkpoint to checkpoint: successive sightings within 10 minutes."""
+    paths = _paths(spark, "pursuit")
+    feed = stored_feed_stream(spark, tables_dir)
+    live.await_end(live.start_pursuit(feed, table_path(tables_dir, "watch_plates"), paths, live.CATCH_UP))
+    return live.read_pursuits(spark, paths)
 
 
 def live_roads_job(spark: SparkSession, tables_dir: str) -> DataFrame:

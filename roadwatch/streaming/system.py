@@ -27,7 +27,7 @@ ACCOUNTS = "topic string, kafka_partition int, records long, rejected long, aler
 
 def start_system(feed: DataFrame, watch_list_path: str, paths: live.Paths,
                  trigger: live.Trigger = live.LIVE) -> list[StreamingQuery]:
-    """Start both queries: ``windows``, and ``alerts`` with ``quarantine`` and ``accounts``.
+    """Start both queries: ``panes`` (read by :func:`live.read_speed_windows`), and ``alerts`` with ``quarantine`` and ``accounts``.
 
     Alerts, rejects and counts of a micro-batch come from one pass over it and are stored
     under its batch id, so a batch that is run again replaces its own rows.
@@ -47,8 +47,7 @@ def start_system(feed: DataFrame, watch_list_path: str, paths: live.Paths,
         finally:
             records.unpersist()
 
-    windows = live.congestion_windows(live.normalized_stream(feed))
-    return [live.start_aggregate(windows, paths, "windows", trigger),
+    return [live.start_speed_windows(feed, paths, trigger),
             live.run_batches(feed, paths.checkpoint("records"), trigger, "append", write)]
 
 

@@ -20,6 +20,11 @@ def feed_df(spark, values):
                                  schemas.PASSAGE_FEED)
 
 
+def test_records_of_white_space_only_are_empty(spark):
+    values = ["\t\t\t\t\t\t\t", "\r\n", " \t\r\n\f\x0b ", "\t" * 2]
+    assert {r["reason"] for r in feed.classify_feed(feed_df(spark, values)).collect()} == {"empty_record"}
+
+
 def test_feed_reasons_in_order(spark):
     values = [
         GOOD,

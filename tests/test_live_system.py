@@ -19,4 +19,4 @@ def test_resumed_system_accounts_for_every_record_once(spark, sf0001, scratch):
     totals = accounts.selectExpr("sum(rejected)", "sum(alerts)").first()
     assert totals[0] == spark.read.parquet(paths.out("quarantine")).count() > 0
     assert totals[1] == spark.read.parquet(paths.out("alerts")).count() > 0
-    assert spark.read.parquet(paths.out("windows")).count() > 0
+    assert live.read_speed_windows(spark, paths).count() > 0

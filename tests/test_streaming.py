@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -97,7 +98,8 @@ def test_window_state_survives_restart(spark, sf0001, scratch):
     def run():
         stream = file_feed(spark, feed_dir, "*.parquet")
         live.await_end(live.start_aggregate(live.congestion_windows(live.normalized_stream(stream)),
-                                            paths, "windows", live.CATCH_UP))
+                                            paths, "windows", live.CATCH_UP),
+                       live.start_speed_windows(stream, paths, live.CATCH_UP))
 
     early.coalesce(1).write.parquet(f"{scratch}/early")
     late.coalesce(1).write.parquet(f"{scratch}/late")
@@ -110,6 +112,42 @@ def test_window_state_survives_restart(spark, sf0001, scratch):
     schema = live.congestion_windows(norm).schema
     got = sinks.read_latest(spark, paths.out("windows"), schema, ["window_start", "monitor_id"])
     assert spark_rows(got) == expected
+    # Windows put together from panes are the same, with one state row per record instead of six.
+    assert spark_rows(live.read_speed_windows(spark, paths)) == expected
+
+
+def test_pursuits_survive_restarts_and_late_records(spark, sf0001, scratch):
+    # Many plates are listed here, so that there are many pairs; every file is in arrival order and brings late records.
+    plates = live.normalized_stream(Tables(spark, sf0001).feed()).where("car_num is not null and crc32(car_num) % 9 > 0").select("car_num").distinct()
+    plates.coalesce(1).write.parquet(f"{scratch}/listed.parquet")
+    pending = split_feed(sf0001, f"{scratch}/feed", 5)
+    paths = live.Paths(f"{scratch}/job")
+    for released in (pending[:2], pending[2:4], pending[4:]):
+        for path in released:
+            release(path)
+        stream = file_feed(spark, f"{scratch}/feed", "*.parquet", max_files_per_trigger=1)
+        live.await_end(live.start_pursuit(stream, f"{scratch}/listed.parquet", paths, live.CATCH_UP))
+    seen = {}
+    for r in live.normalized_stream(Tables(spark, sf0001).feed()).join(plates, "car_num", "left_semi").collect():
+        seen.setdefault(r["car_num"], {}).setdefault(r["action_time"], set()).add(r["monitor_id"])
+    want = set()
+    for plate, moments in seen.items():
+        times = sorted(moments)
+        want |= {(plate, a, m, b, n, int((b - a).total_seconds())) for a, b in zip(times, times[1:]) if (b - a).total_seconds() <= 600
+                 for m in moments[a] for n in moments[b]}
+    got = [tuple(r) for r in live.read_pursuits(spark, paths).collect()]
+    assert set(got) == want and len(got) == len(want) > 20
+
+
+def test_congestions_end_at_fast_missing_and_nearly_empty_windows(spark):
+    at = lambda seconds: dt.datetime.fromtimestamp(1_700_000_000 + seconds, dt.timezone.utc)
+    windows = spark.createDataFrame(
+        [(at(s), at(s + 60), m, 0, cars, speed) for m, s, cars, speed in (
+            ("a", 0, 2, 59), ("a", 10, 5, 30), ("a", 20, 9, 60), ("a", 30, 3, 10), ("a", 50, 2, 20), ("a", 60, 1, 20), ("b", 10, 2, 0), (None, 0, 4, 1))],
+        "window_start timestamp, window_end timestamp, monitor_id string, speed_sum long, car_count long, avg_speed long")
+    got = {tuple(r) for r in live.congestions(windows).selectExpr(
+        "monitor_id", "unix_seconds(start_time) - 1700000000", "unix_seconds(end_time) - 1700000000", "window_count", "lowest_avg_speed", "max_car_count").collect()}
+    assert got == {("a", 0, 70, 2, 30, 5), ("a", 30, 90, 1, 10, 3), ("a", 50, 110, 1, 20, 2), ("b", 10, 70, 1, 0, 2), (None, 0, 60, 1, 1, 4)}
 
 
 def test_late_record_behind_watermark_is_dropped(spark, scratch):
@@ -232,6 +270,23 @@ def test_arrival_time_windows(spark, sf0001):
     assert total == 6 * norm.count()
 
 
+def test_readers_skip_batches_that_a_snapshot_covers(spark, scratch):
+    path, schema = f"{scratch}/log", "k string, v long"
+    write = sinks.change_log_writer(path, ["k"], compact_every=2)
+    state = {}
+    for batch_id in range(6):
+        rows = {"all": batch_id, f"only {batch_id}": batch_id}
+        state |= rows
+        frame = spark.createDataFrame([*rows.items()], schema)
+        write(frame, batch_id)
+        write(frame, batch_id)  # as after a failure between the write and its commit
+        latest = sinks.read_latest(spark, path, frame.schema, ["k"])
+        assert {r["k"]: r["v"] for r in latest.collect()} == state
+    assert sinks.current_snapshot(spark, path)[0] == 3
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^]]*_batch_id#\d+L? > 3", plan)
+
+
 def test_change_log_compaction_keeps_latest_rows(spark, scratch):
     df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
     sinks.write_batch(df, 0, f"{scratch}/log")
