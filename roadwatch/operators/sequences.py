@@ -41,12 +41,15 @@ def with_buckets(df: DataFrame, keys: list[str], time_col: str, bucket_seconds:
     """Add the time bucket of each row: one for a whole key, several for hot keys.
 
     The helpers below add buckets themselves; bucket once up front to share
-    one hot-key pass between several helpers on the same rows.
+    one hot-key pass between several helpers on the same rows. Rows that
+    have their buckets, such as stored tracks, keep them.
 
     A hot key's width is its time span times ``hot_rows / rows``, at least one
     second. The hot-key list has at most ``rows / hot_rows`` entries and is
     broadcast. Without ``hot_rows`` all buckets are ``bucket_seconds`` wide.
     """
+    if BUCKET in df.columns:
+        return df
     secs = time.epoch_seconds(F.col(time_col))
     if hot_rows is None:
         return df.withColumn(BUCKET, F.floor(secs / int(bucket_seconds)))
@@ -74,7 +77,7 @@ def with_previous(df: DataFrame, key, order: list[str], carry: list[str],
     Rows are ordered by ``order`` within ``key``; the first row of a key gets nulls.
     """
     keys = _as_list(key)
-    bucketed = df if BUCKET in df.columns else with_buckets(df, keys, time_col, bucket_seconds, hot_rows)
+    bucketed = with_buckets(df, keys, time_col, bucket_seconds, hot_rows)
     payload = F.struct(*[F.col(c) for c in carry])
     ordering = F.struct(*[F.col(c) for c in order])
     if list(carry) == [order[0]]:
@@ -105,7 +108,7 @@ def with_following(df: DataFrame, key, order: list[str], value: str, n: int,
     keys = _as_list(key)
     if n < 1:
         return df
-    bucketed = df if BUCKET in df.columns else with_buckets(df, keys, time_col, bucket_seconds, hot_rows)
+    bucketed = with_buckets(df, keys, time_col, bucket_seconds, hot_rows)
     w_in = Window.partitionBy(*keys, BUCKET).orderBy(*order)
     w_all = Window.partitionBy(*keys, BUCKET)
     ranked = bucketed.select(
@@ -134,7 +137,7 @@ def running_count(df: DataFrame, key, order: list[str], flag: str, out: str,
                   hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Add ``out``: the number of rows with ``flag`` true up to and including each row, per key."""
     keys = _as_list(key)
-    bucketed = df if BUCKET in df.columns else with_buckets(df, keys, time_col, bucket_seconds, hot_rows)
+    bucketed = with_buckets(df, keys, time_col, bucket_seconds, hot_rows)
     hits = F.col(flag).cast("int")
     per_bucket = bucketed.groupBy(*keys, BUCKET).agg(F.sum(hits).alias("_s"))
     before = per_bucket.select(

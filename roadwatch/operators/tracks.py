@@ -19,6 +19,7 @@ from roadwatch.functions.text import pad_left
 from roadwatch.operators.passages import passages_in_range
 from roadwatch.operators.tasks import task_parameters
 from roadwatch.operators.sequences import (
+    BUCKET,
     DEFAULT_BUCKET_SECONDS,
     running_count,
     with_buckets,
@@ -34,6 +35,12 @@ def plated_passages(passages: DataFrame, start_date, end_date) -> DataFrame:
     return passages_in_range(passages, start_date, end_date).where(F.col("car_num").isNotNull())
 
 
+def _plate_rows(passages: DataFrame, start_date, end_date, *columns: str) -> DataFrame:
+    """Some columns of the passages with a plate; stored tracks keep their buckets."""
+    kept = plated_passages(passages, start_date, end_date)
+    return kept.select(*columns, *(c for c in kept.columns if c == BUCKET))
+
+
 def vehicle_tracks(passages: DataFrame, start_date, end_date) -> DataFrame:
     """One oldest-first track of monitor ids per plate; repeated monitors stay."""
     kept = plated_passages(passages, start_date, end_date)
@@ -55,8 +62,7 @@ GROUP BY car_num
 
 def passage_gaps(passages: DataFrame, start_date, end_date) -> DataFrame:
     """Every passage with the time since the same plate's previous passage."""
-    kept = plated_passages(passages, start_date, end_date) \
-        .select("car_num", "passage_id", "action_time")
+    kept = _plate_rows(passages, start_date, end_date, "car_num", "passage_id", "action_time")
     with_prev = with_previous(kept, "car_num", ORDER, ["action_time"])
     return with_prev.select(
         "car_num", "passage_id", "action_time", F.col("prev_action_time").alias("previous_time"),
@@ -74,8 +80,7 @@ FROM (SELECT car_num, passage_id, action_time,
 
 def transitions(passages: DataFrame, start_date, end_date) -> DataFrame:
     """Adjacent pairs of each plate's track: (car_num, from_monitor, to_monitor, gap_seconds)."""
-    kept = plated_passages(passages, start_date, end_date) \
-        .select("car_num", "passage_id", "action_time", "monitor_id")
+    kept = _plate_rows(passages, start_date, end_date, "car_num", "passage_id", "action_time", "monitor_id")
     with_prev = with_previous(kept, "car_num", ORDER, ["action_time", "monitor_id"])
     return with_prev.where(F.col("prev_monitor_id").isNotNull()).select(
         "car_num", F.col("prev_monitor_id").alias("from_monitor"),
@@ -122,8 +127,7 @@ FROM t WHERE from_monitor IS NOT NULL AND from_monitor <> to_monitor AND gap <=
 
 def trip_passages(passages: DataFrame, start_date, end_date, max_gap_seconds: int = TRIP_GAP_SECONDS) -> DataFrame:
     """Each plate's passages with ``trip_no``: a new trip begins after a gap longer than ``max_gap_seconds``."""
-    kept = with_buckets(plated_passages(passages, start_date, end_date)
-                        .select("car_num", "passage_id", "action_time", "monitor_id", "area_id"),
+    kept = with_buckets(_plate_rows(passages, start_date, end_date, "car_num", "passage_id", "action_time", "monitor_id", "area_id"),
                         ["car_num"], "action_time", DEFAULT_BUCKET_SECONDS)
     with_prev = with_previous(kept, "car_num", ORDER, ["action_time"])
     flagged = with_prev.withColumn(
@@ -226,8 +230,7 @@ def route_prefixes(route: list[str]):
 
 def route_matches(passages: DataFrame, start_date, end_date, route: list[str]) -> DataFrame:
     """Per plate and step i: how often the route's first i monitors occur consecutively."""
-    kept = plated_passages(passages, start_date, end_date) \
-        .select("car_num", "passage_id", "action_time", "monitor_id")
+    kept = _plate_rows(passages, start_date, end_date, "car_num", "passage_id", "action_time", "monitor_id")
     hits = route_hits(kept, ["car_num"], route)
     return hits.select("car_num", "step",
                        F.element_at(route_prefixes(route), F.col("step")).alias("route_prefix"),

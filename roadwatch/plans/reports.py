@@ -21,6 +21,7 @@ from roadwatch.operators import (
     health,
     passages as rows,
     quality,
+    reach,
     sampling,
     speed,
     tasks as task_ops,
@@ -482,6 +483,13 @@ def route_conversion(spark: SparkSession, tables_dir: str,
     return tracks.route_conversion(t.passages(), p.start_date, p.end_date, p.road_flow)
 
 
+def reachable_monitors(spark: SparkSession, tables_dir: str, task_id: int | None = None, start: str = "000001") -> DataFrame:
+    """How soon a vehicle that leaves one checkpoint can reach each other one."""
+    t = Tables(spark, tables_dir)
+    p = _flow_task(t, task_id)
+    return reach.reachable_monitors(reach.fastest_links(t.passages(), p.start_date, p.end_date), start)
+
+
 def route_conversion_by_task(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much traffic follows each stored route, step by step, over its task's own dates."""
     t = Tables(spark, tables_dir)

@@ -107,6 +107,7 @@ def report_sql(p: ReportParams) -> dict[str, str]:
             **rng, task_id=p.sample_task_id, stratified_vehicle_sample=sample_sql),
         "vehicle_tracks": tracks.VEHICLE_TRACKS_SQL.format(**rng),
         "passage_gaps": tracks.PASSAGE_GAPS_SQL.format(**rng),
+        "track_store_job": tracks.PASSAGE_GAPS_SQL.format(**rng),
         "monitor_transitions": tracks.MONITOR_TRANSITIONS_SQL.format(**rng),
         "monitor_travel_times": tracks.MONITOR_TRAVEL_TIMES_SQL.format(**rng),
         "vehicle_trips": tracks.VEHICLE_TRIPS_SQL.format(**rng),

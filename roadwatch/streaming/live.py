@@ -31,6 +31,7 @@ from roadwatch.streaming.source import BATCH_INTERVAL
 LATENESS = "2 minutes"
 PANE = "10 seconds"
 PURSUIT_SECONDS = 600
+TRACKED_PLATES = 10_000
 
 
 @dataclass(frozen=True)
@@ -166,6 +167,29 @@ def distinct_vehicle_windows(passages: DataFrame, length: str = "10 minutes",
                     F.hll_sketch_estimate("sketch").cast("double").alias("approx_vehicles")))
 
 
+def plate_shares(passages: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Per hour: the number of records and a summary of the plates that make up most of them.
+
+    The summary tracks a fixed number of plates, whatever passes. Its counts are off by at most
+    0.02 % of the records, and exact while it has room for all plates.
+    """
+    return (passages.where(F.col("car_num").isNotNull()).withWatermark("action_time", lateness).groupBy(F.window("action_time", "1 hour").alias("w"))
+            .agg(F.count(F.lit(1)).alias("hour_records"), F.expr(f"approx_top_k_accumulate(car_num, {TRACKED_PLATES})").alias("plates"))
+            .select(F.col("w.start").alias("hour_start"), "hour_records", "plates"))
+
+
+def frequent_plates(shares: DataFrame) -> DataFrame:
+    """Plates with more than 0.2 % of an hour's records, from :func:`plate_shares`.
+
+    Counts may be off by 0.02 % of the records, so plates from 0.175 % on are listed. Hours
+    with fewer than 2,000 records are exact, and so is their limit.
+    """
+    listed = shares.select("hour_start", "hour_records", F.explode(F.expr("approx_top_k_estimate(plates, 1000)")).alias("plate"))
+    share = F.col("plate.count") / F.col("hour_records")
+    frequent = F.when(F.col("hour_records") < 2000, F.col("plate.count") * 500 > F.col("hour_records")).otherwise(share > 0.00175)
+    return listed.where(frequent).select("hour_start", F.col("plate.item").alias("car_num"), F.col("plate.count").alias("car_count"), "hour_records")
+
+
 def reject_counts(feed: DataFrame) -> DataFrame:
     """Rejected records per arrival hour and reason, however late a record comes in.
 

@@ -59,6 +59,11 @@ def stream_distinct_vehicles_approx(spark: SparkSession, tables_dir: str) -> Dat
                       ["window_start", "monitor_id"])
 
 
+def stream_frequent_vehicles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plates that make up an unusually large share of an hour's records."""
+    return live.frequent_plates(_aggregate(spark, tables_dir, "plate_shares", lambda f: live.plate_shares(live.normalized_stream(f)), ["hour_start"]))
+
+
 def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected feed records per arrival hour and reason."""
     return _aggregate(spark, tables_dir, "reject_counts", live.reject_counts,
