@@ -33,7 +33,7 @@ MIN_COUNT = 30
 BLOCK_BYTES = 2 << 20
 #: Text in one range. A task merges one range at a time, in about ten times this memory. The
 #: driver holds one bound for each range, as it does for any range partitioning.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 #: Bounds are drawn from every 1000th window of one document in 16; they only balance the ranges.
 DRAWN_DOCUMENTS, DRAWN_WINDOWS = 1 / 16, 1000
 
@@ -71,7 +71,7 @@ def read_windows(block: Block) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     distinct, ids = numbered(binaries(data[PHRASE_BYTES[data]], ends - starts))
     closed = np.append(0, np.cumsum(PIECE_ENDS[data]))
     piece = np.cumsum(np.append(True, (closed[starts[1:]] != closed[ends[:-1]]) | (rows[1:] != rows[:-1]))[:len(ids)])
-    windows = np.zeros((LONGEST, len(ids)), dtype=np.int64)
+    windows = np.zeros((LONGEST, len(ids)), dtype=np.int32)
     for k in range(min(LONGEST, len(ids))):
         windows[k, :len(ids) - k] = np.where(piece[k:] == piece[:len(ids) - k], ids[k:] + 1, 0)
     return distinct, windows, rows
@@ -80,10 +80,11 @@ def read_windows(block: Block) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 def merge(windows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort windows and add up the counts of equal ones."""
     bits = int(windows.max(initial=1)).bit_length()
+    wide = lambda column: column.astype(np.int64)
     if bits * LONGEST <= 63:
-        order = np.argsort(((windows[0] << bits | windows[1]) << bits | windows[2]) << bits | windows[3])
+        order = np.argsort(wide(windows[0]) << 3 * bits | wide(windows[1]) << 2 * bits | wide(windows[2]) << bits | windows[3])
     else:
-        order = np.lexsort((windows[2] << 32 | windows[3], windows[0] << 32 | windows[1]))
+        order = np.lexsort((wide(windows[2]) << 32 | windows[3], wide(windows[0]) << 32 | windows[1]))
     windows = windows[:, order]
     first = np.flatnonzero(changes(windows))
     return windows[:, first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
@@ -144,13 +145,15 @@ def _merged_range(min_count: int):
         words, windows, counts, known = [], [], [], 0
         for data, lengths, packed, count in zip(*(table[c] for c in ("words", "lengths", "windows", "counts"))):
             lengths, count = np.frombuffer(lengths.as_py(), np.uint32), np.frombuffer(count.as_py(), np.uint32)
-            part = np.frombuffer(packed.as_py(), np.uint16 if len(lengths) < 1 << 16 else np.uint32).reshape(LONGEST, -1).astype(np.int64)
+            part = np.frombuffer(packed.as_py(), np.uint16 if len(lengths) < 1 << 16 else np.uint32).reshape(LONGEST, -1).astype(np.int32)
             words.append(binaries(np.frombuffer(data.as_py(), np.uint8), lengths.astype(np.int64)))
-            windows.append(np.where(part, part + known, 0))
+            part[part > 0] += known
+            windows.append(part)
             counts.append(count.astype(np.int64))
             known += len(lengths)
         distinct, place = numbered(pa.concat_arrays(words))
-        windows, counts = merge(np.append(0, place + 1)[np.concatenate(windows, axis=1)], np.concatenate(counts))
+        windows = np.append(0, place + 1).astype(np.int32)[np.concatenate(windows, axis=1)]
+        windows, counts = merge(windows, np.concatenate(counts))
         phrases, totals = [[]], [int(counts.sum())]
         for size in range(1, LONGEST + 1):
             first = np.flatnonzero(changes(windows[:size]))
