@@ -6,7 +6,8 @@ import corpus_pipeline
 from roadwatch.llm import queries
 
 ALL = [queries.shards, queries.bpe_round_trip, queries.token_records, queries.repeated_words, queries.license_labels, queries.near_duplicates,
-       queries.quality_verdicts, queries.token_totals, queries.repeated_bytes]
+       queries.quality_verdicts, queries.token_totals, queries.repeated_bytes,
+       queries.repeated_lines]
 
 
 @pytest.mark.parametrize("query", ALL)
@@ -15,6 +16,13 @@ def test_one_row_per_document(spark, sf0001, query):
     assert rows.select("doc_id").distinct().count() == rows.count() == queries.texts(spark, sf0001).count()
 
 
+def test_phrases_and_whitened_vectors_of_tables_with_odd_rows(spark, odd_dir):
+    ranks = queries.collocations(spark, odd_dir).groupBy("lang").agg({"rank": "max", "phrase": "count"}).collect()
+    assert ranks and all(r[1] == r[2] <= 2000 for r in ranks)
+    whitened = queries.whitened_embeddings(spark, odd_dir)
+    assert whitened.filter("component = 1").count() > 400 and whitened.filter("identity_error > 0.0001 or isnan(whitened)").count() == 0
+
+
 def test_leaks_lie_in_documents(spark, sf0001):
     assert queries.benchmark_leaks(spark, sf0001).join(queries.texts(spark, sf0001), "doc_id").count() > 0
 
