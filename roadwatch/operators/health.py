@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions.joins import bounded_broadcast
@@ -236,6 +236,36 @@ FROM m LEFT JOIN c USING (date, monitor_id)
 """
 
 
+def camera_outages(passages: DataFrame, registry: DataFrame, start_date, end_date) -> DataFrame:
+    """Stretches of days without a passage at a registered camera: one row per camera and stretch.
+
+    ``ongoing`` tells that the camera was still silent on the last day. A camera's days with
+    passages are compared with the next one each, so the range is never expanded into days.
+    """
+    start, end = (F.lit(str(d)).cast("date") for d in (start_date, end_date))
+    registered, camera = registered_pairs(registry), ["monitor_id", "camera_id"]
+    seen = passages_in_range(passages, start_date, end_date).select(*camera, "date").distinct()
+    days = seen.join(registered, camera, "left_semi").union(registered.withColumn("date", F.date_sub(start, 1)))
+    following = F.lead("date").over(Window.partitionBy(*camera).orderBy("date"))
+    return (days.withColumn("next", F.coalesce(following, F.date_add(end, 1)))
+            .withColumn("days", F.date_diff("next", "date") - 1).where(F.col("days") > 0)
+            .select(*camera, F.date_add("date", 1).alias("first_date"), F.date_sub("next", 1).alias("last_date"), "days",
+                    (F.col("next") > end).alias("ongoing")))
+
+
+CAMERA_OUTAGES_SQL = """
+WITH days AS (SELECT CAST(d AS DATE) AS date FROM range(DATE '{start}', DATE '{end}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+r AS (SELECT DISTINCT monitor_id, camera_id FROM monitor_cameras),
+s AS (SELECT DISTINCT monitor_id, camera_id, date FROM passages),
+silent AS (SELECT r.monitor_id, r.camera_id, days.date FROM r CROSS JOIN days
+           LEFT JOIN s ON s.date = days.date AND s.monitor_id = r.monitor_id AND s.camera_id = r.camera_id WHERE s.date IS NULL),
+runs AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY monitor_id, camera_id ORDER BY date) AS INTEGER) AS run FROM silent)
+SELECT monitor_id, camera_id, min(date) AS first_date, max(date) AS last_date, CAST(count(*) AS INTEGER) AS days,
+       max(date) = DATE '{end}' AS ongoing
+FROM runs GROUP BY monitor_id, camera_id, run
+"""
+
+
 def health_for_ranges(passages: DataFrame, registry: DataFrame,
                       ranges: list[tuple[int, dt.date, dt.date]]) -> DataFrame:
     """Monitor health of many (key, start, end) ranges in one pass over the passages.

@@ -198,3 +198,49 @@ def hourly_vehicle_counts_approx(passages: DataFrame, start_date, end_date) -> D
     return _plated(passages, start_date, end_date).groupBy(
         time.utc_date(ts).alias("hour_date"), time.utc_hour(ts).alias("hour")).agg(
         approx_distinct(F.col("car_num")).alias("approx_vehicle_count"))
+
+
+VEHICLE_HOURS = "date_hour string, car_num string, date date"
+
+
+def filed_vehicle_hours(passages: DataFrame) -> DataFrame:
+    """Distinct (clock hour, plate) pairs of each filing date; rows without a plate or a date drop."""
+    kept = passages.where(F.col("car_num").isNotNull() & F.col("date").isNotNull())
+    return kept.select(time.date_hour(F.col("action_time")).alias("date_hour"), "car_num", "date").distinct()
+
+
+def lowest_draws(vehicle_hours: DataFrame, most: int, seed: int = 42) -> DataFrame:
+    """The first ``most`` plates of each filing date and hour in the sampling order.
+
+    Such samples merge exactly: the first k plates of several dates together are among the
+    first k of each. Spark applies the rank bound before the shuffle as well as after it.
+    """
+    order = Window.partitionBy("date", "date_hour").orderBy(draw_key(seed), "car_num")
+    return vehicle_hours.withColumn("r", F.row_number().over(order)).where(F.col("r") <= most).drop("r")
+
+
+def merged_hourly_counts(vehicle_hours: DataFrame) -> DataFrame:
+    """:func:`hourly_vehicle_counts` from stored pairs, which are unique within a filing date.
+
+    An hour's pairs filed on its own day are counted as they are. Only those filed on another
+    day, which are few, are compared: with each other, and with the pairs of the day itself.
+    """
+    on_time = F.coalesce(F.substring("date_hour", 1, 10) == F.col("date").cast("string"), F.lit(False))
+    own, late = (vehicle_hours.where(c).select("date_hour", "car_num") for c in (on_time, ~on_time))
+    late = late.distinct()
+    count = lambda pairs, sign: pairs.groupBy("date_hour").agg((F.count(F.lit(1)) * sign).alias("n"))
+    parts = count(own, 1).union(count(late, 1)).union(count(own.join(late, ["date_hour", "car_num"]), -1))
+    hours = parts.groupBy("date_hour").agg(F.sum("n").alias("vehicle_count"))
+    return _with_hour(hours).select(F.to_date(F.substring("date_hour", 1, 10)).alias("hour_date"), "hour", "vehicle_count")
+
+
+def merged_vehicle_sample(vehicle_hours: DataFrame, draws: DataFrame, start_date, end_date, n: int, seed: int = 42) -> DataFrame:
+    """:func:`stratified_vehicle_sample` from stored pairs and draws, which must hold ``n`` plates an hour or more."""
+    pairs, drawn = (passages_in_range(stored, start_date, end_date) for stored in (vehicle_hours, draws))
+    quotas = sampling_quotas(merged_hourly_counts(pairs), n).where(F.col("quota") > 0)
+    candidates = (_with_hour(drawn.select("date_hour", "car_num").distinct())
+                  .withColumn("hour_date", F.to_date(F.substring("date_hour", 1, 10)))
+                  .join(bounded_broadcast(quotas.select("hour_date", "hour", "quota")), ["hour_date", "hour"]))
+    by_hour = Window.partitionBy("date_hour").orderBy(draw_key(seed), "car_num")
+    return (candidates.withColumn("r", F.row_number().over(by_hour)).where(F.col("r") <= F.col("quota"))
+            .select("car_num", "hour_date", "date_hour"))

@@ -41,15 +41,31 @@ def _plate_rows(passages: DataFrame, start_date, end_date, *columns: str) -> Dat
     return kept.select(*columns, *(c for c in kept.columns if c == BUCKET))
 
 
-def vehicle_tracks(passages: DataFrame, start_date, end_date) -> DataFrame:
-    """One oldest-first track of monitor ids per plate; repeated monitors stay."""
-    kept = plated_passages(passages, start_date, end_date)
+def _oldest_first(kept: DataFrame, *keys: str) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("action_time", "passage_id", "monitor_id")))
-    return kept.groupBy("car_num").agg(
+    return kept.groupBy(*keys).agg(
         F.transform(ordered, lambda e: e["monitor_id"]).alias("track"),
         F.min("action_time").alias("first_time"),
         F.max("action_time").alias("last_time")).select(
-        "car_num", "track", F.size("track").alias("passage_count"), "first_time", "last_time")
+        *keys, "track", F.size("track").alias("passage_count"), "first_time", "last_time")
+
+
+def vehicle_tracks(passages: DataFrame, start_date, end_date) -> DataFrame:
+    """One oldest-first track of monitor ids per plate; repeated monitors stay."""
+    return _oldest_first(plated_passages(passages, start_date, end_date), "car_num")
+
+
+def vehicle_day_tracks(passages: DataFrame, start_date, end_date) -> DataFrame:
+    """One oldest-first track per plate and filing date, so a track's length doesn't grow with the range."""
+    return _oldest_first(plated_passages(passages, start_date, end_date), "car_num", "date")
+
+
+VEHICLE_DAY_TRACKS_SQL = """
+SELECT car_num, date, list(monitor_id ORDER BY action_time, passage_id) AS track,
+       CAST(count(*) AS INTEGER) AS passage_count, min(action_time) AS first_time, max(action_time) AS last_time
+FROM passages WHERE date BETWEEN DATE '{start}' AND DATE '{end}' AND car_num IS NOT NULL
+GROUP BY car_num, date
+"""
 
 
 VEHICLE_TRACKS_SQL = """

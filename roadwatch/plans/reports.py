@@ -483,6 +483,20 @@ def route_conversion(spark: SparkSession, tables_dir: str,
     return tracks.route_conversion(t.passages(), p.start_date, p.end_date, p.road_flow)
 
 
+def camera_outages(spark: SparkSession, tables_dir: str, task_id: int | None = None) -> DataFrame:
+    """When each registered camera recorded nothing, from which day to which, for the repair list."""
+    t = Tables(spark, tables_dir)
+    p = _flow_task(t, task_id)
+    return health.camera_outages(t.passages(), t.monitor_cameras(), p.start_date, p.end_date)
+
+
+def vehicle_day_tracks(spark: SparkSession, tables_dir: str, task_id: int | None = None) -> DataFrame:
+    """One oldest-first track of monitor ids per plate and filing date."""
+    t = Tables(spark, tables_dir)
+    p = _flow_task(t, task_id)
+    return tracks.vehicle_day_tracks(t.passages(), p.start_date, p.end_date)
+
+
 def reachable_monitors(spark: SparkSession, tables_dir: str, task_id: int | None = None, start: str = "000001") -> DataFrame:
     """How soon a vehicle that leaves one checkpoint can reach each other one."""
     t = Tables(spark, tables_dir)

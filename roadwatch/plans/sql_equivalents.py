@@ -101,11 +101,14 @@ def report_sql(p: ReportParams) -> dict[str, str]:
         "daily_vehicle_hours": sampling.DAILY_VEHICLE_HOURS_SQL.format(hourly_vehicle_counts=hourly_sql),
         "sampling_quotas": quotas_sql,
         "stratified_vehicle_sample": sample_sql,
+        "stored_sample_job": sample_sql,
         "sampled_vehicle_details": sampling.SAMPLED_VEHICLE_DETAILS_SQL.format(
             **rng, task_id=p.sample_task_id, stratified_vehicle_sample=sample_sql),
         "sampled_vehicle_tracks": sampling.SAMPLED_VEHICLE_TRACKS_SQL.format(
             **rng, task_id=p.sample_task_id, stratified_vehicle_sample=sample_sql),
         "vehicle_tracks": tracks.VEHICLE_TRACKS_SQL.format(**rng),
+        "vehicle_day_tracks": tracks.VEHICLE_DAY_TRACKS_SQL.format(**rng),
+        "camera_outages": health.CAMERA_OUTAGES_SQL.format(**rng),
         "passage_gaps": tracks.PASSAGE_GAPS_SQL.format(**rng),
         "track_store_job": tracks.PASSAGE_GAPS_SQL.format(**rng),
         "monitor_transitions": tracks.MONITOR_TRANSITIONS_SQL.format(**rng),

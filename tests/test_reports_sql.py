@@ -11,7 +11,7 @@ import json
 import pytest
 
 from compare import diff, duckdb_connection
-from roadwatch.plans import history, jobs, reports
+from roadwatch.plans import history, jobs, reports, samples, track_store
 from roadwatch.plans.sql_equivalents import ReportParams, report_sql
 from roadwatch.streaming import replays
 
@@ -22,6 +22,8 @@ JOB_RUNS = {
     "route_conversion_job": jobs.run_route_conversion,
     "dedupe_passages": jobs.dedupe_passages,
     "vehicle_history_job": history.run_vehicle_history,
+    "stored_sample_job": samples.stored_sample_job,
+    "track_store_job": track_store.track_store_job,
 }
 
 
