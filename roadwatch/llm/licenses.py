@@ -1,11 +1,12 @@
 """License notices in texts: exact phrases, and passages that contain most of a known notice.
 
-The second kind is an exact set-similarity join of word windows with a small set of notices.
+The second kind is an exact set-similarity join of word windows with a set of notices.
 Windows run across line feeds, as notices are often wrapped, and are about as long as the
 notice. Words are ranked by how often they occur, rarest first. A window that holds enough of
 a notice must hold one of its rarest words (prefix filter), must have enough words (length
 filter), and enough of the notice's from its first one on (position filter). Only such
-windows are counted out.
+windows are counted out. Notices are looked up by their rarest words, so those that a text
+has nothing of cost next to nothing, however many there are.
 """
 
 from __future__ import annotations
@@ -37,6 +38,10 @@ NOTICES = [
     ("gpl-3", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
     ("cc-by-nc", "licensed under cc by nc 4 0"),
     ("cc-by-sa", "licensed under the creative commons attribution sharealike license"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("unlicense", "this is free and unencumbered software released into the public domain"),
+    ("zlib", "in no event will the authors be held liable for any damages arising from the use of this software"),
 ]
 
 PLACE = "array<struct<label string, word long>>"
@@ -51,6 +56,15 @@ class KnownWords:
         at = np.minimum(np.searchsorted(known, self.words.hashes), len(known) - 1)
         self.place = np.flatnonzero(known[at] == self.words.hashes)
         self.word = at[self.place]
+        self.by_word = np.argsort(self.word, kind="stable")
+        self.begins = np.searchsorted(self.word[self.by_word], np.arange(len(known) + 1))
+
+    def near(self, words: np.ndarray, length: int) -> np.ndarray:
+        """Which places are less than ``length`` words from one of ``words``."""
+        at = np.sort(np.concatenate([self.by_word[self.begins[w]:self.begins[w + 1]] for w in words]))
+        low, high = np.searchsorted(self.place, self.place[at] - length, "right"), np.searchsorted(self.place, self.place[at] + length)
+        low[1:] = np.maximum(low[1:], high[:-1])
+        return np.repeat(low, high - low) + spread(high - low)
 
 
 def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES,
@@ -84,6 +98,8 @@ def _joined(docs: DataFrame, phrases: dict[str, str], notices: list[tuple[str, s
             known: np.ndarray, members: np.ndarray, rank: np.ndarray) -> DataFrame:
     needed = np.array([math.ceil(share * m.sum() - 1e-9) for m in members])
     lengths = [int(len(text.split()) / share + 1e-9) for _, text in notices]
+    # A window without any of these lacks more words than it may.
+    rare = [np.flatnonzero(m)[np.argsort(rank[m])][:m.sum() - n + 1] for m, n in zip(members, needed)]
     spelled = [(label, word_hashes(text, LETTERS_AND_DIGITS)) for label, text in phrases.items()]
 
     def search(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -100,7 +116,10 @@ def _joined(docs: DataFrame, phrases: dict[str, str], notices: list[tuple[str, s
                     places[rows[i]].append((label, i - int(words.offsets[rows[i]])))
             row_end = words.offsets[rows[found_words.place] + 1]
             for k, (label, _) in enumerate(notices):
-                for first, end, common in _passages(found_words.place, found_words.word, row_end, members[k], rank, int(needed[k]), lengths[k]):
+                near = found_words.near(rare[k], lengths[k])
+                if not len(near):
+                    continue
+                for first, end, common in _passages(found_words.place[near], found_words.word[near], row_end[near], members[k], rare[k], int(needed[k]), lengths[k]):
                     found[rows[first]].append((label, first - int(words.offsets[rows[first]]), end - first, common / int(members[k].sum())))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(block.first_row, len(block)), pa.array(np.diff(words.offsets)),
@@ -111,7 +130,7 @@ def _joined(docs: DataFrame, phrases: dict[str, str], notices: list[tuple[str, s
     return docs.select("doc_id", "text").transform(by_batch(search, f"doc_id long, n_words long, places {PLACE}, blocks {FOUND}"))
 
 
-def _passages(place: np.ndarray, word: np.ndarray, row_end: np.ndarray, member: np.ndarray, rank: np.ndarray,
+def _passages(place: np.ndarray, word: np.ndarray, row_end: np.ndarray, member: np.ndarray, rare: np.ndarray,
               needed: int, length: int) -> list[tuple[int, int, int]]:
     """First word, end and most distinct words held of each passage of windows with ``needed`` words of one notice.
 
@@ -122,7 +141,6 @@ def _passages(place: np.ndarray, word: np.ndarray, row_end: np.ndarray, member:
     # A window that holds enough still does when it is moved on to the first word of the notice in it.
     end = np.minimum(place + length, row_end)
     behind = np.searchsorted(place, end)
-    rare = np.flatnonzero(member)[np.argsort(rank[member])][:member.sum() - needed + 1]
     rare_before = np.append(0, np.cumsum(np.isin(word, rare)))
     here = np.arange(len(place))
     at = np.flatnonzero((end - place >= needed) & (behind - here >= needed) & (rare_before[behind] > rare_before[:-1]))

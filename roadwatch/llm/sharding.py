@@ -3,7 +3,7 @@
 The first pass scatters records over buckets by seeded hashes of their ids; the second
 draws a random order within each bucket (``shuffle`` swaps each place with a random one
 not yet settled) and writes it. Buckets hold about ``bucket_bytes`` each, whatever the
-size of the corpus, so no task holds more than some of them.
+size of the corpus, and the number of tasks grows with it, so each holds a few.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 RECORD_BYTES = 16
+#: Records that one task holds, about.
+TASK_BYTES = 64 << 20
 
 
 def record_bytes(text: Column) -> Column:
@@ -42,15 +44,19 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 7, bucket_
     """
     total = docs.agg(F.sum(record_bytes(F.col("text")))).first()[0] or 0
     buckets = max(1, math.ceil(total / shards / bucket_bytes))
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total / TASK_BYTES))
     placed = docs.select(
         shard_of(docs["doc_id"], shards, seed).alias("shard"),
         F.pmod(F.xxhash64(docs["doc_id"], F.lit(seed), F.lit("bucket")), F.lit(buckets)).alias("bucket"),
-        F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc"))
+        F.struct(F.xxhash64(docs["doc_id"], docs["text"]).alias("name"), F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc")).alias("record"))
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("bucket")) - F.col("count")
     first_slot = placed.groupBy("shard", "bucket").count().select("shard", "bucket", before.alias("first_slot"))
-    mixed = placed.groupBy("shard", "bucket").agg(F.shuffle(F.array_sort(F.collect_list("doc")), seed).alias("docs"))
-    (mixed.join(first_slot, ["shard", "bucket"]).select("shard", "first_slot", F.posexplode("docs").alias("place", "doc"))
-     .select("shard", (F.col("first_slot") + F.col("place")).alias("slot"), "doc")
+    # Records arrive in any order. Sorted by name first, whatever their columns hold, they are shuffled alike each time.
+    by_name = lambda a, b: F.when(a["name"] < b["name"], -1).when(a["name"] > b["name"], 1).otherwise(0)
+    mixed = (placed.repartition(tasks, "shard", "bucket").groupBy("shard", "bucket")
+             .agg(F.shuffle(F.array_sort(F.collect_list("record"), by_name), seed).alias("records")))
+    (mixed.join(first_slot, ["shard", "bucket"]).select("shard", "first_slot", F.posexplode("records").alias("place", "record"))
+     .select("shard", (F.col("first_slot") + F.col("place")).alias("slot"), "record.doc")
      .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path))
 
 

@@ -12,6 +12,7 @@ Spark's own writers and readers move the files, so any store that Spark reaches
 
 from __future__ import annotations
 
+import math
 import struct
 import zlib
 from collections.abc import Iterator
@@ -27,6 +28,8 @@ from roadwatch.llm.bpe import ENCODED_BYTES, encoder_of_json
 MASK_SHIFT = 0xA282EAD8
 HEAD = "<q?I"
 HEAD_BYTES = struct.calcsize(HEAD)
+#: Text in one file, about. A task reads a whole file at once.
+FILE_BYTES = 32 << 20
 
 
 def masked(data: bytes) -> int:
@@ -40,9 +43,8 @@ def frame(payload: bytes) -> bytes:
     return b"%b%b%b%b" % (length, struct.pack("<I", masked(length)), payload, struct.pack("<I", masked(payload)))
 
 
-def records(content: bytes) -> Iterator[tuple[int, int | None, np.ndarray]]:
-    """Position, doc_id (None where there is none) and ids (unsigned 32-bit) of each record of a file; raises ValueError on damage."""
-    at = 0
+def records(content: bytes, at: int = 0) -> Iterator[tuple[int, int | None, np.ndarray]]:
+    """Position, doc_id (None where there is none) and ids (unsigned 32-bit) of each record from ``at`` on; raises ValueError on damage."""
     while at < len(content):
         length, check = struct.unpack_from("<QI", content, at) if at + 12 <= len(content) else (0, 0)
         payload = content[at + 12:at + 12 + length]
@@ -55,7 +57,7 @@ def records(content: bytes) -> Iterator[tuple[int, int | None, np.ndarray]]:
         at = end + 5
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int) -> None:
+def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int, file_bytes: int = FILE_BYTES) -> None:
     """Encode every text, put ``end_id`` after it, and write the records in ascending doc_id order.
 
     ``docs`` needs doc_id and text; other columns are ignored. The records go to
@@ -81,12 +83,15 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
                 frame(struct.pack(HEAD, doc_id or 0, doc_id is not None, b - a + 1) + raw[a * size:b * size] + end)
                 for doc_id, a, b in zip(names, offsets[:-1], offsets[1:])], pa.binary())], names=["record"])
 
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    files = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(total / file_bytes))
+    # Rows that share a doc_id may fill several files.
+    (docs.select("doc_id", "text").repartitionByRange(files, "doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id")
      .transform(by_batch(encode, "record binary")).select(F.col("record").cast("string")).write.text(f"{path}/records"))
     _index(docs.sparkSession, f"{path}/records").write.parquet(f"{path}/index")
 
 
-def _files(spark: SparkSession, path: str) -> DataFrame:
+def _files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return (spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
             .select(F.element_at(F.split("path", "/"), -1).alias("file"), "content"))
 
@@ -123,3 +128,27 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([doc_id], pa.int64()), pa.array([ids.astype(np.int32)])], names=["doc_id", "ids"])
 
     return _files(spark, f"{path}/records").transform(by_batch(read, "doc_id long, ids array<int>"))
+
+
+def read_documents(spark: SparkSession, path: str, wanted: DataFrame) -> DataFrame:
+    """doc_id and its ids (array) of the documents whose doc_id is in ``wanted``, fetched through the index.
+
+    Only files that hold such a document are read, and only its records in them are decoded.
+    Unknown doc_ids give no row, repeated ones in the files a row each.
+    """
+    places = (spark.read.parquet(f"{path}/index").join(wanted.select("doc_id"), "doc_id", "left_semi")
+              .groupBy("file").agg(F.collect_list("position").alias("positions")))
+    schema = "doc_id long, ids array<int>"
+    names = [row["file"] for row in places.select("file").collect()]
+    if not names:
+        return spark.createDataFrame([], schema)
+
+    def read(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for content, positions in zip(batch.column(0), batch.column(1).to_pylist()):
+            content = content.as_py()
+            for at in positions:
+                _, doc_id, ids = next(records(content, at))
+                yield pa.RecordBatch.from_arrays([pa.array([doc_id], pa.int64()), pa.array([ids.astype(np.int32)])], names=["doc_id", "ids"])
+
+    return (_files(spark, [f"{path}/records/{name}" for name in names]).join(places, "file")
+            .select("content", "positions").transform(by_batch(read, schema)))

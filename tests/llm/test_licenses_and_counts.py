@@ -48,6 +48,14 @@ def test_phrases_and_notices(spark):
     assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
+def test_many_notices(spark):
+    # Made up for this test: a thousand notices of ten words each, which share half of them.
+    notices = [(f"n{i}", " ".join(f"w{(i * 5 + k) % 5000}" for k in range(10))) for i in range(1000)]
+    docs = spark.createDataFrame([(i, f"text {notices[i][1]} text") for i in range(0, 1000, 90)], "doc_id long, text string")
+    for row in licenses.find_licenses(docs, notices=notices).collect():
+        assert [tuple(b) for b in row.blocks] == [(f"n{row.doc_id}", 1, 10, 1.0)]
+
+
 def test_wrapped_notices(spark):
     headers = {
         "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files (the \"Software\"), to deal",

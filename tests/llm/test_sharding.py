@@ -24,6 +24,14 @@ def test_every_row_once_in_gapless_slots(spark, scratch):
     assert 300 < sum(r.grown == 6 for r in got) < 560
 
 
+def test_columns_that_have_no_order(spark, scratch):
+    docs = spark.range(60).selectExpr("id as doc_id", "string(id) as text", "map('id', id) as facts", "array(map(id, 'x')) as more")
+    for run in "ab":
+        sharding.write_shards(docs.repartition(5), f"{scratch}/{run}", 3)
+    one, other = ({(r.shard, r.slot): r.doc for r in sharding.read_shards(spark, f"{scratch}/{run}", docs).collect()} for run in "ab")
+    assert one == other and sorted(r.facts["id"] for r in one.values()) == list(range(60))
+
+
 def test_empty_table(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     sharding.write_shards(docs, f"{scratch}/none", 4)

@@ -59,6 +59,16 @@ def test_files_round_trip(spark, docs, scratch):
         start += row.n_tokens
 
 
+def test_single_documents_through_the_index(spark, docs, scratch):
+    token_files.write_token_files(docs, JSON, f"{scratch}/indexed", 2, file_bytes=1000)
+    path = f"{scratch}/indexed"
+    all_ids = {r.doc_id: r.ids for r in token_files.read_token_files(spark, path).collect()}
+    wanted = spark.createDataFrame([(3,), (601,), (3,), (10**6,), (None,)], "doc_id long")
+    assert {r.doc_id: r.ids for r in token_files.read_documents(spark, path, wanted).collect()} == {i: all_ids[i] for i in (3, 601)}
+    assert token_files.read_documents(spark, path, wanted.where("doc_id > 1000")).count() == 0
+    assert token_files.read_index(spark, path).select("file").distinct().count() > 8
+
+
 def test_damage_is_noticed():
     record = token_files.frame(struct.pack(token_files.HEAD, 1, True, 1) + b"\x05\0") + b"\n"
     assert [(a, d, i.tolist()) for a, d, i in token_files.records(record * 2)] == [(0, 1, [5]), (len(record), 1, [5])]
