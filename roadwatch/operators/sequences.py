@@ -2,20 +2,18 @@
 
 A plain window partitioned by plate puts every passage of one plate into one
 task; a fleet plate that carries a large share of all rows would then be one
-straggler. Here each key's sequence is cut into time buckets: neighbours
-inside a bucket come from a window over (key, bucket), and the rows at bucket
-edges take their neighbours from a small per-(key, bucket) table (the last
-row, or the first few rows, of each bucket) that is ordered per key with a
-window whose size is the number of buckets, not the number of rows.
-
-Almost every key is one bucket, so the table of bucket edges has about one row
-per key. A key with more than ``hot_rows`` rows gets buckets that hold about
-``hot_rows`` rows each, so it is spread over many tasks. Such keys are found
-with a partial count per key; there are at most ``rows / hot_rows`` of them,
-so their list is broadcast.
+straggler. Here a key with more than ``hot_rows`` rows is cut into time buckets
+that hold about ``hot_rows`` rows each, so it is spread over many tasks. Such
+keys are found with a partial count per key; there are at most
+``rows / hot_rows`` of them, so their list is broadcast.
+
+Neighbours inside a bucket come from a window over (key, bucket). Rows at the
+edges of a cut key's buckets take theirs from a table of bucket edges (the last
+row, or the first few rows, of each bucket). Keys in one piece, which is almost
+every key, have no rows in that table, so it is small and broadcast too.
 
 All steps are native joins, aggregates and windows; the big side is shuffled
-once on (key, bucket).
+once on (key, bucket) and sorted once there.
 """
 
 from __future__ import annotations
@@ -25,6 +23,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.functions import time
 from roadwatch.functions.joins import bounded_broadcast
+from roadwatch.functions.partitions import spread
 
 DEFAULT_BUCKET_SECONDS = 3600
 # Keys with more rows than this are cut into buckets of about this many rows.
@@ -38,7 +37,9 @@ def time_bucket(ts: Column, bucket_seconds: int) -> Column:
 
 def with_buckets(df: DataFrame, keys: list[str], time_col: str, bucket_seconds: int,
                  hot_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
-    """Add the time bucket of each row: one for a whole key, several for hot keys.
+    """Add the time bucket of each row and bring each bucket's rows together.
+
+    Keys in one piece have bucket 0; a hot key has several, none of them 0.
 
     The helpers below add buckets themselves; bucket once up front to share
     one hot-key pass between several helpers on the same rows. Rows that
@@ -46,13 +47,14 @@ def with_buckets(df: DataFrame, keys: list[str], time_col: str, bucket_seconds:
 
     A hot key's width is its time span times ``hot_rows / rows``, at least one
     second. The hot-key list has at most ``rows / hot_rows`` entries and is
-    broadcast. Without ``hot_rows`` all buckets are ``bucket_seconds`` wide.
+    broadcast. Without ``hot_rows`` all keys are cut, every ``bucket_seconds``.
     """
     if BUCKET in df.columns:
         return df
     secs = time.epoch_seconds(F.col(time_col))
     if hot_rows is None:
-        return df.withColumn(BUCKET, F.floor(secs / int(bucket_seconds)))
+        bucket = F.floor(secs / int(bucket_seconds))
+        return spread(df.withColumn(BUCKET, F.when(bucket < 0, bucket).otherwise(bucket + 1)), *keys, BUCKET)
     hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_t0"),
                                  F.max(secs).alias("_t1"))
            .where(F.col("_n") > int(hot_rows))
@@ -60,14 +62,24 @@ def with_buckets(df: DataFrame, keys: list[str], time_col: str, bucket_seconds:
                F.lit(1), F.floor((F.col("_t1") - F.col("_t0") + 1) * int(hot_rows) / F.col("_n")))
                .cast("bigint").alias("_width")))
     widened = df.join(bounded_broadcast(hot), keys, "left")
-    bucket = F.coalesce(F.floor((secs - F.col("_t0")) / F.col("_width")), F.lit(0))
-    return widened.withColumn(BUCKET, bucket).drop("_width", "_t0")
+    bucket = F.coalesce(F.floor((secs - F.col("_t0")) / F.col("_width")) + 1, F.lit(0))
+    return spread(widened.withColumn(BUCKET, bucket).drop("_width", "_t0"), *keys, BUCKET)
 
 
 def _as_list(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
+def _cut(bucketed: DataFrame) -> DataFrame:
+    """The rows of keys that are cut into several buckets."""
+    return bucketed.where(F.col(BUCKET) != 0)
+
+
+def _join_edges(rows: DataFrame, edges: DataFrame, keys: list[str], hot_rows: int | None) -> DataFrame:
+    """Add what the buckets' neighbours say; hot keys have about ``rows / hot_rows`` buckets in all."""
+    return rows.join(edges if hot_rows is None else bounded_broadcast(edges), [*keys, BUCKET], "left")
+
+
 def with_previous(df: DataFrame, key, order: list[str], carry: list[str],
                   time_col: str = "action_time",
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
@@ -79,21 +91,14 @@ def with_previous(df: DataFrame, key, order: list[str], carry: list[str],
     keys = _as_list(key)
     bucketed = with_buckets(df, keys, time_col, bucket_seconds, hot_rows)
     payload = F.struct(*[F.col(c) for c in carry])
-    ordering = F.struct(*[F.col(c) for c in order])
-    if list(carry) == [order[0]]:
-        # The last row's leading order value is simply the bucket maximum,
-        # which aggregates in a hash map instead of a sort.
-        last = F.struct(F.max(order[0]).alias(order[0]))
-    else:
-        last = F.max_by(payload, ordering)
-    last_per_bucket = bucketed.groupBy(*keys, BUCKET).agg(last.alias("_last"))
+    last_per_bucket = _cut(bucketed).groupBy(*keys, BUCKET).agg(
+        F.max_by(payload, F.struct(*[F.col(c) for c in order])).alias("_last"))
     carried = last_per_bucket.select(
         *keys, BUCKET,
         F.lag("_last").over(Window.partitionBy(*keys).orderBy(BUCKET)).alias("_edge"))
     w_in = Window.partitionBy(*keys, BUCKET).orderBy(*order)
-    joined = bucketed.join(carried, [*keys, BUCKET], "left")
-    prev = F.coalesce(F.lag(payload).over(w_in), F.col("_edge"))
-    out = joined.withColumn("_prev", prev)
+    inside = bucketed.withColumn("_prev", F.lag(payload).over(w_in))
+    out = _join_edges(inside, carried, keys, hot_rows).withColumn("_prev", F.coalesce("_prev", "_edge"))
     return out.select(*df.columns, *[F.col("_prev")[c].alias(prefix + c) for c in carry])
 
 
@@ -110,25 +115,19 @@ def with_following(df: DataFrame, key, order: list[str], value: str, n: int,
         return df
     bucketed = with_buckets(df, keys, time_col, bucket_seconds, hot_rows)
     w_in = Window.partitionBy(*keys, BUCKET).orderBy(*order)
-    w_all = Window.partitionBy(*keys, BUCKET)
-    ranked = bucketed.select(
-        "*", F.row_number().over(w_in).alias("_rn"), F.count(F.lit(1)).over(w_all).alias("_cnt"),
-        *[F.lead(value, k).over(w_in).alias(f"_lead{k}") for k in range(1, n + 1)])
-    heads = (ranked.where(F.col("_rn") <= n)
+    heads = (_cut(bucketed).withColumn("_rn", F.row_number().over(w_in)).where(F.col("_rn") <= n)
              .groupBy(*keys, BUCKET)
              .agg(F.transform(F.sort_array(F.collect_list(F.struct("_rn", value))),
                               lambda e: e[value]).alias("_head")))
     w_next = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(1, n)
     halo = heads.select(*keys, BUCKET,
                         F.slice(F.flatten(F.collect_list("_head").over(w_next)), 1, n).alias("_halo"))
-    joined = ranked.join(halo, [*keys, BUCKET], "left")
-    nexts = []
-    for k in range(1, n + 1):
-        beyond = F.col("_rn") + k - F.col("_cnt")
-        nexts.append(F.when(beyond <= 0, F.col(f"_lead{k}"))
-                     .otherwise(F.try_element_at(F.col("_halo"), beyond.cast("int")))
-                     .alias(f"{prefix}{k}"))
-    return joined.select(*df.columns, *nexts)
+    # A value may be null; a struct around it is null only past the bucket's end.
+    inside = bucketed.select("*", *[F.lead(F.struct(value), k).over(w_in).alias(f"_lead{k}") for k in range(1, n + 1)])
+    left = sum((F.col(f"_lead{k}").isNotNull().cast("int") for k in range(1, n + 1)), F.lit(0))
+    nexts = [F.when(F.col(f"_lead{k}").isNotNull(), F.col(f"_lead{k}")[value])
+             .otherwise(F.try_element_at(F.col("_halo"), F.lit(k) - left)).alias(f"{prefix}{k}") for k in range(1, n + 1)]
+    return _join_edges(inside, halo, keys, hot_rows).select(*df.columns, *nexts)
 
 
 def running_count(df: DataFrame, key, order: list[str], flag: str, out: str,
@@ -139,14 +138,13 @@ def running_count(df: DataFrame, key, order: list[str], flag: str, out: str,
     keys = _as_list(key)
     bucketed = with_buckets(df, keys, time_col, bucket_seconds, hot_rows)
     hits = F.col(flag).cast("int")
-    per_bucket = bucketed.groupBy(*keys, BUCKET).agg(F.sum(hits).alias("_s"))
+    per_bucket = _cut(bucketed).groupBy(*keys, BUCKET).agg(F.sum(hits).alias("_s"))
     before = per_bucket.select(
         *keys, BUCKET,
-        F.coalesce(F.sum("_s").over(Window.partitionBy(*keys).orderBy(BUCKET)
-                                    .rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_base"))
+        F.sum("_s").over(Window.partitionBy(*keys).orderBy(BUCKET)
+                         .rowsBetween(Window.unboundedPreceding, -1)).alias("_base"))
     w_in = Window.partitionBy(*keys, BUCKET).orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = bucketed.join(before, [*keys, BUCKET], "left")
-    return joined.select(*df.columns,
-                         (F.col("_base") + F.sum(hits).over(w_in)).cast("int").alias(out))
+    inside = bucketed.withColumn("_inside_count", F.sum(hits).over(w_in))
+    return _join_edges(inside, before, keys, hot_rows).select(
+        *df.columns, (F.coalesce("_base", F.lit(0)) + F.col("_inside_count")).cast("int").alias(out))

@@ -94,21 +94,33 @@ FROM (SELECT car_num, passage_id, action_time,
 """
 
 
-def transitions(passages: DataFrame, start_date, end_date) -> DataFrame:
-    """Adjacent pairs of each plate's track: (car_num, from_monitor, to_monitor, gap_seconds)."""
-    kept = _plate_rows(passages, start_date, end_date, "car_num", "passage_id", "action_time", "monitor_id")
+def _bucketed_transitions(passages: DataFrame, start_date, end_date) -> DataFrame:
+    kept = with_buckets(_plate_rows(passages, start_date, end_date, "car_num", "passage_id", "action_time", "monitor_id"),
+                        ["car_num"], "action_time", DEFAULT_BUCKET_SECONDS)
     with_prev = with_previous(kept, "car_num", ORDER, ["action_time", "monitor_id"])
     return with_prev.where(F.col("prev_monitor_id").isNotNull()).select(
         "car_num", F.col("prev_monitor_id").alias("from_monitor"),
         F.col("monitor_id").alias("to_monitor"),
-        time.seconds_between(F.col("action_time"), F.col("prev_action_time")).alias("gap_seconds"))
+        time.seconds_between(F.col("action_time"), F.col("prev_action_time")).alias("gap_seconds"), BUCKET)
+
+
+def transitions(passages: DataFrame, start_date, end_date) -> DataFrame:
+    """Adjacent pairs of each plate's track: (car_num, from_monitor, to_monitor, gap_seconds)."""
+    return _bucketed_transitions(passages, start_date, end_date).drop(BUCKET)
 
 
 def monitor_transitions(passages: DataFrame, start_date, end_date) -> DataFrame:
-    """Origin-destination counts between consecutive monitors of all tracks."""
-    return transitions(passages, start_date, end_date).groupBy("from_monitor", "to_monitor").agg(
-        F.count(F.lit(1)).alias("transition_count"),
-        F.count_distinct("car_num").alias("vehicle_count"))
+    """Origin-destination counts between consecutive monitors of all tracks.
+
+    A plate in one piece (bucket 0) is counted where its passages lie; only plates cut into
+    several buckets are told apart across tasks.
+    """
+    per_plate = _bucketed_transitions(passages, start_date, end_date) \
+        .groupBy("from_monitor", "to_monitor", "car_num", BUCKET).agg(F.count(F.lit(1)).alias("times"))
+    whole = F.col(BUCKET) == 0
+    return per_plate.groupBy("from_monitor", "to_monitor").agg(
+        F.sum("times").alias("transition_count"),
+        (F.count_if(whole) + F.count_distinct(F.when(~whole, F.col("car_num")))).alias("vehicle_count"))
 
 
 MONITOR_TRANSITIONS_SQL = """

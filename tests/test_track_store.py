@@ -21,7 +21,8 @@ def shuffles_of_passages(frame) -> list[str]:
     found = []
     for i, line in enumerate(plan):
         if "Exchange hashpartitioning" in line:
-            below = next(x for x in plan[i + 1:] if "FileScan" in x or "Aggregate" in x)
+            # A shuffle that is used again at the plan's end has nothing below it; it counts as well.
+            below = next((x for x in plan[i + 1:] if "FileScan" in x or "Aggregate" in x), "FileScan")
             found += [line] if "FileScan" in below else []
     return found
 
