@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions import time
+from roadwatch.functions.partitions import spread
 
 
 def dedupe_passages(passages: DataFrame) -> DataFrame:
@@ -23,16 +24,19 @@ SELECT DISTINCT * FROM passages
 
 def passage_quality_report(passages: DataFrame) -> DataFrame:
     """Per filing date: counts of the data quality problems found (repeats included)."""
-    off_date = time.utc_date(F.col("action_time")) != F.col("date")
-    return passages.groupBy("date").agg(
+    problems = {
+        "null_plate_rows": F.col("car_num").isNull(),
+        "null_speed_rows": F.col("speed").isNull(),
+        "negative_speed_rows": F.col("speed") < 0,
+        "null_road_rows": F.col("road_id").isNull(),
+        "null_area_rows": F.col("area_id").isNull(),
+        "off_date_rows": time.utc_date(F.col("action_time")) != F.col("date")}
+    # Copies of a row meet in one task, and each task has its share of the ids to tell apart.
+    checked = spread(passages.select("date", "passage_id", *(found.alias(name) for name, found in problems.items())), "date", "passage_id")
+    return checked.groupBy("date").agg(
         F.count(F.lit(1)).alias("row_count"),
         (F.count(F.lit(1)) - F.count_distinct("passage_id")).alias("repeated_rows"),
-        F.count_if(F.col("car_num").isNull()).alias("null_plate_rows"),
-        F.count_if(F.col("speed").isNull()).alias("null_speed_rows"),
-        F.count_if(F.col("speed") < 0).alias("negative_speed_rows"),
-        F.count_if(F.col("road_id").isNull()).alias("null_road_rows"),
-        F.count_if(F.col("area_id").isNull()).alias("null_area_rows"),
-        F.count_if(off_date).alias("off_date_rows"))
+        *(F.count_if(name).alias(name) for name in problems))
 
 
 PASSAGE_QUALITY_REPORT_SQL = """

@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from test_track_store import RANGE, shuffles_of_passages
 
-from roadwatch.operators import tracks
+from roadwatch.operators import quality, tracks
 from roadwatch.sources import Tables
 
 REPORTS = {
     "monitor_transitions": lambda t: tracks.monitor_transitions(t.passages(), *RANGE),
+    "passage_quality_report": lambda t: quality.passage_quality_report(t.passages()),
 }
 
 
