@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 from test_track_store import RANGE, shuffles_of_passages
 
 from roadwatch.operators import quality, tracks
@@ -23,3 +24,9 @@ def test_partitions_of_passages_are_not_merged(spark, sf0001, name):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", before)
     assert shuffles and all("REPARTITION_BY_NUM" in s for s in shuffles)
+
+
+def test_no_task_gets_most_of_the_gaps(spark, sf0001):
+    gaps = tracks.passage_gaps(Tables(spark, sf0001).passages(), *RANGE)
+    rows = [r["count"] for r in gaps.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert len(rows) > 1 and max(rows) < sum(rows) / 2
