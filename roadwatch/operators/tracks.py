@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roadwatch import schemas
 from roadwatch.functions import time
 from roadwatch.functions.joins import bounded_broadcast
+from roadwatch.functions.partitions import spread
 from roadwatch.functions.text import pad_left
 from roadwatch.operators.passages import passages_in_range
 from roadwatch.operators.tasks import task_parameters
@@ -196,7 +197,7 @@ def area_trip_matrix(passages: DataFrame, start_date, end_date, max_gap_seconds:
     one monitor are left out; an unknown area (null) counts as an area of its own.
     """
     row = F.struct("action_time", "passage_id", F.col("area_id").alias("area"))
-    trips = trip_passages(passages, start_date, end_date, max_gap_seconds).groupBy("car_num", "trip_no").agg(
+    trips = spread(trip_passages(passages, start_date, end_date, max_gap_seconds), "car_num", "trip_no").groupBy("car_num", "trip_no").agg(
         F.min(row).alias("first"), F.max(row).alias("last"),
         (F.min("monitor_id") != F.max("monitor_id")).alias("moved")).where("moved")
     micros = F.unix_micros("last.action_time") - F.unix_micros("first.action_time")

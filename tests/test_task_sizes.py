@@ -12,6 +12,7 @@ from roadwatch.sources import Tables
 REPORTS = {
     "monitor_transitions": lambda t: tracks.monitor_transitions(t.passages(), *RANGE),
     "passage_quality_report": lambda t: quality.passage_quality_report(t.passages()),
+    "area_trip_matrix": lambda t: tracks.area_trip_matrix(t.passages(), *RANGE),
 }
 
 
