@@ -327,9 +327,11 @@ def route_conversion_by_task(passages: DataFrame, tasks: DataFrame) -> DataFrame
     longest = routes.agg(F.max(F.size("route"))).first()[0] or 1
     start, end = F.col("range.start_date"), F.col("range.end_date")
     dates = routes.where(start <= end).select("range", F.explode(F.sequence(start, end)).alias("date")).distinct()
+    # A plate's passages meet in one task before they are repeated for each range.
+    plated = with_buckets(passages.where(F.col("car_num").isNotNull()).select("date", "car_num", "passage_id", "action_time", "monitor_id"),
+                          ["car_num"], "action_time", DEFAULT_BUCKET_SECONDS)
     # Stored tasks are few, and so are the dates of their ranges.
-    kept = passages.where(F.col("car_num").isNotNull()).join(bounded_broadcast(dates), "date").select(
-        "range", "car_num", "passage_id", "action_time", "monitor_id")
+    kept = plated.join(bounded_broadcast(dates), "date").drop("date")
     ahead = with_following(kept, ["range", "car_num"], ORDER, "monitor_id", longest - 1)
     seen = F.array("monitor_id", *(f"next_{i}" for i in range(1, longest)))
     same = F.zip_with("route", F.slice(seen, 1, F.size("route")), lambda a, b: F.coalesce(a == b, F.lit(False)))

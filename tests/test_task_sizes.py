@@ -13,6 +13,7 @@ REPORTS = {
     "monitor_transitions": lambda t: tracks.monitor_transitions(t.passages(), *RANGE),
     "passage_quality_report": lambda t: quality.passage_quality_report(t.passages()),
     "area_trip_matrix": lambda t: tracks.area_trip_matrix(t.passages(), *RANGE),
+    "route_conversion_by_task": lambda t: tracks.route_conversion_by_task(t.passages(), t.tasks()),
 }
 
 
