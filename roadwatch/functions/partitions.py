@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# A task sorts so many narrow rows in less than 200 MB.
+TASK_ROWS = 1_000_000
+# Shuffles into more partitions than this cost more than tasks that spill.
+MOST_TASKS = 20_000
 
-def spread(df: DataFrame, *columns: str) -> DataFrame:
+
+def spread(df: DataFrame, *columns: str, rows: int = 0) -> DataFrame:
     """Deal the rows by ``columns`` over as many tasks as the session has shuffle partitions.
 
+    Where the number of ``rows`` is known, there are more tasks if each would get over ``TASK_ROWS``.
+
     Left to itself, adaptive execution merges partitions by their compressed size. Narrow rows
     compress so well that one task then sorts or counts many millions of them. A number of
     partitions that is asked for stays.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(tasks, min(-(-rows // TASK_ROWS), MOST_TASKS)), *columns)

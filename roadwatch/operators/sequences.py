@@ -3,9 +3,10 @@
 A plain window partitioned by plate puts every passage of one plate into one
 task; a fleet plate that carries a large share of all rows would then be one
 straggler. Here a key with more than ``hot_rows`` rows is cut into time buckets
-that hold about ``hot_rows`` rows each, so it is spread over many tasks. Such
-keys are found with a partial count per key; there are at most
-``rows / hot_rows`` of them, so their list is broadcast.
+that hold about ``hot_rows`` rows each, so it is spread over many tasks. To find
+such keys, rows are first counted by a hash of the key with few values, so that
+no task holds all keys; only keys under a frequent hash are counted one by one.
+There are at most ``rows / hot_rows`` hot keys, so their list is broadcast.
 
 Neighbours inside a bucket come from a window over (key, bucket). Rows at the
 edges of a cut key's buckets take theirs from a table of bucket edges (the last
@@ -28,6 +29,8 @@ from roadwatch.functions.partitions import spread
 DEFAULT_BUCKET_SECONDS = 3600
 # Keys with more rows than this are cut into buckets of about this many rows.
 HOT_KEY_ROWS = 2_000_000
+# Values of the hash by which rows are counted before keys are.
+KEY_HASHES = 1 << 16
 BUCKET = "_seq_bucket"
 
 
@@ -47,7 +50,8 @@ def with_buckets(df: DataFrame, keys: list[str], time_col: str, bucket_seconds:
 
     A hot key's width is its time span times ``hot_rows / rows``, at least one
     second. The hot-key list has at most ``rows / hot_rows`` entries and is
-    broadcast. Without ``hot_rows`` all keys are cut, every ``bucket_seconds``.
+    broadcast. The rows are counted at once, which also sets the number of tasks.
+    Without ``hot_rows`` all keys are cut, every ``bucket_seconds``.
     """
     if BUCKET in df.columns:
         return df
@@ -55,15 +59,18 @@ def with_buckets(df: DataFrame, keys: list[str], time_col: str, bucket_seconds:
     if hot_rows is None:
         bucket = F.floor(secs / int(bucket_seconds))
         return spread(df.withColumn(BUCKET, F.when(bucket < 0, bucket).otherwise(bucket + 1)), *keys, BUCKET)
-    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_t0"),
-                                 F.max(secs).alias("_t1"))
+    key_hash = F.pmod(F.xxhash64(*keys), F.lit(KEY_HASHES))
+    rows, frequent = df.groupBy(key_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.sum("_n"), F.collect_list(F.when(F.col("_n") > int(hot_rows), F.col("_hash")))).first()
+    hot = (df.where(key_hash.isin(frequent)).groupBy(*keys).agg(
+               F.count(F.lit(1)).alias("_n"), F.min(secs).alias("_t0"), F.max(secs).alias("_t1"))
            .where(F.col("_n") > int(hot_rows))
            .select(*keys, "_t0", F.greatest(
                F.lit(1), F.floor((F.col("_t1") - F.col("_t0") + 1) * int(hot_rows) / F.col("_n")))
                .cast("bigint").alias("_width")))
     widened = df.join(bounded_broadcast(hot), keys, "left")
     bucket = F.coalesce(F.floor((secs - F.col("_t0")) / F.col("_width")) + 1, F.lit(0))
-    return spread(widened.withColumn(BUCKET, bucket).drop("_width", "_t0"), *keys, BUCKET)
+    return spread(widened.withColumn(BUCKET, bucket).drop("_width", "_t0"), *keys, BUCKET, rows=rows or 0)
 
 
 def _as_list(cols) -> list[str]:
