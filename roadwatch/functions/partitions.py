dedupe_passages: sort each passage once, in small shares

Symptom: dedupe_passages held and sorted every passage three times: where it was read, by id after the shuffle, and by date for the writer. On large tables these sorts spill to disk.
Evidence: Over 5.2 million passages the plan had 3 sorts, a task held up to 201 MB, and 253 MB were shuffled. Nothing spilled at this size.
Fix: Passages go to tasks by ranges of date and id, about 300,000 each, and one sort serves both the removal of copies and the writer. An id with very many copies still loses them before the shuffle. Copies of a passage must have the same date, as the table promises.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 862 -> 793 s, shuffle 2.64 -> 2.25 GB, spill 2.26 -> 0.00 GB, read 2.08 -> 2.36 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 705 -> 75 MB; at 6 GB of input CPU 3648 -> 3674 s, shuffle 15.84 -> 13.45 GB, spill 13.38 -> 0.00 GB, read 13.11 -> 14.16 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 725 -> 811 s, shuffle 2.62 -> 2.22 GB, spill 2.24 -> 0.00 GB, read 2.07 -> 2.36 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 705 -> 75 MB.

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # A task sorts so many narrow rows in less than 200 MB.
 TASK_ROWS = 1_000_000
 # Shuffles into more partitions than this cost more than tasks that spill.
 MOST_TASKS = 20_000
+# A task sorts so many whole passages in less than 100 MB.
+GROUP_ROWS = 300_000
+# Values of the hash by which rows are counted to find keys with very many of them.
+KEY_HASHES = 1 << 16
 
 
 def spread(df: DataFrame, *columns: str, rows: int = 0) -> DataFrame:
@@ -21,3 +28,22 @@ def spread(df: DataFrame, *columns: str, rows: int = 0) -> DataFrame:
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(max(tasks, min(-(-rows // TASK_ROWS), MOST_TASKS)), *columns)
+
+
+def by_group(df: DataFrame, keys: list[str], step: Callable[[DataFrame], DataFrame], in_order: bool = False) -> DataFrame:
+    """Apply ``step``, which combines rows with equal ``keys``, to whole groups in tasks of about ``GROUP_ROWS`` rows.
+
+    Where groups are small, combining the rows of each input split first hardly makes them fewer, but holds
+    them all in memory. So the rows are dealt over tasks as they are. Keys under a frequent hash may have too
+    many rows for one task; their rows are left to ``step`` alone, which combines them before they are shuffled.
+
+    With ``in_order`` each task gets a range of the keys, so a table partitioned by the first key gets few files.
+    The rows are counted at once.
+    """
+    key_hash = F.pmod(F.xxhash64(*keys), F.lit(KEY_HASHES))
+    rows, frequent = df.groupBy(key_hash.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).agg(
+        F.sum("_n"), F.collect_list(F.when(F.col("_n") > GROUP_ROWS, F.col("_hash")))).first()
+    tasks = max(1, min(-(-(rows or 0) // GROUP_ROWS), MOST_TASKS))
+    usual = df.where(~key_hash.isin(frequent)) if frequent else df
+    done = step(usual.repartitionByRange(tasks, *keys) if in_order else usual.repartition(tasks, *keys))
+    return done.union(step(df.where(key_hash.isin(frequent)))) if frequent else done

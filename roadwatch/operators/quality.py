@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions import time
-from roadwatch.functions.partitions import spread
+from roadwatch.functions.partitions import by_group, spread
 
 
 def dedupe_passages(passages: DataFrame) -> DataFrame:
-    """One row per ``passage_id``; rows sharing an id are identical copies.
+    """One row per ``passage_id``; rows sharing an id are identical copies, so they have one date.
 
-    Second reads of a vehicle carry a new id and are all kept.
+    Second reads of a vehicle carry a new id and are all kept. The rows come sorted by date,
+    so they can be written to a table partitioned by date without another sort.
     """
-    return passages.dropDuplicates(["passage_id"])
+    keys = ["date", "passage_id"]
+    return by_group(passages, keys, lambda rows: rows.dropDuplicates(keys), in_order=True)
 
 
 DEDUPE_PASSAGES_SQL = """
