vehicle_history_job: shuffle each passage once

Symptom: vehicle_history_job shuffled about six times as much as it read.
Evidence: Over 5.2 million passages (68 MB) it shuffled 411 MB. Passages went first to tasks by plate, date and id to count ids, then again by plate and date, and each carried its time and id twice.
Fix: Passages go to tasks once, by ranges of date and plate, with the five columns the history needs, and ids are counted there. Plates with very many passages on one date are still combined before they are shuffled. Stored days are merged in shares of about 300,000 rows. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 765 -> 675 s, shuffle 4.47 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.96 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 503 -> 42 MB; at 6 GB of input CPU 3028 -> 2992 s, shuffle 27.62 -> 10.97 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 11.96 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 690 -> 657 s, shuffle 4.40 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.95 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 503 -> 42 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadwatch.functions.partitions import by_group
 from roadwatch.operators.tasks import watchlist_plates
 from roadwatch.operators.tracks import plated_passages
 
@@ -74,17 +75,19 @@ GROUP BY car_num
 
 def vehicle_days(passages: DataFrame) -> DataFrame:
     """What the passages of each filing date add to each plate's history; repeated rows count once."""
-    return passages.where(F.col("car_num").isNotNull()).groupBy("car_num", "date").agg(
+    keys = ["date", "car_num"]
+    plated = passages.where(F.col("car_num").isNotNull()).select(*keys, "passage_id", "action_time", "monitor_id")
+    days = by_group(plated, keys, lambda rows: rows.groupBy(*keys).agg(
         F.count_distinct("passage_id").alias("passage_count"), F.min("action_time").alias("first_time"),
-        F.max(F.struct("action_time", "passage_id", "monitor_id")).alias("last")).select(
-        "car_num", "passage_count", "first_time", "last", "date")
+        F.max(F.struct("action_time", "passage_id", "monitor_id")).alias("last")), in_order=True)
+    return days.select("car_num", "passage_count", "first_time", "last", "date")
 
 
 def vehicle_history(days: DataFrame) -> DataFrame:
     """Each plate's whole history from its rows of all dates, whatever order they were stored in."""
-    return days.groupBy("car_num").agg(
+    return by_group(days.drop("date"), ["car_num"], lambda rows: rows.groupBy("car_num").agg(
         F.sum("passage_count").alias("passage_count"), F.count(F.lit(1)).alias("day_count"),
-        F.min("first_time").alias("first_time"), F.max("last").alias("last")).select(
+        F.min("first_time").alias("first_time"), F.max("last").alias("last"))).select(
         "car_num", "passage_count", "day_count", "first_time", F.col("last.action_time").alias("last_time"),
         F.col("last.monitor_id").alias("last_monitor_id"))
 

@@ -11,7 +11,7 @@ import pytest
 
 from roadwatch import schemas
 from roadwatch.functions import partitions
-from roadwatch.operators import quality
+from roadwatch.operators import quality, vehicles
 from roadwatch.sources import Tables
 
 DAY, NEXT = dt.date(2024, 5, 2), dt.date(2024, 5, 3)
@@ -45,3 +45,15 @@ def test_each_replayed_passage_stays_once(spark, passages):
 def test_replayed_passages_are_removed_in_one_sort(spark, sf0001):
     plan = plan_of(quality.dedupe_passages(Tables(spark, sf0001).passages()))
     assert plan.count("Sort [") == 1 and "Sort [date" in plan
+
+
+def test_history_counts_each_replayed_passage_once(passages):
+    history = vehicles.vehicle_history(vehicles.vehicle_days(passages)).collect()
+    assert {r["car_num"]: (r["passage_count"], r["day_count"], r["last_monitor_id"]) for r in history} == {"A": (4, 2, "m1"), "": (1, 1, "m3")}
+    first, last = next((r["first_time"], r["last_time"]) for r in history if r["car_num"] == "A")
+    assert last - first == dt.timedelta(days=1, minutes=7)
+
+
+def test_passages_are_shuffled_once_for_the_history(spark, sf0001):
+    plan = plan_of(vehicles.vehicle_days(Tables(spark, sf0001).passages()))
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1 and "Sort [date" in plan
