vehicle_daily_summary: group passages in small shares

Symptom: vehicle_daily_summary kept a hash map of nearly all passages in the tasks that read them and in those after the shuffle. On large tables these maps spill to disk.
Evidence: Over 5.2 million passages the first map turned 5.2 million rows into 4.7 million, so it hardly saved any, and 259 MB were shuffled in two steps. Nothing spilled at this size.
Fix: Passages go once to tasks by plate and date, at most about 262,000 each, and are grouped there. Plates with very many passages on one date are still combined first. dedupe_passages and vehicle_history_job now use shares of this size too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 511 -> 486 s, shuffle 2.91 -> 1.16 GB, spill 0.77 -> 0.00 GB, read 0.49 -> 0.71 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 772 -> 156 MB; at 6 GB of input CPU 2116 -> 1877 s, shuffle 17.78 -> 7.02 GB, spill 5.06 -> 0.00 GB, read 2.96 -> 4.25 GB, longest task 27 -> 14 s, peak JVM execution memory of a task 772 -> 503 MB; with hot keys, at 1 GB of input CPU 437 -> 451 s, shuffle 2.76 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.71 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 604 -> 156 MB.

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 TASK_ROWS = 1_000_000
 # Shuffles into more partitions than this cost more than tasks that spill.
 MOST_TASKS = 20_000
-# A task sorts so many whole passages in less than 100 MB.
-GROUP_ROWS = 300_000
+# A task sorts so many whole passages in less than 100 MB. A hash map of more rows takes twice the slots.
+GROUP_ROWS = 1 << 18
 # Values of the hash by which rows are counted to find keys with very many of them.
 KEY_HASHES = 1 << 16
 

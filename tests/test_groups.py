@@ -11,7 +11,7 @@ import pytest
 
 from roadwatch import schemas
 from roadwatch.functions import partitions
-from roadwatch.operators import quality, vehicles
+from roadwatch.operators import flow, quality, vehicles
 from roadwatch.sources import Tables
 
 DAY, NEXT = dt.date(2024, 5, 2), dt.date(2024, 5, 3)
@@ -57,3 +57,15 @@ def test_history_counts_each_replayed_passage_once(passages):
 def test_passages_are_shuffled_once_for_the_history(spark, sf0001):
     plan = plan_of(vehicles.vehicle_days(Tables(spark, sf0001).passages()))
     assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1 and "Sort [date" in plan
+
+
+def test_daily_summary_counts_every_row(passages):
+    days = flow.vehicle_daily_summary(passages, DAY, NEXT).collect()
+    assert {(r["car_num"], r["date"]): (r["passage_count"], r["monitor_count"], (r["last_time"] - r["first_time"]).seconds, r["max_speed"]) for r in days} == {
+        ("A", DAY): (11, 2, 300, 50), ("A", NEXT): (1, 1, 0, None), ("", DAY): (1, 1, 0, None)}
+    assert flow.vehicle_daily_summary(passages, "2030-01-01", "2030-01-02").count() == 0
+
+
+def test_passages_are_not_combined_where_they_are_read(spark, sf0001):
+    plan = plan_of(flow.vehicle_daily_summary(Tables(spark, sf0001).passages(), DAY, NEXT))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.partition("Exchange")[2]
